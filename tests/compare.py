@@ -46,11 +46,11 @@ def _norm(v, digits: int):
         return (3, v.isoformat(sep=" "))
     if isinstance(v, dt.date):
         return (3, v.isoformat())
-    if isinstance(v, (list, tuple)):
-        return (4, tuple(_norm(x, digits) for x in v))
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return (4, tuple(sorted((k, _norm(x, digits)) for k, x in v.items())))
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return (4, tuple(_norm(x, digits) for x in v))
     return (5, str(v))
 
