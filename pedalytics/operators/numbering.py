@@ -53,3 +53,20 @@ def dense_number(df: DataFrame, key: str, name: str, ascending: bool = True) ->
     order = F.col(key).asc() if ascending else F.col(key).desc()
     keys = row_number_global(df.select(key).where(F.col(key).isNotNull()).distinct(), [order], name)
     return df.join(keys, key, "left")
+
+
+def assign_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Adds ``name`` = the 1-based position of each row in the stored table order.
+
+    The stored order is the files in path order and, within a file, the row index. Each file's
+    offset is the number of rows in the files before it; only one count per file reaches the
+    driver, and the numbered rows never leave their scan tasks. Reading the same stored table
+    again gives the same ids, identical rows included. ``df`` must be a Parquet scan.
+    """
+    meta = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    sizes = sorted((r["_file"], r["n"]) for r in meta.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect())
+    starts = [0] + list(accumulate(n for _, n in sizes))[:-1]
+    if not sizes:
+        return df.select(F.lit(0).cast("long").alias(name), *df.columns)
+    offsets = F.create_map(*[x for (f, _), s in zip(sizes, starts) for x in (F.lit(f), F.lit(s))])
+    return meta.select((F.element_at(offsets, F.col("_file")) + F.col("_row") + 1).cast("long").alias(name), *df.columns)

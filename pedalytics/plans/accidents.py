@@ -388,3 +388,41 @@ SELECT g.feature_id, g.street, CAST(len(g.lines) AS INTEGER) AS lines,
 FROM street_geometry g LEFT JOIN len ON len.feature_id = g.feature_id
 WHERE g.street IS NOT NULL
 """
+
+
+def assign_streets(spark: SparkSession, data_dir: str, max_m: float = 10.0, mode: str = "nearest",
+                   output: str | None = None) -> DataFrame:
+    """The accident-to-street table: each accident to its nearest street line within ``max_m``.
+
+    With ``output`` the table is also written there as Parquet.
+    """
+    from pedalytics.operators.assignment import assign_streets as assign
+    out = assign(load(spark, data_dir, "accidents"), load(spark, data_dir, "street_geometry"), max_m, mode)
+    if output:
+        from pedalytics.sources.files import write_table
+        write_table(out, output)
+    return out
+
+
+ASSIGN_STREETS_SQL = """
+WITH pts AS (SELECT accident_id, lat, lon FROM accidents WHERE lat IS NOT NULL AND lon IS NOT NULL),
+ref AS (SELECT avg(lat) AS lat0 FROM pts),
+p AS (SELECT accident_id, lon * cos(lat0 * pi() / 180) * 111320 AS x, lat * 111320 AS y FROM pts, ref),
+v AS (SELECT feature_id, street, li, pi, pt.lon AS lon, pt.lat AS lat
+      FROM (SELECT feature_id, street, li, unnest(line) AS pt, generate_subscripts(line, 1) AS pi
+            FROM (SELECT feature_id, street, unnest(lines) AS line, generate_subscripts(lines, 1) AS li
+                  FROM street_geometry WHERE street IS NOT NULL))),
+n AS (SELECT feature_id, li, count(*) AS cnt FROM v GROUP BY 1, 2),
+s AS (SELECT a.street, a.lon * cos(lat0 * pi() / 180) * 111320 AS x0, a.lat * 111320 AS y0,
+             b.lon * cos(lat0 * pi() / 180) * 111320 AS x1, b.lat * 111320 AS y1
+      FROM v a JOIN n USING (feature_id, li)
+      JOIN v b ON b.feature_id = a.feature_id AND b.li = a.li AND (b.pi = a.pi + 1 OR (n.cnt = 1 AND b.pi = a.pi)), ref),
+d AS (SELECT p.accident_id, s.street,
+             CASE WHEN (x1 - x0) * (x1 - x0) + (y1 - y0) * (y1 - y0) = 0 THEN 0.0
+                  ELSE least(1.0, greatest(0.0, ((x - x0) * (x1 - x0) + (y - y0) * (y1 - y0))
+                                                / ((x1 - x0) * (x1 - x0) + (y1 - y0) * (y1 - y0)))) END AS t,
+             x, y, x0, y0, x1, y1 FROM p, s),
+dd AS (SELECT accident_id, street, sqrt(pow(x - (x0 + t * (x1 - x0)), 2) + pow(y - (y0 + t * (y1 - y0)), 2)) AS dist FROM d),
+m AS (SELECT accident_id, street, min(dist) AS distance_m FROM dd WHERE dist <= 10.0 GROUP BY 1, 2)
+SELECT accident_id, arg_min(street, (distance_m, street)) AS street, min(distance_m) AS distance_m FROM m GROUP BY accident_id
+"""
