@@ -88,6 +88,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
          .select(*k, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
          .checkpoint(eager=True))
     for _ in range(MAX_ROUNDS):
+        if _is_star_forest(e, k):
+            break
         # large star: every node links its larger neighbours to its smallest neighbour (or itself)
         sym = e.unionByName(e.select(*k, F.col("v").alias("u"), F.col("u").alias("v")))
         m = sym.groupBy(*k, "u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
@@ -98,13 +100,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
         m2 = o.groupBy(*k, "u").agg(F.min("v").alias("m"))
         small = (o.join(m2, [*k, "u"]).select(*k, F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(m2.select(*k, "u", F.col("m").alias("v"))))
-        new = (small.where(F.col("u") != F.col("v"))
-               .select(*k, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-               .checkpoint(eager=True))
-        same = new.count() == e.count() and new.join(e, [*k, "u", "v"], "left_anti").limit(1).count() == 0
-        e = new
-        if same:
-            break
+        e = (small.where(F.col("u") != F.col("v"))
+             .select(*k, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+             .checkpoint(eager=True))
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     parent = e.groupBy(*k, "u").agg(F.min("v").alias("p"))
@@ -112,6 +110,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
             .select(*k, "node", F.coalesce("p", "node").alias("component")))
 
 
+def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
+    """Whether every edge (u, v), v < u, points at a root: a v that has no smaller neighbour itself.
+
+    That is the fixed point of the star rounds, so it serves as the convergence test; it costs one
+    semi-join and stops at the first counterexample.
+    """
+    parents = edges.select(*keys, F.col("u").alias("v")).distinct()
+    bad = edges.join(parents, [*keys, "v"], "left_semi")
+    return bad.limit(1).count() == 0
+
+
 def _number_per_key(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Numbers the distinct component labels 1.. per key in ascending label order."""
     k = list(keys)
@@ -136,8 +145,8 @@ def cluster_locations(locs: DataFrame, pairs: DataFrame, min_pts: Column, keys:
     deg = pairs.groupBy(*k, "a").agg(F.sum("wb").alias("degree"))
     roles = (locs.select(*k, "loc").join(deg.withColumnRenamed("a", "loc"), [*k, "loc"], "left")
              .withColumn("is_core", F.coalesce(F.col("degree") >= min_pts, F.lit(False)))
-             .select(*k, "loc", "is_core"))
-    roles = roles.checkpoint(eager=True)
+             .select(*k, "loc", "is_core")
+             .checkpoint(eager=True))
     core = roles.where("is_core").select(*k, F.col("loc").alias("node"))
     core_a = core.withColumnRenamed("node", "a")
     core_b = core.withColumnRenamed("node", "b")
@@ -170,11 +179,11 @@ def dbscan(accidents: DataFrame, eps_m: float = 25.0, min_pts: int = 3, keys: Se
     locs = locations(pts, k).checkpoint(eager=True)
     pairs = location_pairs(locs, eps_m, k).checkpoint(eager=True)
     per_loc = cluster_locations(locs, pairs, F.lit(min_pts), k)
-    labelled = (pts.join(locs.select(*k, "lat", "lon", "loc"), [*k, "lat", "lon"])
-                .join(per_loc, [*k, "loc"]).select(*k, "accident_id", "cluster", "is_core"))
-    missing = (accidents.select(*k, "accident_id").join(labelled.select(*k, "accident_id"), [*k, "accident_id"], "left_anti")
-               .select(*k, "accident_id", F.lit(0).alias("cluster"), F.lit(False).alias("is_core")))
-    return labelled.unionByName(missing)
+    at = locs.select(*k, "lat", "lon", "loc").join(per_loc, [*k, "loc"])
+    # accidents without both coordinates match no location and keep cluster 0
+    return (accidents.select(*k, "accident_id", "lat", "lon").join(at, [*k, "lat", "lon"], "left")
+            .select(*k, "accident_id", F.coalesce("cluster", F.lit(0)).cast("int").alias("cluster"),
+                    F.coalesce("is_core", F.lit(False)).alias("is_core")))
 
 
 def neighbor_pairs(accidents: DataFrame, eps_m: float = 25.0) -> DataFrame:

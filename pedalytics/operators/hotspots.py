@@ -22,6 +22,12 @@ def members(accidents: DataFrame, labels: DataFrame, keys: Sequence[str] = ()) -
                           [*keys, "accident_id"])
 
 
+def _exact_mean(c: str):
+    """Mean of stored coordinates computed in decimals, so the result does not depend on the
+    order in which partial sums meet."""
+    return F.avg(F.col(c).cast("decimal(18,9)")).cast("double")
+
+
 def hotspot_summary(members_df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per cluster: size, mean position, bike and pedestrian counts, top type and years.
 
@@ -33,7 +39,7 @@ def hotspot_summary(members_df: DataFrame, keys: Sequence[str] = ()) -> DataFram
     micro_lon = F.round(F.col("lon") * F.lit(1e6)).cast("long")
     return members_df.groupBy(*keys, "cluster").agg(
         F.count(F.lit(1)).alias("accidents"),
-        F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
+        _exact_mean("lat").alias("lat"), _exact_mean("lon").alias("lon"),
         F.count_if(F.col("is_bike") == 1).alias("bike"),
         F.count_if(F.col("is_pedestrian") == 1).alias("pedestrian"),
         F.mode("type_name", deterministic=True).alias("top_type"),

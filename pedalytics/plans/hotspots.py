@@ -128,7 +128,8 @@ FROM xy a JOIN xy b ON sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2)) <= 25.0
 def _summary_sql(lab: str, source: str, group_by: str = "") -> str:
     g = f"{group_by}, " if group_by else ""
     return f"""
-SELECT {g}m.cluster, count(*) AS accidents, avg(m.lat) AS lat, avg(m.lon) AS lon,
+SELECT {g}m.cluster, count(*) AS accidents, CAST(avg(CAST(m.lat AS DECIMAL(18,9))) AS DOUBLE) AS lat,
+       CAST(avg(CAST(m.lon AS DECIMAL(18,9))) AS DOUBLE) AS lon,
        count(*) FILTER (WHERE m.is_bike = 1) AS bike, count(*) FILTER (WHERE m.is_pedestrian = 1) AS pedestrian,
        (SELECT t.type_name FROM ({source}) t JOIN {lab} l2 ON l2.accident_id = t.accident_id
         WHERE l2.cluster = m.cluster AND t.type_name IS NOT NULL

@@ -83,10 +83,10 @@ def publish_snapshot(readings: DataFrame, target: str, job_name: str = "readings
             raise EmptySnapshotError("the refresh produced no rows; the previous snapshot stays published")
         observed = data.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("day").alias("latest_day"),
                                 F.max("ts").alias("max_ts"))
-        # Range partitions on (year, station, ts) split even the busiest station across tasks and
-        # give each file tight station and time ranges for later pruning.
+        # AQE's rebalance groups rows by year without a sampling pass and splits a large year into
+        # several tasks; sorting within tasks gives files tight station and time ranges for pruning.
         (observed.withColumn("year", F.year("day"))
-         .repartitionByRange("year", "station", "ts").sortWithinPartitions("year", "station", "ts")
+         .hint("rebalance", "year").sortWithinPartitions("year", "station", "ts")
          .write.mode("errorifexists").partitionBy("year").parquet(f"{base}/versions/{version}"))
         stats = obs.get
         if not stats.get("rows"):

@@ -30,6 +30,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _num(f: float, digits: int) -> str:
+    """Nine significant digits, and at most ``digits`` places after the point."""
+    return f"{float(f'{f:.9g}'):.{digits}f}"
+
+
 def _norm(v, digits: int):
     if v is None:
         return (0, "")
@@ -39,9 +44,9 @@ def _norm(v, digits: int):
         f = float(v)
         if math.isnan(f):
             return (2, "nan")
-        return (2, f"{round(f, digits):.{digits}f}")
+        return (2, _num(f, digits))
     if isinstance(v, int):
-        return (2, f"{float(v):.{digits}f}")
+        return (2, _num(float(v), digits))
     if isinstance(v, dt.datetime):
         return (3, v.isoformat(sep=" "))
     if isinstance(v, dt.date):
