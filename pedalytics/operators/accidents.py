@@ -161,17 +161,20 @@ def heat_density(accidents: DataFrame, cell_deg: float = 0.001) -> DataFrame:
             .where(F.col("heat") > 0))
 
 
+def mean_latitude(df: DataFrame) -> float | None:
+    """Mean of the non-null latitudes: one aggregate, one value back to the driver."""
+    return df.agg(F.avg("lat")).first()[0]
+
+
 def project_meters(accidents: DataFrame, lat0: float | None = None) -> DataFrame:
     """Adds x and y in metres and lat0, the mean latitude of the given rows with a latitude.
 
     x = lon * cos(lat0 * pi / 180) * 111320 and y = lat * 111320; each is null where its input is.
-    The mean is one global aggregate, joined back as a one-row broadcast. A fixed ``lat0`` can be
-    passed instead, which keeps distances stable when the selection changes.
+    The mean is one global aggregate whose single value is read back and used as a literal. A fixed
+    ``lat0`` can be passed instead, which keeps distances stable when the selection changes.
     """
     if lat0 is None:
-        ref = accidents.agg(F.avg("lat").alias("lat0"))
-        df = accidents.crossJoin(F.broadcast(ref))
-    else:
-        df = accidents.withColumn("lat0", F.lit(float(lat0)))
+        lat0 = mean_latitude(accidents)
+    df = accidents.withColumn("lat0", F.lit(lat0).cast("double"))
     x = F.col("lon") * F.cos(F.col("lat0") * F.lit(math.pi) / F.lit(180.0)) * F.lit(METRES_PER_DEGREE)
     return df.withColumns({"x": x, "y": F.col("lat") * F.lit(METRES_PER_DEGREE)})

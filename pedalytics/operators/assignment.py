@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalytics.operators.accidents import METRES_PER_DEGREE, with_coordinates
+from pedalytics.operators.accidents import METRES_PER_DEGREE, mean_latitude, with_coordinates
 from pedalytics.operators.clustering import locations, projected_points
 
 
@@ -83,11 +83,10 @@ def assign_streets(accidents: DataFrame, geometry: DataFrame, max_m: float = 10.
     if mode not in ("nearest", "all"):
         raise ValueError("mode must be 'nearest' or 'all'")
     cell = float(cell_m or max(max_m, 1.0))
-    pts = projected_points(accidents)
-    lat0_row = with_coordinates(accidents).agg(F.avg("lat").alias("lat0"))
-    lat0 = lat0_row.first()["lat0"]
+    lat0 = mean_latitude(with_coordinates(accidents))
     if lat0 is None:
         return accidents.sparkSession.createDataFrame([], "accident_id bigint, street string, distance_m double")
+    pts = projected_points(accidents, lat0=lat0)
     locs = locations(pts)
     segs = street_segments(geometry, lat0)
     seg_cells = _segment_cells(segs, cell, max_m)

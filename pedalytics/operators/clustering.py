@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalytics.operators.accidents import METRES_PER_DEGREE, with_coordinates
+from pedalytics.operators.accidents import METRES_PER_DEGREE, mean_latitude, with_coordinates
 from pedalytics.operators.numbering import row_number_global
 from pedalytics.session import shared_dir
 
@@ -35,14 +35,15 @@ MAX_ROUNDS = 200
 def projected_points(accidents: DataFrame, keys: Sequence[str] = (), lat0: float | None = None) -> DataFrame:
     """Accidents with both coordinates in metres around the mean latitude of each key's points.
 
-    The means are one aggregate row per key, joined back; a fixed ``lat0`` skips them.
+    Without keys the mean is one value read back as a literal; with keys it is one aggregate row
+    per key, joined back on the keys. A fixed ``lat0`` skips them.
     """
     k = list(keys)
     pts = with_coordinates(accidents).select(*k, "accident_id", "lat", "lon")
-    if lat0 is not None:
+    if not k:
+        ref = pts.withColumn("lat0", F.lit(mean_latitude(pts) if lat0 is None else float(lat0)).cast("double"))
+    elif lat0 is not None:
         ref = pts.withColumn("lat0", F.lit(float(lat0)))
-    elif not k:
-        ref = pts.crossJoin(F.broadcast(pts.agg(F.avg("lat").alias("lat0"))))
     else:
         ref = pts.join(pts.groupBy(*k).agg(F.avg("lat").alias("lat0")), k)
     x = F.col("lon") * F.cos(F.col("lat0") * F.lit(math.pi) / F.lit(180.0)) * F.lit(METRES_PER_DEGREE)
@@ -84,8 +85,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
     spark = nodes.sparkSession
     shared_dir(spark)
     k = list(keys)
+    # edges point from the larger node to the smaller one throughout
     e = (edges.where(F.col("u") != F.col("v"))
-         .select(*k, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+         .select(*k, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
          .checkpoint(eager=True))
     for _ in range(MAX_ROUNDS):
         if _is_star_forest(e, k):
@@ -111,14 +113,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
 
 
 def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
-    """Whether every edge (u, v), v < u, points at a root: a v that has no smaller neighbour itself.
+    """Whether the edges (u, v), v < u, form stars: every u has one v, and no v has a v of its own.
 
-    That is the fixed point of the star rounds, so it serves as the convergence test; it costs one
-    semi-join and stops at the first counterexample.
+    That is the fixed point of the star rounds, so it serves as the convergence test. Both
+    conditions are checked in one job that stops at the first counterexample.
     """
     parents = edges.select(*keys, F.col("u").alias("v")).distinct()
-    bad = edges.join(parents, [*keys, "v"], "left_semi")
-    return bad.limit(1).count() == 0
+    chained = edges.join(parents, [*keys, "v"], "left_semi").select(*keys, "u")
+    forked = edges.groupBy(*keys, "u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*keys, "u")
+    return chained.unionByName(forked).limit(1).count() == 0
 
 
 def _number_per_key(labels: DataFrame, keys: Sequence[str]) -> DataFrame:

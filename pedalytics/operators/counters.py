@@ -187,9 +187,9 @@ def reading_sites(readings: DataFrame) -> DataFrame:
 def station_choices(readings: DataFrame, preferred: str | None) -> DataFrame:
     """Sorted station names; the default is ``preferred`` when present, else the first name."""
     names = row_number_global(readings.select("station").distinct(), [F.col("station").asc()], "position")
-    has_pref = names.agg(F.max((F.col("station") == F.lit(preferred)).cast("int")).alias("has_pref"))
-    flagged = names.crossJoin(F.broadcast(has_pref))
-    is_default = F.when(F.col("has_pref") == 1, F.col("station") == F.lit(preferred)).otherwise(F.col("position") == 1)
+    has_pref = preferred is not None and names.where(F.col("station") == F.lit(preferred)).limit(1).count() > 0
+    flagged = names
+    is_default = (F.col("station") == F.lit(preferred)) if has_pref else (F.col("position") == 1)
     return flagged.select(F.col("position").cast("int"), "station", F.coalesce(is_default, F.lit(False)).alias("is_default"))
 
 
@@ -419,7 +419,8 @@ def monthly_matrix_wide(readings: DataFrame, as_of: DateLike, months: int = 24)
     """The same matrix as one row per station and one column per month, newest first."""
     columns = monthly_matrix_months(readings, as_of, months)
     kept = filter_trailing_months(readings, as_of, months)
-    wide = (kept.groupBy("station").pivot(cal.year_month("day"), columns)
+    wide = (kept.withColumn("year_month", cal.year_month("day"))
+            .groupBy("station").pivot("year_month", columns)
             .agg(F.coalesce(F.sum("riders"), F.lit(0.0))))
     return wide.select("station", *[round_half_even(F.coalesce(F.col(f"`{c}`"), F.lit(0.0)), -3).alias(c) for c in columns])
 

@@ -130,9 +130,8 @@ def geometry_features(geometry: DataFrame) -> tuple[DataFrame, DataFrame]:
     all features. They are computed with higher-order functions on each feature's arrays, so no
     feature is exploded into rows.
     """
-    lat0 = (geometry.select(F.explode(F.flatten("lines")).alias("p"))
-            .agg(F.avg("p.lat").alias("lat0")))
-    g = geometry.crossJoin(F.broadcast(lat0))
+    lat0 = geometry.select(F.explode(F.flatten("lines")).alias("p")).agg(F.avg("p.lat")).first()[0]
+    g = geometry.withColumn("lat0", F.lit(lat0).cast("double"))
     kx = F.cos(F.col("lat0") * F.lit(math.pi) / F.lit(180.0)) * F.lit(METRES_PER_DEGREE)
 
     def line_length(line: Column) -> Column:
