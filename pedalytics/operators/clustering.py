@@ -168,6 +168,122 @@ def cluster_locations(locs: DataFrame, pairs: DataFrame, min_pts: Column, keys:
                     F.coalesce("cluster", "border_cluster", F.lit(0)).cast("int").alias("cluster")))
 
 
+SQRT2 = math.sqrt(2.0)
+# Rectangles of sub-cells are widened by this many metres before distances between them are
+# compared, so rounding in floor(x / side) can only make a decision more cautious, never wrong.
+RECT_TOLERANCE_M = 1e-6
+
+
+def _offsets(reach: int) -> Column:
+    return F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                               for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]))
+
+
+def _dense_cell_links(cells: DataFrame, keys: list[str], sub: int) -> DataFrame:
+    """Edges (u, v) between neighbouring dense cells that hold two points within eps.
+
+    Every point of a dense cell is core, so two dense cells belong to one cluster as soon as any
+    pair of their points is within eps. Each dense cell is split into sub x sub sub-cells; for every
+    pair of occupied sub-cells the largest and smallest possible distances of their rectangles
+    decide: largest <= eps links the cells outright, smallest > eps rules the pair out. Points are
+    compared only for the remaining sub-cell pairs of cell pairs not already linked, so the work
+    is bounded by the number of occupied sub-cells, not by the points in a cell.
+    """
+    k = keys
+    d = cells.where("dense").withColumn("_t", F.col("_side") / F.lit(float(sub)))
+    d = d.withColumns({"sx": F.floor(F.col("x") / F.col("_t")), "sy": F.floor(F.col("y") / F.col("_t"))})
+    occ = d.groupBy(*k, "gx", "gy", "sx", "sy", "_t", "_eps", "cell_node").agg(F.count(F.lit(1)).alias("n"))
+    a = occ.select(*k, F.col("gx").alias("agx"), F.col("gy").alias("agy"), F.col("sx").alias("asx"),
+                   F.col("sy").alias("asy"), "_t", "_eps", F.col("cell_node").alias("u"), _offsets(2).alias("o"))
+    a = a.select("*", (F.col("agx") + F.col("o.dx")).alias("gx"), (F.col("agy") + F.col("o.dy")).alias("gy")).drop("o")
+    b = occ.select(*k, "gx", "gy", F.col("sx").alias("bsx"), F.col("sy").alias("bsy"), F.col("cell_node").alias("v"))
+    sp = a.join(b, [*k, "gx", "gy"]).where(F.col("u") < F.col("v"))
+    t, tol = F.col("_t"), F.lit(RECT_TOLERANCE_M)
+    ax0, ax1 = F.col("asx") * t - tol, (F.col("asx") + 1) * t + tol
+    ay0, ay1 = F.col("asy") * t - tol, (F.col("asy") + 1) * t + tol
+    bx0, bx1 = F.col("bsx") * t - tol, (F.col("bsx") + 1) * t + tol
+    by0, by1 = F.col("bsy") * t - tol, (F.col("bsy") + 1) * t + tol
+    far = F.sqrt(F.pow(F.greatest(ax1 - bx0, bx1 - ax0), 2) + F.pow(F.greatest(ay1 - by0, by1 - ay0), 2))
+    near = F.sqrt(F.pow(F.greatest(F.lit(0.0), bx0 - ax1, ax0 - bx1), 2)
+                  + F.pow(F.greatest(F.lit(0.0), by0 - ay1, ay0 - by1), 2))
+    sp = sp.select(*k, "u", "v", "asx", "asy", "bsx", "bsy", (far <= F.col("_eps")).alias("sure"),
+                   (near <= F.col("_eps")).alias("maybe")).where("maybe")
+    sp = sp.checkpoint(eager=True)
+    sure = sp.where("sure").select(*k, "u", "v").distinct()
+    open_pairs = sp.join(sure, [*k, "u", "v"], "left_anti")
+    pa = d.select(*k, F.col("cell_node").alias("u"), F.col("sx").alias("asx"), F.col("sy").alias("asy"),
+                  F.col("x").alias("ax"), F.col("y").alias("ay"), "_eps")
+    pb = d.select(*k, F.col("cell_node").alias("v"), F.col("sx").alias("bsx"), F.col("sy").alias("bsy"),
+                  F.col("x").alias("bx"), F.col("y").alias("by"))
+    checked = (open_pairs.join(pa, [*k, "u", "asx", "asy"]).join(pb, [*k, "v", "bsx", "bsy"])
+               .where(F.sqrt(F.pow(F.col("ax") - F.col("bx"), 2) + F.pow(F.col("ay") - F.col("by"), 2)) <= F.col("_eps"))
+               .select(*k, "u", "v").distinct())
+    return sure.unionByName(checked)
+
+
+def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[str] = (), sub: int = 4) -> DataFrame:
+    """DBSCAN roles and clusters of weighted locations (keys, loc, weight, x, y).
+
+    ``eps`` and ``min_pts`` are columns, so each key may carry its own setting. Locations go to
+    grid cells of side eps / sqrt(2), in which any two points lie within eps:
+
+    * a cell whose weight reaches ``min_pts`` is dense: all its locations are core and connected,
+      and no pair inside it is ever formed;
+    * locations of sparse cells (fewer than ``min_pts`` locations each) are paired with every
+      location of the 5 x 5 cells around, which bounds those pairs by ``min_pts`` per neighbour;
+      these pairs give degrees, links between cells and border assignments;
+    * links between two dense cells are decided on their occupied sub-cells
+      (:func:`_dense_cell_links`).
+
+    The cells holding core locations are then the nodes of the connected components; a node is
+    named by the smallest core location in it, so components end up labelled by their smallest
+    core accident_id. Clusters are numbered 1.. per key in that order; border locations take the
+    lowest cluster among their core neighbours; noise is 0. Returns keys, loc, is_core, cluster.
+    """
+    k = list(keys)
+    base = locs.select(*k, "loc", "weight", "x", "y", eps.cast("double").alias("_eps"), min_pts.alias("_mp"))
+    base = base.withColumn("_side", F.col("_eps") / F.lit(SQRT2)).withColumns(
+        {"gx": F.floor(F.col("x") / F.col("_side")), "gy": F.floor(F.col("y") / F.col("_side"))})
+    cw = base.groupBy(*k, "gx", "gy").agg(F.sum("weight").alias("cell_weight"), F.min("loc").alias("cell_node"))
+    cells = (base.join(cw, [*k, "gx", "gy"])
+             .withColumn("dense", F.col("cell_weight") >= F.col("_mp"))
+             .checkpoint(eager=True))
+    left = (cells.where(~F.col("dense"))
+            .select(*k, F.col("loc").alias("a"), F.col("x").alias("ax"), F.col("y").alias("ay"), "_eps",
+                    "gx", "gy", _offsets(2).alias("o"))
+            .select(*k, "a", "ax", "ay", "_eps", (F.col("gx") + F.col("o.dx")).alias("gx"),
+                    (F.col("gy") + F.col("o.dy")).alias("gy")))
+    right = cells.select(*k, F.col("loc").alias("b"), F.col("x").alias("bx"), F.col("y").alias("by"),
+                         F.col("weight").alias("wb"), "gx", "gy")
+    dist = F.sqrt(F.pow(F.col("ax") - F.col("bx"), 2) + F.pow(F.col("ay") - F.col("by"), 2))
+    pairs = (left.join(right, [*k, "gx", "gy"]).where(dist <= F.col("_eps"))
+             .select(*k, "a", "b", "wb").checkpoint(eager=True))
+    deg = pairs.groupBy(*k, "a").agg(F.sum("wb").alias("degree"))
+    roles = (cells.join(deg.withColumnRenamed("a", "loc"), [*k, "loc"], "left")
+             .withColumn("is_core", F.col("dense") | F.coalesce(F.col("degree") >= F.col("_mp"), F.lit(False)))
+             .select(*k, "loc", "gx", "gy", "dense", "cell_node", "is_core", "x", "y", "_eps", "_side")
+             .checkpoint(eager=True))
+    core = roles.where("is_core")
+    nodes = core.groupBy(*k, "gx", "gy").agg(F.min("loc").alias("node"))
+    core_node = core.join(nodes, [*k, "gx", "gy"]).select(*k, "loc", "node")
+    na = core_node.select(*k, F.col("loc").alias("a"), F.col("node").alias("u"))
+    nb = core_node.select(*k, F.col("loc").alias("b"), F.col("node").alias("v"))
+    sparse_links = pairs.join(na, [*k, "a"]).join(nb, [*k, "b"]).where(F.col("u") != F.col("v")).select(*k, "u", "v")
+    dense_links = _dense_cell_links(roles, k, sub)
+    comp = connected_components(nodes, sparse_links.unionByName(dense_links), k)
+    numbers = _number_per_key(comp, k)
+    node_cluster = comp.join(numbers, [*k, "component"]).select(*k, "node", "cluster")
+    core_clusters = core_node.join(node_cluster, [*k, "node"]).select(*k, "loc", "cluster")
+    border = (pairs.join(roles.where(~F.col("is_core")).select(*k, F.col("loc").alias("a")), [*k, "a"], "left_semi")
+              .join(core_clusters.withColumnRenamed("loc", "b"), [*k, "b"])
+              .groupBy(*k, "a").agg(F.min("cluster").alias("border_cluster")))
+    return (roles.select(*k, "loc", "is_core")
+            .join(core_clusters, [*k, "loc"], "left")
+            .join(border.withColumnRenamed("a", "loc"), [*k, "loc"], "left")
+            .select(*k, "loc", "is_core",
+                    F.coalesce("cluster", "border_cluster", F.lit(0)).cast("int").alias("cluster")))
+
+
 def dbscan(accidents: DataFrame, eps_m: float = 25.0, min_pts: int = 3, keys: Sequence[str] = (),
            lat0: float | None = None) -> DataFrame:
     """DBSCAN label of every accident: keys, accident_id, cluster (0 for noise), is_core.
@@ -180,8 +296,7 @@ def dbscan(accidents: DataFrame, eps_m: float = 25.0, min_pts: int = 3, keys: Se
     k = list(keys)
     pts = projected_points(accidents, k, lat0)
     locs = locations(pts, k).checkpoint(eager=True)
-    pairs = location_pairs(locs, eps_m, k).checkpoint(eager=True)
-    per_loc = cluster_locations(locs, pairs, F.lit(min_pts), k)
+    per_loc = grid_dbscan(locs, F.lit(float(eps_m)), F.lit(int(min_pts)), k)
     at = locs.select(*k, "lat", "lon", "loc").join(per_loc, [*k, "loc"])
     # accidents without both coordinates match no location and keep cluster 0
     return (accidents.select(*k, "accident_id", "lat", "lon").join(at, [*k, "lat", "lon"], "left")

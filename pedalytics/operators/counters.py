@@ -102,12 +102,17 @@ def daily_totals(readings: DataFrame) -> DataFrame:
     return drop_missing_counts(readings).groupBy("station", "day").agg(F.sum("riders").alias("total"))
 
 
-def _anchors(days: DataFrame) -> DataFrame:
-    """Per station: latest day with a non-null count and latest day with any reading."""
-    return days.groupBy("station").agg(
-        F.max(F.when(F.col("non_null") > 0, F.col("day"))).alias("latest"),
-        F.max("day").alias("latest_any"),
-    )
+def with_anchors(days: DataFrame) -> DataFrame:
+    """Adds per station the latest day with a non-null count (latest) and with any reading.
+
+    A window over the station's day rows, not a self-join: the daily aggregate is computed once,
+    and a station has at most one row per calendar day, so each window partition stays small.
+    """
+    w = Window.partitionBy("station")
+    return days.withColumns({
+        "latest": F.max(F.when(F.col("non_null") > 0, F.col("day"))).over(w),
+        "latest_any": F.max("day").over(w),
+    })
 
 
 def _cutoff(latest: Column) -> Column:
@@ -216,39 +221,44 @@ def calendar_keys(facts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- year over year
 
+def _ytd_rows(readings: DataFrame, anchor: str = "non_null") -> DataFrame:
+    """Per station and year: total up to the cutoff day of year, and whether any reading counts."""
+    latest = F.col("latest") if anchor == "non_null" else F.col("latest_any")
+    days = (with_anchors(day_summary(readings)).where(F.col("non_null") > 0)
+            .withColumns({"anchor": latest}).withColumn("cutoff_doy", _cutoff(F.col("anchor"))))
+    in_cut = F.dayofyear("day") <= F.col("cutoff_doy")
+    return days.groupBy("station", F.year("day").alias("year"), "anchor", "cutoff_doy").agg(
+        F.sum(F.when(in_cut, F.col("total"))).alias("total"), F.count_if(in_cut).alias("days_in_cut"))
+
+
 def year_to_date_totals(readings: DataFrame, anchor: str = "non_null") -> DataFrame:
     """Per station and year, the total up to the same day of year as the station's latest day.
 
     ``anchor='non_null'`` takes the latest day with a non-null count; ``'any_row'`` the latest day
     with any reading. The cutoff is max(day-of-year(latest) - 1, 1), so in a leap year day 60 is
-    29 February and other years end on 1 March.
+    29 February and other years end on 1 March. The facts are aggregated once per station and day.
     """
-    days = day_summary(readings)
-    a = _anchors(days)
-    latest = F.col("latest") if anchor == "non_null" else F.col("latest_any")
-    a = a.select("station", latest.alias("latest")).where(F.col("latest").isNotNull())
-    rows = (days.where(F.col("non_null") > 0).join(a, "station")
-            .withColumn("cutoff_doy", _cutoff(F.col("latest")))
-            .where(F.dayofyear("day") <= F.col("cutoff_doy")))
-    out = rows.groupBy("station", F.year("day").alias("year"), "latest", "cutoff_doy").agg(F.sum("total").alias("total"))
-    return out.select("station", "year", "total", (F.col("year") == F.year("latest")).alias("is_current"),
-                      F.col("cutoff_doy").cast("int"), F.date_sub("latest", 1).alias("ref_date"))
+    rows = _ytd_rows(readings, anchor).where(F.col("days_in_cut") > 0)
+    return rows.select("station", "year", "total", (F.col("year") == F.year("anchor")).alias("is_current"),
+                       F.col("cutoff_doy").cast("int"), F.date_sub("anchor", 1).alias("ref_date"))
 
 
 def ytd_leaders(readings: DataFrame) -> DataFrame:
-    """Per station: this year's year-to-date total against every earlier year's, and who leads."""
-    ytd = year_to_date_totals(readings).select("station", "year", "total")
-    a = _anchors(day_summary(readings)).where(F.col("latest").isNotNull()).select(
-        "station", F.year("latest").alias("current_year"))
-    j = a.join(ytd, "station", "left")
-    cur = j.groupBy("station", "current_year").agg(
-        F.coalesce(F.max(F.when(F.col("year") == F.col("current_year"), F.col("total"))), F.lit(0.0)).alias("current_total"),
-        F.max(F.when(F.col("year") < F.col("current_year"), F.struct("total", "year"))).alias("best"),
-    )
-    behind = (j.join(cur.select("station", "current_total"), "station")
-              .groupBy("station")
-              .agg(F.count_if((F.col("year") < F.col("current_year")) & (F.col("total") > F.col("current_total"))).alias("years_behind")))
-    return cur.join(behind, "station").select(
+    """Per station: this year's year-to-date total against every earlier year's, and who leads.
+
+    One row per station and year comes out of the daily aggregate; the comparison is a window
+    over a station's years, so the facts are read once.
+    """
+    rows = _ytd_rows(readings).withColumn("current_year", F.year("anchor"))
+    w = Window.partitionBy("station")
+    is_cur = F.col("year") == F.col("current_year")
+    earlier = (F.col("year") < F.col("current_year")) & (F.col("days_in_cut") > 0)
+    rows = rows.withColumns({
+        "current_total": F.coalesce(F.max(F.when(is_cur & (F.col("days_in_cut") > 0), F.col("total"))).over(w), F.lit(0.0)),
+        "best": F.max(F.when(earlier, F.struct("total", "year"))).over(w),
+    })
+    rows = rows.withColumn("years_behind", F.count_if(earlier & (F.col("total") > F.col("current_total"))).over(w))
+    return rows.where(is_cur).select(
         "station", "current_year", "current_total",
         F.col("best.year").alias("best_other_year"), F.col("best.total").alias("best_other_total"),
         "years_behind", (F.col("years_behind") == 0).alias("leads"))
@@ -268,33 +278,38 @@ def cumulative_by_year(readings: DataFrame) -> DataFrame:
 
 def cumulative_to_date(readings: DataFrame, anchor: str = "non_null") -> DataFrame:
     """The running sums of :func:`cumulative_by_year` cut at the same day of year in every year."""
-    days = day_summary(readings)
-    a = _anchors(days)
     latest = F.col("latest") if anchor == "non_null" else F.col("latest_any")
-    a = a.select("station", _cutoff(latest).alias("cutoff_doy")).where(F.col("cutoff_doy").isNotNull())
-    d = (days.where(F.col("non_null") > 0).join(a, "station")
+    d = (with_anchors(day_summary(readings)).where(F.col("non_null") > 0)
          .select("station", F.year("day").alias("year"), F.dayofyear("day").alias("doy"),
-                 F.col("total").alias("daily"), "cutoff_doy")
+                 F.col("total").alias("daily"), _cutoff(latest).alias("cutoff_doy"))
          .where(F.col("doy") <= F.col("cutoff_doy")))
     return _running(d).select("station", "year", "doy", "daily", "cumulative", F.col("cutoff_doy").cast("int"))
 
 
 def rank_years(cumulative: DataFrame) -> DataFrame:
-    """Adds year_rank: years of a station by the maximum of their running sum, ties to the earlier year."""
-    peaks = cumulative.groupBy("station", "year").agg(F.max("cumulative").alias("peak"))
-    w = Window.partitionBy("station").orderBy(F.col("peak").desc(), F.col("year").asc())
-    ranks = peaks.select("station", "year", F.row_number().over(w).cast("int").alias("year_rank"))
-    return cumulative.join(ranks, ["station", "year"])
+    """Adds year_rank: years of a station by the maximum of their running sum, ties to the earlier year.
+
+    Two windows over the station's rows (at most one per day): the peak per year, then a dense
+    rank of (peak, year) per station, so no join back is needed.
+    """
+    peak = cumulative.withColumn("_peak", F.max("cumulative").over(Window.partitionBy("station", "year")))
+    w = Window.partitionBy("station").orderBy(F.col("_peak").desc(), F.col("year").asc())
+    return peak.withColumn("year_rank", F.dense_rank().over(w).cast("int")).drop("_peak")
 
 
 def station_year_ranking(readings: DataFrame) -> DataFrame:
     """Full-year totals ranked per station, ties to the earlier year; the running year flagged."""
-    y = yearly_totals(readings)
-    a = _anchors(day_summary(readings)).select("station", F.year("latest").alias("latest_year"))
+    days = with_anchors(day_summary(readings)).where(F.col("non_null") > 0)
+    y = days.groupBy("station", F.year("day").alias("year"), F.year("latest").alias("latest_year")).agg(
+        F.sum("total").alias("total"))
     w = Window.partitionBy("station").orderBy(F.col("total").desc(), F.col("year").asc())
-    return (y.join(a, "station")
-            .select("station", "year", "total", F.row_number().over(w).cast("int").alias("rank"),
-                    (F.col("year") == F.col("latest_year")).alias("is_latest")))
+    return y.select("station", "year", "total", F.row_number().over(w).cast("int").alias("rank"),
+                    (F.col("year") == F.col("latest_year")).alias("is_latest"))
+
+
+def _date_of(year: Column, like: Column) -> Column:
+    """The date with the month and day of ``like`` in ``year``; null when it does not exist."""
+    return F.try_to_date(F.format_string("%04d-%02d-%02d", year, F.month(like), F.dayofmonth(like)), "yyyy-MM-dd")
 
 
 def last_days_by_year(readings: DataFrame, days: int = 14) -> DataFrame:
@@ -302,29 +317,35 @@ def last_days_by_year(readings: DataFrame, days: int = 14) -> DataFrame:
 
     The window ends on the station's latest day with a total, inclusive, and is matched on MM-DD
     within each calendar year, so across New Year one year holds its December at the low positions
-    and its January at the high ones.
+    and its January at the high ones. The position follows from date arithmetic on each day row
+    (the day's MM-DD placed in the latest day's year or the year before), so no join is needed.
     """
     if not 1 <= days <= 365:
         raise ValueError("days must lie in 1..365 so that MM-DD keys stay unique")
-    daily = daily_totals(readings)
-    latest = daily.groupBy("station").agg(F.max("day").alias("latest"))
-    window = latest.select(
-        "station",
-        F.posexplode(F.sequence(F.date_sub("latest", days - 1), F.col("latest"))).alias("pos0", "wday"))
-    keys = window.select("station", (F.col("pos0") + 1).cast("int").alias("position"),
-                         cal.month_day("wday").alias("month_day"))
-    return (daily.withColumn("month_day", cal.month_day("day"))
-            .join(keys, ["station", "month_day"])
-            .select("station", F.year("day").alias("year"), "day", "position", "total"))
+    daily = with_anchors(day_summary(readings)).where(F.col("non_null") > 0)
+    latest = F.col("latest")
+    start = F.date_sub(latest, days - 1)
+
+    def position(candidate: Column) -> Column:
+        return F.when(candidate.between(start, latest), F.datediff(candidate, start) + 1)
+
+    pos = F.coalesce(position(_date_of(F.year(latest), F.col("day"))),
+                     position(_date_of(F.year(latest) - 1, F.col("day"))))
+    return (daily.select("station", F.year("day").alias("year"), "day", pos.cast("int").alias("position"),
+                         "total").where(F.col("position").isNotNull()))
 
 
 def rank_years_by_last_value(window: DataFrame) -> DataFrame:
-    """Adds last_value (total at a year's highest present position), year_rank and the peak."""
-    per_year = window.groupBy("station", "year").agg(F.max_by("total", "position").alias("last_value"))
-    w = Window.partitionBy("station").orderBy(F.col("last_value").desc(), F.col("year").desc())
-    ranks = per_year.select("station", "year", "last_value", F.row_number().over(w).cast("int").alias("year_rank"))
-    peaks = window.groupBy("station").agg(F.max("total").alias("peak"))
-    return window.join(ranks, ["station", "year"]).join(peaks, "station")
+    """Adds last_value (total at a year's highest present position), year_rank and the peak.
+
+    Windows over a station's window rows (at most ``days`` per year), no join back.
+    """
+    by_year = Window.partitionBy("station", "year")
+    by_station = Window.partitionBy("station")
+    out = window.withColumns({"last_value": F.max_by("total", "position").over(by_year),
+                              "peak": F.max("total").over(by_station)})
+    rank = Window.partitionBy("station").orderBy(F.col("last_value").desc(), F.col("year").desc())
+    return out.withColumn("year_rank", F.dense_rank().over(rank).cast("int"))
 
 
 def month_across_years(readings: DataFrame, month: int) -> DataFrame:
@@ -336,10 +357,9 @@ def month_across_years(readings: DataFrame, month: int) -> DataFrame:
     """
     if not 1 <= month <= 12:
         raise ValueError("month must lie in 1..12")
-    days = day_summary(readings.where(F.month("day") == F.lit(month)))
-    latest_any = _anchors(day_summary(readings)).select("station", "latest_any")
+    days = with_anchors(day_summary(readings)).where(F.month("day") == F.lit(month))
     cut = F.when(F.month("latest_any") == F.lit(month), F.dayofmonth("latest_any") - 1)
-    j = days.join(latest_any, "station").withColumn("cut_day", cut)
+    j = days.withColumn("cut_day", cut)
     kept = j.where(F.col("cut_day").isNull() | (F.dayofmonth("day") <= F.col("cut_day")))
     return kept.groupBy("station", F.year("day").alias("year"), "cut_day").agg(
         F.coalesce(F.sum("total"), F.lit(0.0)).alias("total")).select(
@@ -407,12 +427,14 @@ def monthly_matrix(readings: DataFrame, as_of: DateLike, months: int = 24,
     if columns is None:
         columns = monthly_matrix_months(readings, as_of, months)
     cells = kept.groupBy("station", cal.year_month("day").alias("year_month")).agg(F.sum("riders").alias("total"))
-    grid = kept.select("station").distinct().select(
-        "station", F.posexplode(F.array(*[F.lit(c) for c in columns] or [F.lit(None).cast("string")])).alias("i0", "year_month"))
-    grid = grid.where(F.col("year_month").isNotNull())
-    return (grid.join(cells, ["station", "year_month"], "left")
-            .select("station", "year_month", (F.col("i0") + 1).cast("int").alias("col_index"),
-                    round_half_even(F.coalesce("total", F.lit(0.0)), -3).alias("total")))
+    # one map of month totals per station, bounded by the number of month columns
+    per_station = cells.groupBy("station").agg(
+        F.map_from_entries(F.collect_list(F.struct("year_month", "total"))).alias("m"))
+    cols = F.array(*[F.lit(c) for c in columns] or [F.lit(None).cast("string")])
+    grid = per_station.select("station", "m", F.posexplode(cols).alias("i0", "year_month")).where(
+        F.col("year_month").isNotNull())
+    return grid.select("station", "year_month", (F.col("i0") + 1).cast("int").alias("col_index"),
+                       round_half_even(F.coalesce(F.try_element_at("m", F.col("year_month")), F.lit(0.0)), -3).alias("total"))
 
 
 def monthly_matrix_wide(readings: DataFrame, as_of: DateLike, months: int = 24) -> DataFrame:

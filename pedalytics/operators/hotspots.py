@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalytics.functions.formatting import hotspot_size, map_link, micro_degree_text, rounded_mean_micro
-from pedalytics.operators.clustering import cluster_locations, dbscan, location_pairs, locations, projected_points
+from pedalytics.operators.clustering import dbscan, grid_dbscan, locations, projected_points
 from pedalytics.operators.numbering import row_number_global
 
 # Radius and minimum-size choices offered for hotspot detection.
@@ -87,18 +87,15 @@ def parameter_sweep(accidents: DataFrame, eps_values: Sequence[float] = tuple(SW
                     min_pts_values: Sequence[int] = tuple(SWEEP_MIN_PTS)) -> DataFrame:
     """Clusters and point roles of DBSCAN for every combination of radius and minimum size.
 
-    The location pairs are found once at the largest radius and reused for every setting; the
-    settings then run as keys of one clustering, sharing each connected-components round.
+    The settings run as keys of one clustering, each with its own grid, so all of them share every
+    connected-components round.
     """
     settings = [(int(e), int(m)) for e in eps_values for m in min_pts_values]
     pts = projected_points(accidents)
     locs = locations(pts).checkpoint(eager=True)
-    base = location_pairs(locs, max(eps_values)).checkpoint(eager=True)
     setting = F.explode(F.array(*[F.struct(F.lit(e).alias("eps_m"), F.lit(m).alias("min_pts")) for e, m in settings]))
-    pairs = (base.select("*", setting.alias("s")).select("s.eps_m", "s.min_pts", "a", "b", "dist_m", "wb")
-             .where(F.col("dist_m") <= F.col("eps_m")))
-    keyed_locs = locs.select("*", setting.alias("s")).select("s.eps_m", "s.min_pts", "loc", "weight")
-    per_loc = cluster_locations(keyed_locs, pairs, F.col("min_pts"), ["eps_m", "min_pts"])
+    keyed_locs = locs.select("*", setting.alias("s")).select("s.eps_m", "s.min_pts", "loc", "weight", "x", "y")
+    per_loc = grid_dbscan(keyed_locs, F.col("eps_m"), F.col("min_pts"), ["eps_m", "min_pts"])
     weighted = per_loc.join(keyed_locs.select("eps_m", "min_pts", "loc", "weight"), ["eps_m", "min_pts", "loc"])
     sizes = (weighted.where(F.col("cluster") > 0).groupBy("eps_m", "min_pts", "cluster")
              .agg(F.sum("weight").alias("size")))
@@ -107,7 +104,7 @@ def parameter_sweep(accidents: DataFrame, eps_values: Sequence[float] = tuple(SW
         F.sum(F.when(~F.col("is_core") & (F.col("cluster") > 0), F.col("weight")).otherwise(0)).alias("border"),
         F.sum(F.when(F.col("cluster") == 0, F.col("weight")).otherwise(0)).alias("noise"))
     clusters = sizes.groupBy("eps_m", "min_pts").agg(F.count(F.lit(1)).alias("clusters"), F.max("size").alias("largest"))
-    grid = (base.sparkSession.range(1).select(setting.alias("s")).select("s.eps_m", "s.min_pts"))
+    grid = accidents.sparkSession.range(1).select(setting.alias("s")).select("s.eps_m", "s.min_pts")
     return (grid.join(roles, ["eps_m", "min_pts"], "left").join(clusters, ["eps_m", "min_pts"], "left")
             .select(F.col("eps_m").cast("int"), F.col("min_pts").cast("int"),
                     F.coalesce("clusters", F.lit(0)).cast("long").alias("clusters"),

@@ -11,7 +11,7 @@ from pedalytics.operators import accidents as A
 from pedalytics.operators import counters as C
 from pedalytics.operators import streets as S
 from pedalytics.operators.assignment import assign_streets
-from pedalytics.operators.clustering import cluster_locations, location_pairs
+from pedalytics.operators.clustering import cluster_locations, grid_dbscan, location_pairs
 from pedalytics.operators.hotspots import hotspot_summary
 from pedalytics.schemas import ACCIDENTS, READINGS, STREET_GEOMETRY
 from pedalytics.sources.snapshot import EmptySnapshotError, publish_snapshot, read_snapshot
@@ -100,8 +100,11 @@ def points(spark, xy):
 
 def roles(spark, xy, eps, min_pts):
     locs = points(spark, xy)
-    out = cluster_locations(locs, location_pairs(locs, eps), F.lit(min_pts))
-    return {r["loc"]: (r["cluster"], r["is_core"]) for r in out.collect()}
+    by_pairs = cluster_locations(locs, location_pairs(locs, eps), F.lit(min_pts))
+    by_grid = grid_dbscan(locs, F.lit(float(eps)), F.lit(min_pts))
+    got = {r["loc"]: (r["cluster"], r["is_core"]) for r in by_pairs.collect()}
+    assert got == {r["loc"]: (r["cluster"], r["is_core"]) for r in by_grid.collect()}
+    return got
 
 
 def test_dbscan_border_and_noise(spark):

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pedalytics.operators.assignment import assign_streets
-from pedalytics.operators.clustering import cluster_locations, connected_components, location_pairs, neighbor_pairs
+from pedalytics.operators.clustering import (cluster_locations, connected_components, grid_dbscan, location_pairs,
+                                             neighbor_pairs)
 from pedalytics.operators.numbering import row_number_global
 from pedalytics.schemas import ACCIDENTS, STREET_GEOMETRY
 
@@ -51,8 +52,27 @@ def test_dbscan_equals_sequential_version(spark, raw, eps, min_pts):
     # integer coordinates keep every distance comparison exact
     pts = {i + 1: (float(x), float(y), w) for i, (x, y, w) in enumerate(raw)}
     locs = spark.createDataFrame([(i, w, x, y) for i, (x, y, w) in pts.items()], "loc long, weight long, x double, y double")
+    want = brute_dbscan(pts, eps, min_pts)
+    by_pairs = {r["loc"]: (r["cluster"], r["is_core"])
+                for r in cluster_locations(locs, location_pairs(locs, eps), F.lit(min_pts)).collect()}
+    assert by_pairs == want
+    by_grid = {r["loc"]: (r["cluster"], r["is_core"])
+               for r in grid_dbscan(locs, F.lit(float(eps)), F.lit(min_pts)).collect()}
+    assert by_grid == want
+
+
+dense_point = st.tuples(st.integers(0, 120), st.integers(0, 40), st.integers(1, 4))
+
+
+@SLOW
+@given(st.lists(dense_point, min_size=20, max_size=90), st.sampled_from([10, 25]), st.integers(2, 4),
+       st.sampled_from([2, 4]))
+def test_grid_dbscan_on_dense_areas(spark, raw, eps, min_pts, sub):
+    # crowded integer points make most cells dense, which exercises the sub-cell links
+    pts = {i + 1: (float(x), float(y), w) for i, (x, y, w) in enumerate(raw)}
+    locs = spark.createDataFrame([(i, w, x, y) for i, (x, y, w) in pts.items()], "loc long, weight long, x double, y double")
     got = {r["loc"]: (r["cluster"], r["is_core"])
-           for r in cluster_locations(locs, location_pairs(locs, eps), F.lit(min_pts)).collect()}
+           for r in grid_dbscan(locs, F.lit(float(eps)), F.lit(min_pts), sub=sub).collect()}
     assert got == brute_dbscan(pts, eps, min_pts)
 
 
