@@ -231,6 +231,20 @@ def _ytd_rows(readings: DataFrame, anchor: str = "non_null") -> DataFrame:
         F.sum(F.when(in_cut, F.col("total"))).alias("total"), F.count_if(in_cut).alias("days_in_cut"))
 
 
+def same_period_rows(readings: DataFrame, anchor: str = "non_null") -> DataFrame:
+    """Readings whose day of year lies on or before each station's cutoff, in every year.
+
+    The cutoff is max(day-of-year(latest) - 1, 1) of the station's latest day (with a non-null count,
+    or with any reading for ``anchor='any_row'``); the latest day comes from a window over the
+    station's rows.
+    """
+    w = Window.partitionBy("station")
+    latest = (F.max(F.when(F.col("riders").isNotNull(), F.col("day"))).over(w) if anchor == "non_null"
+              else F.max("day").over(w))
+    return (readings.withColumn("cutoff_doy", _cutoff(latest))
+            .where(F.dayofyear("day") <= F.col("cutoff_doy")).drop("cutoff_doy"))
+
+
 def year_to_date_totals(readings: DataFrame, anchor: str = "non_null") -> DataFrame:
     """Per station and year, the total up to the same day of year as the station's latest day.
 

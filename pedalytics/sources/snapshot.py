@@ -69,7 +69,8 @@ def publish_snapshot(readings: DataFrame, target: str, job_name: str = "readings
     """Writes ``readings`` as a new snapshot version and publishes it, unless it holds no rows.
 
     Returns the run report: version, rows, latest_day, duration_s. The row count and latest day
-    are observed while the data is written, so publishing reads the data once.
+    are observed while the data is written, so publishing reads the data once; an empty result
+    leaves an unpublished version folder and raises :class:`EmptySnapshotError`.
     """
     spark = readings.sparkSession
     started = _utcnow()
@@ -79,8 +80,6 @@ def publish_snapshot(readings: DataFrame, target: str, job_name: str = "readings
     obs = Observation("snapshot")
     data = readings.select(*SNAPSHOT_COLUMNS)
     try:
-        if data.isEmpty():
-            raise EmptySnapshotError("the refresh produced no rows; the previous snapshot stays published")
         observed = data.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("day").alias("latest_day"),
                                 F.max("ts").alias("max_ts"))
         # AQE's rebalance groups rows by year without a sampling pass and splits a large year into

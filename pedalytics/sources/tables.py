@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalytics.schemas import TABLES
@@ -32,3 +33,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the library's input tables from ``data_dir``."""
     return read_table(spark, table_path(data_dir, name), TABLES[name])
+
+
+def read_readings_table(spark: SparkSession, table: str) -> DataFrame:
+    """Time, count and station of a catalog table of readings, as the readings columns."""
+    t = spark.table(table)
+    return t.select("station", "ts", F.to_date("ts").alias("day"), "riders",
+                    *[c for c in ("lat", "lon") if c in t.columns])
+
+
+def report_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Selects, orders and renames columns for a report: ``{source column: report header}``."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])

@@ -51,6 +51,13 @@ def test_running_totals_align_by_day_of_year(spark):
     assert as_set(ytd.where("is_current"), "year") == {(2024,)}
 
 
+def test_same_period_rows_cut_at_day_60(spark):
+    r = readings(spark, LEAP + [("2024-03-05", None)])
+    kept = sorted(str(x["day"]) for x in C.same_period_rows(r).collect())
+    assert kept == ["2023-01-01", "2023-03-01", "2024-01-01", "2024-02-29"]
+    assert len(C.same_period_rows(r, anchor="any_row").collect()) == 7
+
+
 def test_anchor_variants(spark):
     r = readings(spark, LEAP + [("2024-03-05", None)])
     assert {x["cutoff_doy"] for x in C.cumulative_to_date(r).collect()} == {60}

@@ -80,6 +80,16 @@ def test_declared_schema_fails_on_missing_column(spark, scratch):
         read_table(spark, f"{scratch}/stations", STATIONS)
 
 
+def test_catalog_readings_and_report_columns(spark):
+    from pedalytics.sources.tables import read_readings_table, report_columns
+    spark.createDataFrame([("A", dt.datetime(2024, 1, 1, 23, 0), 3.0)], "station string, ts timestamp_ntz, riders double") \
+        .createOrReplaceTempView("readings_catalog")
+    r = read_readings_table(spark, "readings_catalog").collect()[0]
+    assert (r["day"], r["riders"]) == (dt.date(2024, 1, 1), 3.0)
+    out = report_columns(spark.table("readings_catalog"), {"riders": "Radfahrende", "station": "Standort"})
+    assert out.columns == ["Radfahrende", "Standort"]
+
+
 def test_csv_readers_keep_quoted_commas(spark, scratch):
     os.makedirs(f"{scratch}/csv")
     with open(f"{scratch}/csv/info.csv", "w", encoding="utf-8") as fh:
