@@ -55,7 +55,8 @@ def test_same_period_rows_cut_at_day_60(spark):
     r = readings(spark, LEAP + [("2024-03-05", None)])
     kept = sorted(str(x["day"]) for x in C.same_period_rows(r).collect())
     assert kept == ["2023-01-01", "2023-03-01", "2024-01-01", "2024-02-29"]
-    assert len(C.same_period_rows(r, anchor="any_row").collect()) == 7
+    # the any-row anchor is 5 March (day 65), so the cutoff is day 64 and 5 March itself stays out
+    assert len(C.same_period_rows(r, anchor="any_row").collect()) == 6
 
 
 def test_anchor_variants(spark):
