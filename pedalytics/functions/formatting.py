@@ -95,3 +95,21 @@ def rounded_mean_micro(sum_micro: Column, n: Column) -> Column:
 def hotspot_size(accidents: Column | str) -> Column:
     """Marker size of a hotspot on the map: min(3 + 0.6 * accidents, 12)."""
     return F.least(F.lit(3.0) + F.lit(0.6) * _c(accidents), F.lit(12.0))
+
+
+def hotspot_label(rank: Column | str, accidents: Column | str, bike: Column | str, pedestrian: Column | str,
+                  top_type: Column | str, years: Column | str) -> Column:
+    """Plain-text map label of a hotspot, one fact per line; a null prints as NA."""
+    return F.concat_ws(
+        "\n",
+        F.concat(F.lit("Schwerpunkt "), na_text(rank)),
+        F.concat(na_text(accidents), F.lit(" Unfälle")),
+        F.concat(F.lit("davon Rad: "), na_text(bike), F.lit(", Fuß: "), na_text(pedestrian)),
+        F.concat(F.lit("Häufigster Typ: "), na_text(top_type)),
+        F.concat(F.lit("Jahre: "), na_text(years)),
+    )
+
+
+def grid_cell_label(accidents: Column | str) -> Column:
+    """Plain-text map label of a grid cell: its accident count."""
+    return F.concat(na_text(accidents), F.lit(" Unfälle"))

@@ -137,6 +137,26 @@ FROM g
 """
 
 
+def grid_cell_markers(spark: SparkSession, data_dir: str, cell_deg: float = 0.001, **facets) -> DataFrame:
+    """Map rectangles of the non-empty grid cells with their count as a plain-text label."""
+    from pedalytics.functions.formatting import grid_cell_label
+    g = A.grid_density(selected(spark, data_dir, **facets), cell_deg)
+    return g.select("lat_cell", "lon_cell", "lat_min", "lat_max", "lon_min", "lon_max", "accidents",
+                    grid_cell_label("accidents").alias("label"))
+
+
+GRID_CELL_MARKERS_SQL = """
+WITH g AS (SELECT CAST(floor(lat / CAST(0.001 AS DOUBLE)) AS BIGINT) AS lat_cell,
+                  CAST(floor(lon / CAST(0.001 AS DOUBLE)) AS BIGINT) AS lon_cell, count(*) AS accidents
+           FROM accidents WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2)
+SELECT lat_cell, lon_cell, lat_cell * CAST(0.001 AS DOUBLE) AS lat_min,
+       lat_cell * CAST(0.001 AS DOUBLE) + CAST(0.001 AS DOUBLE) AS lat_max,
+       lon_cell * CAST(0.001 AS DOUBLE) AS lon_min, lon_cell * CAST(0.001 AS DOUBLE) + CAST(0.001 AS DOUBLE) AS lon_max,
+       accidents, accidents || ' Unfälle' AS label
+FROM g
+"""
+
+
 def grid_density_by_year(spark: SparkSession, data_dir: str, cell_deg: float = 0.001) -> DataFrame:
     """Accident counts per cell and year."""
     return A.grid_density_by_year(load(spark, data_dir, "accidents"), cell_deg)

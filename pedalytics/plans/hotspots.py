@@ -88,6 +88,15 @@ def accident_hotspot_report(spark: SparkSession, data_dir: str, eps_m: float = 2
     return out
 
 
+def hotspot_markers(spark: SparkSession, data_dir: str, eps_m: float = 25.0, min_pts: int = 3, **facets) -> DataFrame:
+    """Map markers of the hotspots: centre, marker size and a plain-text label."""
+    from pedalytics.functions.formatting import hotspot_label
+    _, s = _summary(spark, data_dir, eps_m, min_pts, **facets)
+    ranked = H.rank_hotspots(s)
+    return ranked.select("cluster", "rank", "lat", "lon", "size",
+                         hotspot_label("rank", "accidents", "bike", "pedestrian", "top_type", "years").alias("label"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def dbscan_ctes(prefix: str, source: str, eps_m: float = 25.0, min_pts: int = 3) -> str:
@@ -206,3 +215,11 @@ SELECT s.cluster, CAST(row_number() OVER (ORDER BY s.accidents DESC, s.cluster)
        s.bike, s.pedestrian, s.top_type, s.years,
        'https://www.openstreetmap.org/?mlat=' || t.lat_t || '&mlon=' || t.lon_t || '#map=18/' || t.lat_t || '/' || t.lon_t AS link
 FROM summ s JOIN t USING (cluster)""")
+
+HOTSPOT_MARKERS_SQL = ("WITH RECURSIVE" + dbscan_ctes("", "SELECT * FROM accidents")
+                       + ",\nsumm AS (" + _summary_sql("lab", "SELECT * FROM accidents") + """),
+r AS (SELECT *, row_number() OVER (ORDER BY accidents DESC, cluster) AS rank FROM summ)
+SELECT cluster, CAST(rank AS INTEGER) AS rank, lat, lon, least(3 + 0.6 * accidents, 12.0) AS size,
+       'Schwerpunkt ' || rank || chr(10) || accidents || ' Unfälle' || chr(10) || 'davon Rad: ' || bike || ', Fuß: '
+       || pedestrian || chr(10) || 'Häufigster Typ: ' || coalesce(top_type, 'NA') || chr(10) || 'Jahre: ' || years AS label
+FROM r""")

@@ -64,6 +64,8 @@ JOBS = [
     (hotspots, "hotspots_by_group", "HOTSPOTS_BY_GROUP_SQL"),
     (hotspots, "hotspot_parameter_sweep", "HOTSPOT_PARAMETER_SWEEP_SQL"),
     (hotspots, "accident_hotspot_report", "ACCIDENT_HOTSPOT_REPORT_SQL"),
+    (hotspots, "hotspot_markers", "HOTSPOT_MARKERS_SQL"),
+    (accidents, "grid_cell_markers", "GRID_CELL_MARKERS_SQL"),
     (refresh, "assign_row_ids", "ASSIGN_ROW_IDS_SQL"),
     (refresh, "parse_reading_cells", "PARSE_READING_CELLS_SQL"),
     (refresh, "union_batches", "UNION_BATCHES_SQL"),
