@@ -43,23 +43,29 @@ def build_session(app_name: str = "pedalytics", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints, state and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when no folder is configured and Spark runs
-    in local mode does the library choose a fresh local folder; on a cluster a missing setting is an
-    error, because a machine-local folder would not survive the loss of an executor.
+    It is the cluster's ``spark.checkpoint.dir`` as configured, not the per-application folder
+    Spark creates below it, so state kept there (published snapshots, stream progress) outlives
+    one application. A checkpoint folder set on the running context is used when nothing is
+    configured. Only when neither exists and Spark runs in local mode does the library choose a
+    fresh local folder; on a cluster that is an error, because a machine-local folder would not
+    survive the loss of an executor.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on this cluster")
-        configured = tempfile.mkdtemp(prefix="pedalytics-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on this cluster")
+    folder = tempfile.mkdtemp(prefix="pedalytics-checkpoints-")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
