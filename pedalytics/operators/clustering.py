@@ -90,8 +90,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
          .select(*k, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
          .checkpoint(eager=True))
     for _ in range(MAX_ROUNDS):
-        if _is_star_forest(e, k):
-            break
         # large star: every node links its larger neighbours to its smallest neighbour (or itself)
         sym = e.unionByName(e.select(*k, F.col("v").alias("u"), F.col("u").alias("v")))
         m = sym.groupBy(*k, "u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
@@ -105,6 +103,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
         e = (small.where(F.col("u") != F.col("v"))
              .select(*k, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
              .checkpoint(eager=True))
+        if _is_star_forest(e, k):
+            break
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     parent = e.groupBy(*k, "u").agg(F.min("v").alias("p"))
@@ -208,7 +208,6 @@ def _dense_cell_links(cells: DataFrame, keys: list[str], sub: int) -> DataFrame:
                   + F.pow(F.greatest(F.lit(0.0), by0 - ay1, ay0 - by1), 2))
     sp = sp.select(*k, "u", "v", "asx", "asy", "bsx", "bsy", (far <= F.col("_eps")).alias("sure"),
                    (near <= F.col("_eps")).alias("maybe")).where("maybe")
-    sp = sp.checkpoint(eager=True)
     sure = sp.where("sure").select(*k, "u", "v").distinct()
     open_pairs = sp.join(sure, [*k, "u", "v"], "left_anti")
     pa = d.select(*k, F.col("cell_node").alias("u"), F.col("sx").alias("asx"), F.col("sy").alias("asy"),
@@ -295,7 +294,7 @@ def dbscan(accidents: DataFrame, eps_m: float = 25.0, min_pts: int = 3, keys: Se
         raise ValueError("eps_m must be positive and min_pts at least 1")
     k = list(keys)
     pts = projected_points(accidents, k, lat0)
-    locs = locations(pts, k).checkpoint(eager=True)
+    locs = locations(pts, k)
     per_loc = grid_dbscan(locs, F.lit(float(eps_m)), F.lit(int(min_pts)), k)
     at = locs.select(*k, "lat", "lon", "loc").join(per_loc, [*k, "loc"])
     # accidents without both coordinates match no location and keep cluster 0
