@@ -17,7 +17,7 @@ SLOW = settings(max_examples=8, deadline=None, suppress_health_check=list(Health
 
 
 def brute_dbscan(pts, eps, min_pts):
-    """Reference DBSCAN: pts maps id -> (x, y, weight); weight counts points at one place."""
+    """Plain sequential DBSCAN: pts maps id -> (x, y, weight); weight counts points at one place."""
     ids = sorted(pts)
     nb = {i: [j for j in ids if math.dist(pts[i][:2], pts[j][:2]) <= eps] for i in ids}
     core = {i for i in ids if sum(pts[j][2] for j in nb[i]) >= min_pts}
