@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pedalytics.operators import accidents as A
@@ -34,9 +34,14 @@ PER_KM_SQL = """CASE WHEN length_km IS NULL OR length_km = 0 THEN NULL
   ELSE round_even(CAST(accidents AS DOUBLE) / length_km * 10, 0) / 10 END"""
 
 
-def accident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accident record as stored, with the accident-type label added."""
-    return A.with_type_label(load(spark, data_dir, "accidents"))
+def accident_ingest(spark: SparkSession, data_dir: str, counts: Observation | None = None) -> DataFrame:
+    """Every accident record as stored, with the accident-type label added.
+
+    The read fails when a declared column is missing. The row count is recorded in ``counts``
+    (an Observation) while the returned frame is computed, so reporting it costs no extra pass.
+    """
+    out = A.with_type_label(load(spark, data_dir, "accidents"))
+    return out.observe(counts, F.count(F.lit(1)).alias("rows")) if counts is not None else out
 
 
 ACCIDENT_INGEST_SQL = f"SELECT *, {TYPE_LABEL_CASE_SQL} AS type_label FROM accidents"

@@ -8,9 +8,9 @@ stopped instead of starting over.
 from __future__ import annotations
 
 import hashlib
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pedalytics.operators import jobs as J
 from pedalytics.operators.counters import join_stations
@@ -18,9 +18,11 @@ from pedalytics.operators.numbering import assign_row_ids as number_rows
 from pedalytics.session import shared_dir
 from pedalytics.sources import cells as CE
 from pedalytics.sources import snapshot as SN
-from pedalytics.sources.tables import load, table_path
+from pedalytics.sources.tables import load
 from pedalytics.streaming import refresh as ST
 
+LOG = logging.getLogger("pedalytics")
+
 
 def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """The default state folder of ``job`` for the tables in ``data_dir``."""
@@ -36,11 +38,21 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 ASSIGN_ROW_IDS_SQL = "SELECT CAST(row_number() OVER () AS BIGINT) AS row_id, * FROM sites"
 
 
-def parse_reading_cells(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Typed readings from all-text result rows; unreadable days optionally written to quarantine."""
-    parsed, quarantine = CE.parse_reading_cells(load(spark, data_dir, "reading_cells"))
+def parse_reading_cells(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None,
+                        counts: Observation | None = None) -> DataFrame:
+    """Typed readings from all-text result rows.
+
+    With ``quarantine_dir`` the rows whose day cannot be read are written there and the counts of
+    parsed, null-count and quarantined rows are logged; pass an Observation as ``counts`` to read
+    them after running the returned frame.
+    """
+    if counts is None and quarantine_dir:
+        counts = Observation()
+    parsed, quarantine = CE.parse_reading_cells(load(spark, data_dir, "reading_cells"), counts)
     if quarantine_dir:
+        # writing the quarantine runs over every row, which fills the observation
         quarantine.write.mode("errorifexists").parquet(quarantine_dir)
+        LOG.info("reading cells: %s", counts.get)
     return parsed
 
 

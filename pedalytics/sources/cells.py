@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # White space removed from both ends of a cell before it is read.
@@ -39,13 +39,20 @@ def parse_number(c: str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def parse_reading_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_reading_cells(cells: DataFrame, counts: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed readings (row_offset, station, day, riders, lat, lon) and the quarantined rows.
 
     A row is quarantined, with all its original cells, when its day cannot be read. Unreadable
-    counts and coordinates become null and the row is kept.
+    counts and coordinates become null and the row is kept. With ``counts``, the parsed frame
+    records parsed, null-count and quarantined rows in that observation during the same pass that
+    computes it.
     """
     typed = cells.select("*", parse_day("day_text").alias("day"))
+    if counts is not None:
+        ok = F.col("day").isNotNull()
+        typed = typed.observe(counts, F.count_if(ok).alias("parsed"),
+                              F.count_if(ok & parse_number("riders_text").isNull()).alias("null_counts"),
+                              F.count_if(~ok).alias("quarantined"))
     parsed = typed.where(F.col("day").isNotNull()).select(
         "row_offset", "station", "day", parse_number("riders_text").alias("riders"),
         parse_number("lat_text").alias("lat"), parse_number("lon_text").alias("lon"))

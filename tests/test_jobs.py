@@ -51,6 +51,20 @@ def test_parse_cells_rules(spark):
     assert counts == {"parsed": 6, "null_counts": 2, "quarantined": 4}
 
 
+def test_ingest_jobs_report_counts(spark, scratch):
+    from pyspark.sql import Observation
+    d = sf_dir("sf0.01")
+    obs = Observation()
+    n = accidents.accident_ingest(spark, d, counts=obs).count()
+    assert obs.get["rows"] == n
+    cells_obs = Observation()
+    parsed = refresh.parse_reading_cells(spark, d, quarantine_dir=f"{scratch}/quarantine", counts=cells_obs)
+    got = cells_obs.get
+    assert got["parsed"] == parsed.count()
+    assert got["quarantined"] == spark.read.parquet(f"{scratch}/quarantine").count()
+    assert got["parsed"] + got["quarantined"] == spark.read.parquet(f"{d}/reading_cells.parquet").count()
+
+
 def test_union_keeps_repeats_and_checks_counts(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x")], "k long, v string")
     b = spark.createDataFrame([(2, "y")], "k long, v string")
