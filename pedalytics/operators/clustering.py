@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalytics.operators.accidents import METRES_PER_DEGREE, mean_latitude, with_coordinates
-from pedalytics.operators.numbering import row_number_global
+from pedalytics.operators.numbering import row_number_within
 from pedalytics.session import shared_dir
 
 MAX_ROUNDS = 200
@@ -126,13 +126,9 @@ def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
 
 def _number_per_key(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Numbers the distinct component labels 1.. per key in ascending label order."""
-    k = list(keys)
-    distinct = labels.select(*k, "component").distinct()
-    numbered = row_number_global(distinct, [*[F.col(c).asc() for c in k], F.col("component").asc()], "n")
-    if not k:
-        return numbered.withColumn("cluster", F.col("n").cast("int")).drop("n")
-    base = numbered.groupBy(*k).agg(F.min("n").alias("n0"))
-    return numbered.join(base, k).select(*k, "component", (F.col("n") - F.col("n0") + 1).cast("int").alias("cluster"))
+    distinct = labels.select(*keys, "component").distinct()
+    numbered = row_number_within(distinct, list(keys), [F.col("component").asc()], "cluster")
+    return numbered.withColumn("cluster", F.col("cluster").cast("int"))
 
 
 def cluster_locations(locs: DataFrame, pairs: DataFrame, min_pts: Column, keys: Sequence[str] = ()) -> DataFrame:

@@ -235,13 +235,13 @@ def same_period_rows(readings: DataFrame, anchor: str = "non_null") -> DataFrame
     """Readings whose day of year lies on or before each station's cutoff, in every year.
 
     The cutoff is max(day-of-year(latest) - 1, 1) of the station's latest day (with a non-null count,
-    or with any reading for ``anchor='any_row'``); the latest day comes from a window over the
-    station's rows.
+    or with any reading for ``anchor='any_row'``). The latest days are one small per-station
+    aggregate joined back to the readings, so raw rows are never grouped by station.
     """
-    w = Window.partitionBy("station")
-    latest = (F.max(F.when(F.col("riders").isNotNull(), F.col("day"))).over(w) if anchor == "non_null"
-              else F.max("day").over(w))
-    return (readings.withColumn("cutoff_doy", _cutoff(latest))
+    latest = (F.max(F.when(F.col("riders").isNotNull(), F.col("day"))) if anchor == "non_null"
+              else F.max("day")).alias("latest")
+    cut = readings.groupBy("station").agg(latest).select("station", _cutoff(F.col("latest")).alias("cutoff_doy"))
+    return (readings.join(cut, "station")
             .where(F.dayofyear("day") <= F.col("cutoff_doy")).drop("cutoff_doy"))
 
 

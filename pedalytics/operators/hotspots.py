@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalytics.functions.formatting import hotspot_size, map_link, micro_degree_text, rounded_mean_micro
 from pedalytics.operators.clustering import dbscan, grid_dbscan, locations, projected_points
-from pedalytics.operators.numbering import row_number_global
+from pedalytics.operators.numbering import row_number_within
 
 # Radius and minimum-size choices offered for hotspot detection.
 SWEEP_EPS_M = [10, 25, 50, 100]
@@ -51,14 +51,11 @@ def hotspot_summary(members_df: DataFrame, keys: Sequence[str] = ()) -> DataFram
 def rank_hotspots(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Adds rank 1.. by size descending, ties to the lower cluster number, and the marker size.
 
-    Without keys the ranking covers every cluster and is numbered by range partitions; with keys
-    (a handful of groups) each group is ranked in its own window.
+    Ranks are numbered by range partitions, within each key when keys are given, so no group of
+    clusters is sorted in a single task.
     """
     order = [F.col("accidents").desc(), F.col("cluster").asc()]
-    if keys:
-        ranked = summary.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    else:
-        ranked = row_number_global(summary, order, "rank")
+    ranked = row_number_within(summary, list(keys), order, "rank")
     return ranked.withColumns({"rank": F.col("rank").cast("int"), "size": hotspot_size("accidents")})
 
 

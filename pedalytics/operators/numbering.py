@@ -44,6 +44,19 @@ def row_number_global(df: DataFrame, order: list[Column], name: str) -> DataFram
     return local.withColumn(name, number).drop(_PID, _LOCAL)
 
 
+def row_number_within(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
+    """Adds ``name`` = 1..n within each key in the given order, without sorting a key in one task.
+
+    The rows are numbered globally in (keys, order) and shifted by each key's first number; the
+    per-key minimum is one small aggregate. Without keys this is :func:`row_number_global`.
+    """
+    if not keys:
+        return row_number_global(df, order, name)
+    numbered = row_number_global(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], "_n")
+    base = numbered.groupBy(*keys).agg(F.min("_n").alias("_n0"))
+    return numbered.join(base, keys).withColumn(name, F.col("_n") - F.col("_n0") + 1).drop("_n", "_n0")
+
+
 def dense_number(df: DataFrame, key: str, name: str, ascending: bool = True) -> DataFrame:
     """Numbers the distinct values of ``key`` 1..k and attaches the number to every row.
 
