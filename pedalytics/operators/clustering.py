@@ -175,48 +175,73 @@ def _offsets(reach: int) -> Column:
                                for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]))
 
 
-def _dense_cell_links(cells: DataFrame, keys: list[str], sub: int) -> DataFrame:
+def _rect_bounds(t: Column, asx: str, asy: str, bsx: str, bsy: str) -> tuple[Column, Column]:
+    """Largest and smallest possible distance between points of two sub-cells of side ``t``."""
+    tol = F.lit(RECT_TOLERANCE_M)
+    ax0, ax1 = F.col(asx) * t - tol, (F.col(asx) + 1) * t + tol
+    ay0, ay1 = F.col(asy) * t - tol, (F.col(asy) + 1) * t + tol
+    bx0, bx1 = F.col(bsx) * t - tol, (F.col(bsx) + 1) * t + tol
+    by0, by1 = F.col(bsy) * t - tol, (F.col(bsy) + 1) * t + tol
+    far = F.sqrt(F.pow(F.greatest(ax1 - bx0, bx1 - ax0), 2) + F.pow(F.greatest(ay1 - by0, by1 - ay0), 2))
+    near = F.sqrt(F.pow(F.greatest(F.lit(0.0), bx0 - ax1, ax0 - bx1), 2)
+                  + F.pow(F.greatest(F.lit(0.0), by0 - ay1, ay0 - by1), 2))
+    return far, near
+
+
+def _dense_cell_links(cells: DataFrame, keys: list[str], levels: Sequence[int]) -> DataFrame:
     """Edges (u, v) between neighbouring dense cells that hold two points within eps.
 
     Every point of a dense cell is core, so two dense cells belong to one cluster as soon as any
-    pair of their points is within eps. Each dense cell is split into sub x sub sub-cells; for every
-    pair of occupied sub-cells the largest and smallest possible distances of their rectangles
-    decide: largest <= eps links the cells outright, smallest > eps rules the pair out. Points are
-    compared only for the remaining sub-cell pairs of cell pairs not already linked, so the work
-    is bounded by the number of occupied sub-cells, not by the points in a cell.
+    pair of their points is within eps. Each dense cell is divided into sub-cells, first ``levels[0]``
+    per side. For every pair of occupied sub-cells the largest possible distance of their rectangles
+    at most eps links the two cells outright, and the smallest possible distance above eps rules
+    the pair out. Pairs left undecided in cell pairs not yet linked are refined at the next level
+    (their occupied sub-sub-cells); only what the finest level leaves open is checked point by
+    point, which are pairs whose distance lies within a fraction of a sub-cell of eps.
     """
     k = keys
-    d = cells.where("dense").withColumn("_t", F.col("_side") / F.lit(float(sub)))
-    d = d.withColumns({"sx": F.floor(F.col("x") / F.col("_t")), "sy": F.floor(F.col("y") / F.col("_t"))})
-    occ = d.groupBy(*k, "gx", "gy", "sx", "sy", "_t", "_eps", "cell_node").agg(F.count(F.lit(1)).alias("n"))
-    a = occ.select(*k, F.col("gx").alias("agx"), F.col("gy").alias("agy"), F.col("sx").alias("asx"),
-                   F.col("sy").alias("asy"), "_t", "_eps", F.col("cell_node").alias("u"), _offsets(2).alias("o"))
-    a = a.select("*", (F.col("agx") + F.col("o.dx")).alias("gx"), (F.col("agy") + F.col("o.dy")).alias("gy")).drop("o")
-    b = occ.select(*k, "gx", "gy", F.col("sx").alias("bsx"), F.col("sy").alias("bsy"), F.col("cell_node").alias("v"))
-    sp = a.join(b, [*k, "gx", "gy"]).where(F.col("u") < F.col("v"))
-    t, tol = F.col("_t"), F.lit(RECT_TOLERANCE_M)
-    ax0, ax1 = F.col("asx") * t - tol, (F.col("asx") + 1) * t + tol
-    ay0, ay1 = F.col("asy") * t - tol, (F.col("asy") + 1) * t + tol
-    bx0, bx1 = F.col("bsx") * t - tol, (F.col("bsx") + 1) * t + tol
-    by0, by1 = F.col("bsy") * t - tol, (F.col("bsy") + 1) * t + tol
-    far = F.sqrt(F.pow(F.greatest(ax1 - bx0, bx1 - ax0), 2) + F.pow(F.greatest(ay1 - by0, by1 - ay0), 2))
-    near = F.sqrt(F.pow(F.greatest(F.lit(0.0), bx0 - ax1, ax0 - bx1), 2)
-                  + F.pow(F.greatest(F.lit(0.0), by0 - ay1, ay0 - by1), 2))
-    sp = sp.select(*k, "u", "v", "asx", "asy", "bsx", "bsy", (far <= F.col("_eps")).alias("sure"),
-                   (near <= F.col("_eps")).alias("maybe")).where("maybe")
-    sure = sp.where("sure").select(*k, "u", "v").distinct()
-    open_pairs = sp.join(sure, [*k, "u", "v"], "left_anti")
-    pa = d.select(*k, F.col("cell_node").alias("u"), F.col("sx").alias("asx"), F.col("sy").alias("asy"),
-                  F.col("x").alias("ax"), F.col("y").alias("ay"), "_eps")
-    pb = d.select(*k, F.col("cell_node").alias("v"), F.col("sx").alias("bsx"), F.col("sy").alias("bsy"),
-                  F.col("x").alias("bx"), F.col("y").alias("by"))
-    checked = (open_pairs.join(pa, [*k, "u", "asx", "asy"]).join(pb, [*k, "v", "bsx", "bsy"])
+    d = cells.where("dense")
+    for i, n in enumerate(levels):
+        t = F.col("_side") / F.lit(float(n))
+        d = d.withColumns({f"sx{i}": F.floor(F.col("x") / t), f"sy{i}": F.floor(F.col("y") / t)})
+    edges = None
+    open_pairs = None
+    for i, n in enumerate(levels):
+        t = F.col("_side") / F.lit(float(n))
+        parent = [f"sx{i - 1}", f"sy{i - 1}"] if i else []
+        occ = d.select(*k, "cell_node", "gx", "gy", "_side", "_eps", *parent, f"sx{i}", f"sy{i}").distinct()
+        a = occ.select(*k, F.col("cell_node").alias("u"), "gx", "gy", "_side", "_eps",
+                       *[F.col(c).alias(f"a{c}") for c in parent], F.col(f"sx{i}").alias("asx"), F.col(f"sy{i}").alias("asy"))
+        b = occ.select(*k, F.col("cell_node").alias("v"), F.col("gx").alias("bgx"), F.col("gy").alias("bgy"),
+                       *[F.col(c).alias(f"b{c}") for c in parent], F.col(f"sx{i}").alias("bsx"), F.col(f"sy{i}").alias("bsy"))
+        if open_pairs is None:
+            near_cells = (a.select("*", _offsets(2).alias("o"))
+                          .withColumns({"bgx": F.col("gx") + F.col("o.dx"), "bgy": F.col("gy") + F.col("o.dy")}).drop("o"))
+            sp = near_cells.join(b, [*k, "bgx", "bgy"]).where(F.col("u") < F.col("v"))
+        else:
+            sp = (open_pairs.join(a, [*k, "u", *[f"a{c}" for c in parent]])
+                  .join(b, [*k, "v", *[f"b{c}" for c in parent]]))
+        far, near = _rect_bounds(t, "asx", "asy", "bsx", "bsy")
+        sp = sp.select(*k, "u", "v", "asx", "asy", "bsx", "bsy", (far <= F.col("_eps")).alias("sure"),
+                       (near <= F.col("_eps")).alias("maybe")).where("maybe")
+        sure = sp.where("sure").select(*k, "u", "v").distinct()
+        edges = sure if edges is None else edges.unionByName(sure)
+        undecided = sp.join(edges, [*k, "u", "v"], "left_anti")
+        open_pairs = undecided.select(*k, "u", "v", *[F.col(c).alias(f"a{p}") for c, p in (("asx", f"sx{i}"), ("asy", f"sy{i}"))],
+                                      *[F.col(c).alias(f"b{p}") for c, p in (("bsx", f"sx{i}"), ("bsy", f"sy{i}"))])
+    last = len(levels) - 1
+    pa = d.select(*k, F.col("cell_node").alias("u"), F.col(f"sx{last}").alias(f"asx{last}"),
+                  F.col(f"sy{last}").alias(f"asy{last}"), F.col("x").alias("ax"), F.col("y").alias("ay"), "_eps")
+    pb = d.select(*k, F.col("cell_node").alias("v"), F.col(f"sx{last}").alias(f"bsx{last}"),
+                  F.col(f"sy{last}").alias(f"bsy{last}"), F.col("x").alias("bx"), F.col("y").alias("by"))
+    checked = (open_pairs.join(pa, [*k, "u", f"asx{last}", f"asy{last}"]).join(pb, [*k, "v", f"bsx{last}", f"bsy{last}"])
                .where(F.sqrt(F.pow(F.col("ax") - F.col("bx"), 2) + F.pow(F.col("ay") - F.col("by"), 2)) <= F.col("_eps"))
                .select(*k, "u", "v").distinct())
-    return sure.unionByName(checked)
+    return edges.unionByName(checked)
 
 
-def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[str] = (), sub: int = 4) -> DataFrame:
+def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[str] = (),
+                levels: Sequence[int] = (4, 16, 64)) -> DataFrame:
     """DBSCAN roles and clusters of weighted locations (keys, loc, weight, x, y).
 
     ``eps`` and ``min_pts`` are columns, so each key may carry its own setting. Locations go to
@@ -227,7 +252,8 @@ def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[st
     * locations of sparse cells (fewer than ``min_pts`` locations each) are paired with every
       location of the 5 x 5 cells around, which bounds those pairs by ``min_pts`` per neighbour;
       these pairs give degrees, links between cells and border assignments;
-    * links between two dense cells are decided on their occupied sub-cells
+    * links between two dense cells are decided on their occupied sub-cells, refined level by level
+      (``levels`` sub-cells per cell side) where rectangle bounds cannot decide
       (:func:`_dense_cell_links`).
 
     The cells holding core locations are then the nodes of the connected components; a node is
@@ -264,7 +290,7 @@ def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[st
     na = core_node.select(*k, F.col("loc").alias("a"), F.col("node").alias("u"))
     nb = core_node.select(*k, F.col("loc").alias("b"), F.col("node").alias("v"))
     sparse_links = pairs.join(na, [*k, "a"]).join(nb, [*k, "b"]).where(F.col("u") != F.col("v")).select(*k, "u", "v")
-    dense_links = _dense_cell_links(roles, k, sub)
+    dense_links = _dense_cell_links(roles, k, levels)
     comp = connected_components(nodes, sparse_links.unionByName(dense_links), k)
     numbers = _number_per_key(comp, k)
     node_cluster = comp.join(numbers, [*k, "component"]).select(*k, "node", "cluster")

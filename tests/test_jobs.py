@@ -246,3 +246,18 @@ def test_date_range_reaches_the_scan(spark):
     plan = plan_text(C.filter_date_range(r, "2025-01-01", "2025-01-31").groupBy("station").count())
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
     assert "ReadSchema: struct<station_id:bigint,ts:timestamp_ntz>" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from compare import assert_same, duck
+    d = sf_dir("sf0.01")
+    con = duck(d)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(counters.calendar_keys(spark, d), con, counters.CALENDAR_KEYS_SQL)
+        assert_same(refresh.latest_job_run(spark, d), con, refresh.LATEST_JOB_RUN_SQL)
+        assert_same(refresh.run_status(spark, d), con, refresh.RUN_STATUS_SQL)
+        assert_same(counters.compare_stations_by_month(spark, d), con, counters.COMPARE_STATIONS_BY_MONTH_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -66,13 +66,13 @@ dense_point = st.tuples(st.integers(0, 120), st.integers(0, 40), st.integers(1,
 
 @SLOW
 @given(st.lists(dense_point, min_size=20, max_size=90), st.sampled_from([10, 25]), st.integers(2, 4),
-       st.sampled_from([2, 4]))
-def test_grid_dbscan_on_dense_areas(spark, raw, eps, min_pts, sub):
+       st.sampled_from([(2,), (2, 4), (4, 16, 64)]))
+def test_grid_dbscan_on_dense_areas(spark, raw, eps, min_pts, levels):
     # crowded integer points make most cells dense, which exercises the sub-cell links
     pts = {i + 1: (float(x), float(y), w) for i, (x, y, w) in enumerate(raw)}
     locs = spark.createDataFrame([(i, w, x, y) for i, (x, y, w) in pts.items()], "loc long, weight long, x double, y double")
     got = {r["loc"]: (r["cluster"], r["is_core"])
-           for r in grid_dbscan(locs, F.lit(float(eps)), F.lit(min_pts), sub=sub).collect()}
+           for r in grid_dbscan(locs, F.lit(float(eps)), F.lit(min_pts), levels=levels).collect()}
     assert got == brute_dbscan(pts, eps, min_pts)
 
 
