@@ -241,7 +241,7 @@ def _dense_cell_links(cells: DataFrame, keys: list[str], levels: Sequence[int])
 
 
 def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[str] = (),
-                levels: Sequence[int] = (4, 16, 64)) -> DataFrame:
+                levels: Sequence[int] = (4, 16)) -> DataFrame:
     """DBSCAN roles and clusters of weighted locations (keys, loc, weight, x, y).
 
     ``eps`` and ``min_pts`` are columns, so each key may carry its own setting. Locations go to
