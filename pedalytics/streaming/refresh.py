@@ -6,7 +6,7 @@ checkpoint which files were processed, and write each micro-batch through ``fore
 * the batch's output goes to a fresh folder ``data/batch=<id>/attempt=<uuid>``;
 * only after that write succeeds is a commit record appended to ``commits/``.
 
-Readers take exactly the committed attempts, the one recorded first per batch. A batch replayed
+Readers take exactly the committed attempts, one per batch. A batch replayed
 after a crash finds its commit and is skipped, or, if the crash came before the commit, writes a
 new attempt; files of an uncommitted attempt are never read. So a stop at any point followed by a
 restart neither loses nor duplicates rows, and nothing is deleted.
@@ -45,7 +45,11 @@ def fact_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parque
 
 
 def commits(spark: SparkSession, target: str) -> DataFrame:
-    """The first commit record of every batch under ``target`` (empty when none)."""
+    """One commit record per batch under ``target`` (empty when none).
+
+    A batch is committed once; should two records ever exist, the one with the smaller attempt id
+    is used, so every reader picks the same complete attempt.
+    """
     path = f"{target.rstrip('/')}/commits"
     try:
         log = spark.read.schema(COMMITS).json(path)
@@ -90,6 +94,8 @@ def _commit_batch(target: str, transform: Callable[[DataFrame], DataFrame], stat
 
 
 def _run(stream: DataFrame, target: str, handler, checkpoint: str | None) -> None:
+    # an empty append creates the commit log folder, so reading it never hits a missing path
+    stream.sparkSession.createDataFrame([], COMMITS).write.mode("append").json(f"{target.rstrip('/')}/commits")
     cp = checkpoint or f"{target.rstrip('/')}/_checkpoint"
     q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", cp).trigger(availableNow=True).start()
     q.awaitTermination()

@@ -233,12 +233,23 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [counters.year_to_date_comparison, counters.recent_days_comparison,
-                                 accidents.top_streets_report, hotspots.dbscan, accidents.assign_streets])
-def test_plans_stay_in_the_jvm(spark, job):
-    text = plan_text(job(spark, sf_dir("sf0.01")))
+from test_empty import JOBS as ALL_JOBS
+
+# global aggregates end in one partition, after each task has reduced its rows to one
+ONE_ROW_AGGREGATES = {"data_freshness", "station_overview_panel"}
+
+
+@pytest.mark.parametrize("name", sorted(ALL_JOBS))
+def test_plans_stay_in_the_jvm(spark, scratch, name):
+    kwargs = {"target": f"{scratch}/state"} if name in {"snapshot_refresh", "incremental_refresh",
+                                                        "stream_daily_totals"} else {}
+    df = ALL_JOBS[name](spark, sf_dir("sf0.001"), **kwargs)
+    df.write.format("noop").mode("overwrite").save()
+    text = plan_text(df).split("== Initial Plan ==")[0]
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    if name not in ONE_ROW_AGGREGATES:
+        assert "SinglePartition" not in text
 
 
 def test_date_range_reaches_the_scan(spark):
