@@ -111,12 +111,17 @@ def parameter_sweep(accidents: DataFrame, eps_values: Sequence[float] = tuple(SW
                     F.coalesce("largest", F.lit(0)).cast("long").alias("largest")))
 
 
-def group_hotspots(accidents: DataFrame, eps_m: float = 25.0, min_pts: int = 3) -> DataFrame:
+def group_hotspots(accidents: DataFrame, eps_m: float = 25.0, min_pts: int = 3, store: str | None = None) -> DataFrame:
     """Hotspots computed separately for bicycle and pedestrian accidents, each group with its own
-    projection and clustering; an accident may belong to both groups."""
+    projection and clustering; an accident may belong to both groups. With ``store`` the labels
+    are kept in and reused from that label store."""
     grp = F.explode(F.array_compact(F.array(F.when(F.col("is_bike") == 1, F.lit("bike")),
                                              F.when(F.col("is_pedestrian") == 1, F.lit("pedestrian")))))
     grouped = accidents.select("*", grp.alias("grp"))
-    labels = dbscan(grouped, eps_m, min_pts, keys=["grp"])
+    if store:
+        from pedalytics.operators.labels_store import dbscan_labels
+        labels = dbscan_labels(grouped, store, eps_m, min_pts, keys=["grp"])
+    else:
+        labels = dbscan(grouped, eps_m, min_pts, keys=["grp"])
     summary = hotspot_summary(members(grouped, labels, ["grp"]), ["grp"])
     return rank_hotspots(summary, ["grp"])

@@ -1,0 +1,70 @@
+"""Materialised DBSCAN labels, reused while the clustered accidents and settings stay the same.
+
+Every hotspot view (summary, ranks, yearly counts, streets, markers, reports) starts from the
+same cluster labels. Computing them is the expensive, iterative part, so the labels are written
+once to the shared folder and found again by a key of:
+
+* the content of the clustered rows: their count and two independent 64-bit hash sums over
+  accident_id, lat and lon, computed in one aggregate;
+* the settings (eps_m, min_pts, grouping keys);
+* the source of the clustering code, so a changed algorithm never serves old labels.
+
+A label table becomes visible only through a record appended to ``index/`` after the table is
+fully written; nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import inspect
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pedalytics.operators import clustering
+
+INDEX = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("path", T.StringType()),
+])
+
+_CODE_VERSION = hashlib.sha1(inspect.getsource(clustering).encode("utf-8")).hexdigest()[:16]
+
+
+def content_key(accidents: DataFrame, eps_m: float, min_pts: int, keys: Sequence[str] = ()) -> str:
+    """Key of the rows to cluster and the settings; one aggregate over the rows."""
+    cols = [*keys, "accident_id", "lat", "lon"]
+    row = accidents.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
+    ).first()
+    text = f"{_CODE_VERSION}|{eps_m}|{min_pts}|{','.join(keys)}|{row['n']}|{row['h1']}|{row['h2']}"
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()
+
+
+def stored_labels(spark: SparkSession, store: str, key: str) -> DataFrame | None:
+    """The published label table for ``key``, or None."""
+    try:
+        rows = (spark.read.schema(INDEX).json(f"{store.rstrip('/')}/index")
+                .where(F.col("key") == key).orderBy("path").limit(1).collect())
+    except Exception:
+        return None
+    return spark.read.parquet(rows[0]["path"]) if rows else None
+
+
+def dbscan_labels(accidents: DataFrame, store: str, eps_m: float = 25.0, min_pts: int = 3,
+                  keys: Sequence[str] = ()) -> DataFrame:
+    """DBSCAN labels (keys, accident_id, cluster, is_core), computed once per content and settings."""
+    spark = accidents.sparkSession
+    key = content_key(accidents, eps_m, min_pts, keys)
+    found = stored_labels(spark, store, key)
+    if found is not None:
+        return found
+    path = f"{store.rstrip('/')}/labels/{key}-{uuid.uuid4().hex[:8]}"
+    clustering.dbscan(accidents, eps_m, min_pts, keys).write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(key, path)], INDEX).coalesce(1).write.mode("append").json(f"{store.rstrip('/')}/index")
+    return spark.read.parquet(path)

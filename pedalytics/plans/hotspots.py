@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pedalytics.operators import clustering as CL
 from pedalytics.operators import hotspots as H
 from pedalytics.operators.accidents import filter_accidents
+from pedalytics.operators.labels_store import dbscan_labels
+from pedalytics.session import state_dir
 from pedalytics.sources.tables import load
 
 
@@ -22,9 +24,15 @@ def _accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "accidents")
 
 
+def _store(spark: SparkSession, data_dir: str) -> str:
+    """The label store of a data folder: labels are reused while accidents and settings match."""
+    return state_dir(spark, "hotspot_labels", data_dir)
+
+
 def dbscan(spark: SparkSession, data_dir: str, eps_m: float = 25.0, min_pts: int = 3) -> DataFrame:
     """DBSCAN cluster and core flag of every accident."""
-    return CL.dbscan(_accidents(spark, data_dir), eps_m, min_pts).select("accident_id", "cluster", "is_core")
+    return dbscan_labels(_accidents(spark, data_dir), _store(spark, data_dir), eps_m, min_pts).select(
+        "accident_id", "cluster", "is_core")
 
 
 def neighbor_pairs(spark: SparkSession, data_dir: str, eps_m: float = 25.0) -> DataFrame:
@@ -34,7 +42,7 @@ def neighbor_pairs(spark: SparkSession, data_dir: str, eps_m: float = 25.0) -> D
 
 def _summary(spark: SparkSession, data_dir: str, eps_m: float = 25.0, min_pts: int = 3, **facets):
     acc = filter_accidents(_accidents(spark, data_dir), **facets)
-    labels = CL.dbscan(acc, eps_m, min_pts)
+    labels = dbscan_labels(acc, _store(spark, data_dir), eps_m, min_pts)
     m = H.members(acc, labels)
     return m, H.hotspot_summary(m)
 
@@ -59,7 +67,7 @@ def hotspot_year_counts(spark: SparkSession, data_dir: str, eps_m: float = 25.0,
 
 def hotspots_by_group(spark: SparkSession, data_dir: str, eps_m: float = 25.0, min_pts: int = 3) -> DataFrame:
     """Hotspot summaries computed separately for bicycle and pedestrian accidents."""
-    return H.group_hotspots(_accidents(spark, data_dir), eps_m, min_pts).select(
+    return H.group_hotspots(_accidents(spark, data_dir), eps_m, min_pts, _store(spark, data_dir)).select(
         "grp", "cluster", "rank", "accidents", "lat", "lon", "years")
 
 

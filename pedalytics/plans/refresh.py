@@ -7,7 +7,6 @@ stopped instead of starting over.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pedalytics.operators import jobs as J
 from pedalytics.operators.counters import join_stations
 from pedalytics.operators.numbering import assign_row_ids as number_rows
-from pedalytics.session import shared_dir
+from pedalytics.session import state_dir
 from pedalytics.sources import cells as CE
 from pedalytics.sources import snapshot as SN
 from pedalytics.sources.tables import load
@@ -24,12 +23,6 @@ from pedalytics.streaming import refresh as ST
 LOG = logging.getLogger("pedalytics")
 
 
-def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The default state folder of ``job`` for the tables in ``data_dir``."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/pedalytics/{job}/{digest}"
-
-
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site file numbered densely from 1 in stored order."""
     return number_rows(load(spark, data_dir, "sites"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -72,3 +73,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder, for a table that one run writes."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder below the shared folder where ``job`` keeps state for the tables in ``data_dir``."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_dir(spark).rstrip('/')}/pedalytics/{job}/{digest}"

@@ -162,3 +162,22 @@ def test_global_numbering_is_dense_and_ordered(spark):
     pairs = sorted((r["n"], r["v"]) for r in out)
     assert [n for n, _ in pairs] == list(range(1, 5001))
     assert [v for _, v in pairs] == sorted((v for _, v in pairs), reverse=True)
+
+
+def test_label_store_reuses_only_matching_content(spark, tmp_path):
+    from pedalytics.operators.clustering import dbscan
+    from pedalytics.operators.labels_store import content_key, dbscan_labels
+    rnd = random.Random(5)
+    # made-up accident positions in a few clumps
+    coords = [(50.1 + rnd.randint(0, 400) * 1e-6, 9.0 + rnd.randint(0, 400) * 1e-6) for _ in range(80)]
+    acc = spark.createDataFrame(accident_rows(coords), ACCIDENTS)
+    store = str(tmp_path / "labels")
+    first = dbscan_labels(acc, store, 25.0, 3)
+    again = dbscan_labels(acc, store, 25.0, 3)
+    want = {tuple(r) for r in dbscan(acc, 25.0, 3).collect()}
+    assert {tuple(r) for r in first.collect()} == want == {tuple(r) for r in again.collect()}
+    assert again.inputFiles() == first.inputFiles()
+    moved = spark.createDataFrame(accident_rows([(lat + 1e-6, lon) for lat, lon in coords]), ACCIDENTS)
+    assert content_key(moved, 25.0, 3) != content_key(acc, 25.0, 3)
+    assert content_key(acc, 25.0, 4) != content_key(acc, 25.0, 3)
+    assert dbscan_labels(moved, store, 25.0, 3).inputFiles() != first.inputFiles()
