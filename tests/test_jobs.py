@@ -272,3 +272,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         assert_same(counters.compare_stations_by_month(spark, d), con, counters.COMPARE_STATIONS_BY_MONTH_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from pedalytics.__main__ import jobs, main
+    assert {"year_to_date_comparison", "dbscan", "snapshot_refresh", "run_status"} <= set(jobs())
+    out = main(["station_coverage", sf_dir("sf0.01"), f"{scratch}/coverage", "--format", "csv"])
+    back = spark.read.csv(out, header=True)
+    assert back.columns == ["station", "first_day", "last_day", "readings", "rank"]
+    assert back.count() == counters.station_coverage(spark, sf_dir("sf0.01")).count()
