@@ -1,7 +1,8 @@
 """Run one job over a data folder and write its result.
 
-    spark-submit -m pedalytics year_to_date_comparison /data/mobility /exports/ytd
     python -m pedalytics hotspot_summary /data/mobility /exports/hotspots --format csv
+    spark-submit --py-files pedalytics.zip pedalytics/__main__.py year_to_date_comparison \
+        /data/mobility /exports/ytd
 
 The output path must not exist yet; the result is written by all tasks in parallel.
 """
