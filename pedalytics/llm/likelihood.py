@@ -4,11 +4,12 @@ The model predicts every byte of a token from the bytes before it (prediction by
 A trie counts which bytes follow each context of up to ``depth`` bytes, from the token's start on.
 If a context has never been followed by the byte at hand, the model escapes to the next shorter
 one, with a probability that grows with the number of different bytes seen there, and leaves out the
-bytes that the longer context has already ruled out. A text's score is its code length: the sum of
-log10 probabilities of its tokens, the last of which marks its end.
+bytes that the longer context has already ruled out. Lines are the longest contexts: one that was
+seen before is predicted as a whole, blended with the escape to its bytes. A text's score is its code
+length: the sum of the log10 probabilities of its lines, each with its line break or the text's end.
 
 As contexts start anew with each token, a token scores alike everywhere, and each distinct token is
-scored once. Texts look up frequent tokens in a table of bounded size that every task receives; only
+scored once. Lines look up frequent tokens in a table of bounded size that every task receives; only
 the others are joined with the whole vocabulary. The trie keeps its most frequent entries and is
 bounded too; what it leaves out is predicted from shorter contexts. Counts cover all texts learned from.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import compress, repeat
 
 import numpy as np
@@ -28,22 +30,26 @@ from pedalytics.session import scratch_path
 
 SYMBOLS = 256
 HELD_WORDS = 400_000
-SPACE, NEWLINE = 32, 10
+SUMS = ["known", "base", "score"]
+END, BREAK = b"", b"\n"
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words of a text in lower case, then the empty token that marks its end."""
-    return [*(text or "").encode().lower().split(), b""]  # of bytes, both know ASCII only
+def lines(text: str | None) -> list[list[bytes]]:
+    """Lower-case words of every line, then a token for the line break or, in the last line, the end of the text."""
+    found = [[*line.split(), BREAK] for line in (text or "").encode().lower().split(BREAK)]  # of bytes, both know ASCII only
+    found[-1][-1] = END
+    return found
 
 
 def symbols(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Every byte to predict: its word's index, the byte, the number of bytes before it (``depth`` at most) and these.
 
-    A word begins after a space and ends with one; the end of a text is a line break after a space.
-    Contexts hold the latest byte in their lowest eight bits.
+    A word begins after a space and ends with one. The ends of lines and texts are single bytes that no
+    word contains. Contexts hold the latest byte in their lowest eight bits.
     """
-    sizes = np.array([len(w) + 2 for w in words], np.int64)
-    data = np.frombuffer(b"".join([b" %s " % w if w else b" \n" for w in words]), np.uint8).astype(np.int64)
+    framed = [b" " + w + b" " if w > BREAK else b" \v" if w else b" \n" for w in words]
+    sizes = np.array([len(w) for w in framed], np.int64)
+    data = np.frombuffer(b"".join(framed), np.uint8).astype(np.int64)
     first = np.repeat(np.cumsum(sizes) - sizes, sizes)
     place = np.arange(len(data)) - first
     context = np.zeros(len(data), np.int64)
@@ -123,11 +129,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     learned, every = Counter(), Counter()
     for batch in batches:
         for text, held_out in zip(batch["text"].to_pylist(), batch["held_out"].to_pylist()):
-            found = tokens(text)
-            every.update(found)
-            if not held_out:
-                learned.update(found)
-            if len(every) > 1_000_000:
+            for found in lines(text):
+                every.update(found)
+                if not held_out:
+                    learned.update(found)
+            if len(every) > 500_000:
                 yield from counted()
                 learned, every = Counter(), Counter()
     yield from counted()
@@ -180,48 +186,65 @@ def score_texts(docs: DataFrame, held_out, depth: int = 5, trie_entries: int = 1
     (rows.select("text", "held_out").mapInArrow(_count_words, "word binary, learned long, every long")
      .groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("every").alias("every")).write.parquet(counted))
     vocabulary = spark.read.parquet(counted)
-    known = vocabulary.where("learned > 0").agg(F.sum("learned"), F.count(F.lit(1))).first()
+    known = vocabulary.where((F.col("learned") > 0) & (F.col("word") != BREAK)).agg(F.sum("learned"), F.count(F.lit(1))).first()
     total, kinds = known[0] or 0, known[1]
     trie = spark.sparkContext.broadcast(_trie(spark, vocabulary, depth, trie_entries))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.record_batch([batch["word"], batch["every"], pa.array(np.minimum(np.asarray(batch["learned"]), 1)),
-                                       pa.array(np.log10((np.asarray(batch["learned"]) + 1) / (total + kinds + 1))),
-                                       pa.array(trie.value.score(batch["word"].to_pylist()))], names=["word", "every", "known", "base", "score"])
+                words, learned = batch["word"].to_pylist(), np.asarray(batch["learned"])
+                counted = np.array([w != BREAK for w in words])  # line breaks are no tokens of the plain counts
+                yield pa.record_batch([batch["word"], batch["every"], pa.array((counted & (learned > 0)).astype(np.int64)),
+                                       pa.array(counted * np.log10((learned + 1) / (total + kinds + 1))), pa.array(trie.value.score(words))],
+                                      names=["word", "every", *SUMS])
 
     path = scratch_path(spark, "scores")
     vocabulary.mapInArrow(scored, "word binary, every long, known long, base double, score double").write.parquet(path)
     scores = spark.read.parquet(path)
     least = _least(scores, "every", HELD_WORDS)
-    frequent = scores.where(F.col("every") >= least).select("word", "known", "base", "score").toPandas()
-    held = spark.sparkContext.broadcast((dict(zip(frequent["word"].map(bytes), range(len(frequent)))),
-                                         np.vstack([frequent[["known", "base", "score"]].to_numpy(float).reshape(-1, 3), np.zeros((1, 3))])))
+    frequent = scores.where(F.col("every") >= least).select("word", *SUMS).toPandas()
+    held = spark.sparkContext.broadcast((dict(zip(map(bytes, frequent["word"]), range(len(frequent)))),
+                                         np.vstack([frequent[SUMS].to_numpy(float).reshape(-1, 3), np.zeros((1, 3))])))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, values = held.value
         for batch in batches:
-            sums, sizes, rest = [], [], []
-            for text in batch["text"].to_pylist():
-                found = tokens(text)
-                at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
-                sums.append(values[at].sum(axis=0))
-                sizes.append(len(found))
-                rest.append(list(compress(found, (at < 0).tolist())))
-            sums = np.array(sums).reshape(-1, 3)
-            yield pa.record_batch([batch["doc_id"], batch["held_out"], pa.array(sizes, pa.int64()), *map(pa.array, sums.T.copy()),
-                                   pa.array(rest, pa.list_(pa.binary()))], names=["doc_id", "held_out", "n_tokens", "known", "base", "score", "rest"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    path = scratch_path(spark, "texts")
-    (rows.mapInArrow(looked_up, f"doc_id {kind}, held_out boolean, n_tokens long, known double, base double, score double, rest array<binary>")
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
-    texts = spark.read.parquet(path)
-    rare = (texts.select("row", F.explode("rest").alias("word"))
-            .join(scores.where(F.col("every") < least).select("word", "known", "base", "score"), "word")
-            .groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")]))
-    both = lambda c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0))
-    return (texts.drop("rest").join(rare, "row", "left")
-            .select("doc_id", "held_out", "n_tokens", both("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    both("base").alias("base_score"), both("score").alias("score")))
+            rows, digests, sizes, sums, rest = [], [], [], [], []
+            for row, text in enumerate(batch["text"].to_pylist()):
+                for found in lines(text):
+                    at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
+                    rows.append(row)
+                    digests.append(blake2b(b" ".join(found), digest_size=16).digest())
+                    sizes.append(len(found) - (found[-1] == BREAK))
+                    sums.append(values[at].sum(axis=0))
+                    rest.append(list(compress(found, (at < 0).tolist())))
+            columns = [*(batch[c].take(pa.array(rows, pa.int64())) for c in ("row", "doc_id", "held_out")), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
+                       *map(pa.array, np.array(sums).reshape(-1, 3).T.copy()), pa.array(rest, pa.list_(pa.binary()))]
+            yield pa.record_batch(columns, names=["row", "doc_id", "held_out", "digest", "n_tokens", *SUMS, "rest"])
+
+    path, kind = scratch_path(spark, "lines"), docs.schema["doc_id"].dataType.simpleString()
+    (rows.withColumn("row", F.monotonically_increasing_id())
+     .mapInArrow(looked_up, f"row long, doc_id {kind}, held_out boolean, digest binary, n_tokens long, known double, base double, score double, rest array<binary>")
+     .withColumn("line", F.monotonically_increasing_id()).write.parquet(path))
+    found = spark.read.parquet(path)
+    rare = (found.select("line", F.explode("rest").alias("word"))
+            .join(scores.where(F.col("every") < least).select("word", *SUMS), "word")
+            .groupBy("line").agg(*[F.sum(c).alias(f"rare_{c}") for c in SUMS]))
+    whole = found.drop("rest").join(rare, "line", "left").withColumns({c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in SUMS})
+    return (_with_known_lines(whole).groupBy("row")
+            .agg(*[F.first(c).alias(c) for c in ("doc_id", "held_out")], F.sum("n_tokens").alias("n_tokens"), *[F.sum(c).alias(c) for c in SUMS])
+            .select("doc_id", "held_out", "n_tokens", F.round("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                    F.col("base").alias("base_score"), "score"))
+
+
+def _with_known_lines(found: DataFrame) -> DataFrame:
+    """Scores of lines, each blended with the frequency of the whole line in the texts learned from."""
+    seen = found.where("not held_out").groupBy("digest").agg(F.count(F.lit(1)).alias("seen"))
+    number, kinds = seen.agg(F.sum("seen"), F.count(F.lit(1))).first()
+    if not kinds:
+        return found
+    escape = F.col("score") + F.log10(F.lit(kinds / (number + kinds)))
+    line = F.log10(F.col("seen") / F.lit(float(number + kinds)))
+    sum_ = F.greatest(line, escape) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(line - escape)))
+    return found.join(seen, "digest", "left").withColumn("score", F.when(F.col("seen").isNull(), escape).otherwise(sum_))
