@@ -29,8 +29,6 @@ from pedalytics.operators.accidents import METRES_PER_DEGREE, mean_latitude, wit
 from pedalytics.operators.numbering import row_number_within
 from pedalytics.session import shared_dir
 
-MAX_ROUNDS = 200
-
 
 def projected_points(accidents: DataFrame, keys: Sequence[str] = (), lat0: float | None = None) -> DataFrame:
     """Accidents with both coordinates in metres around the mean latitude of each key's points.
@@ -89,7 +87,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
     e = (edges.where(F.col("u") != F.col("v"))
          .select(*k, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
          .checkpoint(eager=True))
-    for _ in range(MAX_ROUNDS):
+    while True:
         # large star: every node links its larger neighbours to its smallest neighbour (or itself)
         sym = e.unionByName(e.select(*k, F.col("v").alias("u"), F.col("u").alias("v")))
         m = sym.groupBy(*k, "u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
@@ -105,8 +103,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
              .checkpoint(eager=True))
         if _is_star_forest(e, k):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     parent = e.groupBy(*k, "u").agg(F.min("v").alias("p"))
     return (nodes.select(*k, "node").join(parent.withColumnRenamed("u", "node"), [*k, "node"], "left")
             .select(*k, "node", F.coalesce("p", "node").alias("component")))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pedalytics.functions import calendar as cal
 from pedalytics.functions.formatting import german_date, german_integer, round_half_even
 from pedalytics.operators.numbering import dense_number, row_number_global
+from pedalytics.session import shared_dir
 
 DateLike = dt.date | str
 
@@ -415,32 +416,38 @@ def compare_stations_by_month(readings: DataFrame, start: DateLike, end: DateLik
     """Sum per station and 'YYYY-MM'; period_index numbers the output's months oldest first."""
     t = (drop_missing_counts(filter_date_range(readings, start, end))
          .groupBy("station", cal.year_month("day").alias("year_month")).agg(F.sum("riders").alias("total")))
-    t = dense_number(t, "year_month", "period_index")
+    # numbering reads its input twice, which would mean all readings
+    shared_dir(readings.sparkSession)
+    t = dense_number(t.checkpoint(eager=True), "year_month", "period_index")
     return t.select("station", "year_month", F.col("period_index").cast("int"), "total")
 
 
-def monthly_matrix_months(readings: DataFrame, as_of: DateLike, months: int = 24) -> list[str]:
+def monthly_cells(readings: DataFrame, as_of: DateLike, months: int = 24) -> DataFrame:
+    """Totals per station and month of the trailing months, from one pass over the readings."""
+    shared_dir(readings.sparkSession)
+    kept = filter_trailing_months(readings, as_of, months)
+    return (kept.groupBy("station", cal.year_month("day").alias("year_month")).agg(F.sum("riders").alias("total"))
+            .checkpoint(eager=True))
+
+
+def monthly_matrix_months(cells: DataFrame) -> list[str]:
     """The matrix's month columns, newest first: every month with a kept reading.
 
     The list is bounded by the calendar span of the data after the trailing-months filter, so it
     is collected; it fixes the pivot's columns and saves Spark a pass to find them.
     """
-    kept = filter_trailing_months(readings, as_of, months)
-    rows = kept.select(cal.year_month("day").alias("ym")).distinct().collect()
-    return sorted((r["ym"] for r in rows), reverse=True)
+    return sorted((r["year_month"] for r in cells.select("year_month").distinct().collect()), reverse=True)
 
 
 def monthly_matrix(readings: DataFrame, as_of: DateLike, months: int = 24,
-                   columns: list[str] | None = None) -> DataFrame:
+                   cells: DataFrame | None = None) -> DataFrame:
     """Station by month totals over the trailing months, in long form with col_index 1 = newest.
 
     Every station with a kept reading gets every month column; a cell without non-null counts is 0.
     Totals are rounded half to even to thousands.
     """
-    kept = filter_trailing_months(readings, as_of, months)
-    if columns is None:
-        columns = monthly_matrix_months(readings, as_of, months)
-    cells = kept.groupBy("station", cal.year_month("day").alias("year_month")).agg(F.sum("riders").alias("total"))
+    cells = cells or monthly_cells(readings, as_of, months)
+    columns = monthly_matrix_months(cells)
     # one map of month totals per station, bounded by the number of month columns
     per_station = cells.groupBy("station").agg(
         F.map_from_entries(F.collect_list(F.struct("year_month", "total"))).alias("m"))
@@ -451,13 +458,10 @@ def monthly_matrix(readings: DataFrame, as_of: DateLike, months: int = 24,
                        round_half_even(F.coalesce(F.try_element_at("m", F.col("year_month")), F.lit(0.0)), -3).alias("total"))
 
 
-def monthly_matrix_wide(readings: DataFrame, as_of: DateLike, months: int = 24) -> DataFrame:
+def monthly_matrix_wide(cells: DataFrame) -> DataFrame:
     """The same matrix as one row per station and one column per month, newest first."""
-    columns = monthly_matrix_months(readings, as_of, months)
-    kept = filter_trailing_months(readings, as_of, months)
-    wide = (kept.withColumn("year_month", cal.year_month("day"))
-            .groupBy("station").pivot("year_month", columns)
-            .agg(F.coalesce(F.sum("riders"), F.lit(0.0))))
+    columns = monthly_matrix_months(cells)
+    wide = cells.groupBy("station").pivot("year_month", columns).agg(F.first("total"))
     return wide.select("station", *[round_half_even(F.coalesce(F.col(f"`{c}`"), F.lit(0.0)), -3).alias(c) for c in columns])
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from pedalytics.operators import accidents as A
 from pedalytics.operators import streets as S
+from pedalytics.session import scratch_path
+from pedalytics.sources.files import export_csv, write_table
 from pedalytics.sources.tables import load
 
 
@@ -104,11 +106,9 @@ FROM accidents
 
 def fatal_accident_report(spark: SparkSession, data_dir: str, export_dir: str | None = None,
                           as_of: dt.date | None = None) -> DataFrame:
-    """Fatal accidents that harmed a cyclist; optionally exported as a dated CSV file."""
+    """Fatal accidents that harmed a cyclist; also exported as a dated CSV."""
     out = A.fatal_accidents(load(spark, data_dir, "accidents"))
-    if export_dir:
-        from pedalytics.sources.files import export_csv
-        export_csv(out, export_dir, "fatal_accidents", as_of)
+    export_csv(out, export_dir or scratch_path(spark, "reports"), "fatal_accidents", as_of)
     return out
 
 
@@ -326,7 +326,8 @@ def top_streets_report(spark: SparkSession, data_dir: str, n: int = 25, min_acci
                        export_dir: str | None = None, as_of: dt.date | None = None, **facets) -> DataFrame:
     """Ranked streets of the selected accidents with labels and feature counts.
 
-    With ``export_dir`` the list is written as CSV and the ranked streets' geometry as Parquet.
+    The list is also written to ``export_dir`` as one CSV file in order of rank, and the streets'
+    geometry as Parquet; without it, to a new folder below the shared one.
     """
     if not 5 <= n <= 50:
         raise ValueError("n must lie in 5..50")
@@ -337,10 +338,9 @@ def top_streets_report(spark: SparkSession, data_dir: str, n: int = 25, min_acci
               .join(S.feature_counts(geometry), "street", "left")
               .select("rank", "street", "road_class", "districts", "length_km", "accidents", "per_km",
                       F.coalesce("features", F.lit(0).cast("long")).alias("features")))
-    if export_dir:
-        from pedalytics.sources.files import export_csv, write_table
-        export_csv(report, export_dir, "top_streets", as_of, dated=False)
-        write_table(S.top_street_geometry(top, geometry), f"{export_dir.rstrip('/')}/top_streets_geometry")
+    folder = export_dir or scratch_path(spark, "reports")
+    export_csv(report.orderBy("rank"), folder, "top_streets", as_of, dated=False, single_file=True)
+    write_table(S.top_street_geometry(top, geometry), f"{folder.rstrip('/')}/top_streets_geometry")
     return report
 
 
@@ -391,9 +391,7 @@ FROM street_info
 def street_geometry_ingest(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Named street features with line count, vertex count and length; unnamed ones set aside."""
     named, unnamed = S.geometry_features(load(spark, data_dir, "street_geometry"))
-    if quarantine_dir:
-        from pedalytics.sources.files import write_table
-        write_table(unnamed, quarantine_dir)
+    write_table(unnamed, quarantine_dir or scratch_path(spark, "street-geometry-quarantine"))
     return named
 
 
@@ -419,14 +417,11 @@ def assign_streets(spark: SparkSession, data_dir: str, max_m: float = 10.0, mode
                    output: str | None = None) -> DataFrame:
     """The accident-to-street table: each accident to its nearest street line within ``max_m``.
 
-    With ``output`` the table is also written there as Parquet.
+    The table is written as Parquet to ``output``, by default a new folder below the shared one.
     """
     from pedalytics.operators.assignment import assign_streets as assign
     out = assign(load(spark, data_dir, "accidents"), load(spark, data_dir, "street_geometry"), max_m, mode)
-    if output:
-        from pedalytics.sources.files import write_table
-        write_table(out, output)
-    return out
+    return spark.read.parquet(write_table(out, output or scratch_path(spark, "street-assignment")))
 
 
 ASSIGN_STREETS_SQL = """

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalytics.operators import counters as C
+from pedalytics.session import scratch_path
+from pedalytics.sources.files import export_csv
 from pedalytics.sources.tables import load
 
 
@@ -412,13 +414,11 @@ SELECT station, year_month, CAST(dense_rank() OVER (ORDER BY year_month) AS INTE
 
 def monthly_matrix_report(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 12, 1),
                           months: int = 24, export_dir: str | None = None) -> DataFrame:
-    """Station by month totals of the trailing months, in long form; optionally exported wide."""
+    """Station by month totals of the trailing months, in long form; also exported wide."""
     r = readings(spark, data_dir)
-    columns = C.monthly_matrix_months(r, as_of, months)
-    if export_dir:
-        from pedalytics.sources.files import export_csv
-        export_csv(C.monthly_matrix_wide(r, as_of, months), export_dir, "monthly_matrix", as_of)
-    return C.monthly_matrix(r, as_of, months, columns)
+    cells = C.monthly_cells(r, as_of, months)
+    export_csv(C.monthly_matrix_wide(cells), export_dir or scratch_path(spark, "reports"), "monthly_matrix", as_of)
+    return C.monthly_matrix(r, as_of, months, cells)
 
 
 MONTHLY_MATRIX_REPORT_SQL = _with_readings(""",

@@ -16,7 +16,8 @@ from pedalytics.operators import clustering as CL
 from pedalytics.operators import hotspots as H
 from pedalytics.operators.accidents import filter_accidents
 from pedalytics.operators.labels_store import dbscan_labels
-from pedalytics.session import state_dir
+from pedalytics.session import scratch_path, state_dir
+from pedalytics.sources.files import export_csv
 from pedalytics.sources.tables import load
 
 
@@ -84,15 +85,13 @@ def hotspot_streets(spark: SparkSession, data_dir: str, eps_m: float = 25.0, min
 
 def accident_hotspot_report(spark: SparkSession, data_dir: str, eps_m: float = 25.0, min_pts: int = 3,
                             export_dir: str | None = None, as_of: dt.date | None = None, **facets) -> DataFrame:
-    """Ranked hotspot summary of the selected accidents with map links; optionally a dated CSV."""
+    """Ranked hotspot summary of the selected accidents with map links; also written as a dated CSV."""
     if not 10 <= eps_m <= 100 or not 2 <= min_pts <= 20:
         raise ValueError("eps_m must lie in 10..100 and min_pts in 2..20")
     _, s = _summary(spark, data_dir, eps_m, min_pts, **facets)
     out = H.hotspot_link(H.rank_hotspots(s)).select(
         "cluster", "rank", "accidents", "lat", "lon", "bike", "pedestrian", "top_type", "years", "link")
-    if export_dir:
-        from pedalytics.sources.files import export_csv
-        export_csv(out, export_dir, "hotspots", as_of)
+    export_csv(out, export_dir or scratch_path(spark, "reports"), "hotspots", as_of)
     return out
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pedalytics.operators import jobs as J
 from pedalytics.operators.counters import join_stations
 from pedalytics.operators.numbering import assign_row_ids as number_rows
-from pedalytics.session import state_dir
+from pedalytics.session import scratch_path, state_dir
 from pedalytics.sources import cells as CE
 from pedalytics.sources import snapshot as SN
 from pedalytics.sources.tables import load
@@ -35,17 +35,16 @@ def parse_reading_cells(spark: SparkSession, data_dir: str, quarantine_dir: str
                         counts: Observation | None = None) -> DataFrame:
     """Typed readings from all-text result rows.
 
-    With ``quarantine_dir`` the rows whose day cannot be read are written there and the counts of
-    parsed, null-count and quarantined rows are logged; pass an Observation as ``counts`` to read
-    them after running the returned frame.
+    Rows whose day cannot be read are written to ``quarantine_dir``, by default a new folder below
+    the shared one, and the counts of parsed, null-count and quarantined rows are logged. Pass an
+    Observation as ``counts`` to read them from there as well.
     """
-    if counts is None and quarantine_dir:
-        counts = Observation()
+    counts = counts or Observation()
+    quarantine_dir = quarantine_dir or scratch_path(spark, "reading-cells-quarantine")
     parsed, quarantine = CE.parse_reading_cells(load(spark, data_dir, "reading_cells"), counts)
-    if quarantine_dir:
-        # writing the quarantine runs over every row, which fills the observation
-        quarantine.write.mode("errorifexists").parquet(quarantine_dir)
-        LOG.info("reading cells: %s", counts.get)
+    # writing the quarantine runs over every row, which fills the observation
+    quarantine.write.mode("errorifexists").parquet(quarantine_dir)
+    LOG.info("reading cells: %s; set aside in %s", counts.get, quarantine_dir)
     return parsed
 
 
@@ -69,11 +68,17 @@ SELECT row_offset, station, day, riders, lat, lon FROM (
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All result chunks of the stored text result concatenated, with a check that no row was lost."""
+    """All result chunks of the stored text result written as one table, which must hold every row.
+
+    The chunks are counted where they come in and the rows where the written table is read back.
+    """
     cells = load(spark, data_dir, "reading_cells")
     sizes = CE.chunk_sizes(cells)
-    CE.check_rows(cells, sum(sizes.values()), sizes)
-    return cells
+    path = scratch_path(spark, "reading-cells")
+    cells.write.mode("errorifexists").parquet(path)
+    result = spark.read.parquet(path)
+    LOG.info("reading cells: %s", CE.check_rows(result, sum(sizes.values()), sizes))
+    return result
 
 
 UNION_BATCHES_SQL = "SELECT * FROM reading_cells"
@@ -109,12 +114,18 @@ def readings_load_with_fallback(spark: SparkSession, data_dir: str, snapshot: st
 
 
 def _fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ST.fact_stream(spark, data_dir.rstrip("/"), file_glob="count_facts.parquet")
+    # a pattern for one name, so that the stream takes a single file and a folder of part files alike
+    return ST.fact_stream(spark, _facts_path(data_dir))
+
+
+def _facts_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/count_facts.parque[t]"
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingests newly arrived facts into the readings snapshot, restartable without loss or repeats."""
     target = target or state_dir(spark, "incremental_readings", data_dir)
+    ST.check_delivered(spark, _facts_path(data_dir), target)
     return ST.incremental_refresh(_fact_stream(spark, data_dir), load(spark, data_dir, "stations"), target)
 
 
@@ -124,6 +135,7 @@ INCREMENTAL_REFRESH_SQL = SNAPSHOT_REFRESH_SQL
 def stream_daily_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Daily totals per station maintained from the fact stream, late facts included."""
     target = target or state_dir(spark, "stream_daily_totals", data_dir)
+    ST.check_delivered(spark, _facts_path(data_dir), target)
     return ST.stream_daily_totals(_fact_stream(spark, data_dir), load(spark, data_dir, "stations"), target)
 
 

@@ -73,15 +73,13 @@ def parse_counts(cells: DataFrame) -> DataFrame:
 def union_batches(frames: list[DataFrame]) -> tuple[DataFrame, dict]:
     """Concatenates result chunks, keeping every row and repeat, and checks that none was lost.
 
-    The chunk sizes and the output size come from one aggregation over the tagged union; a
-    difference raises :class:`RowCountMismatch`.
+    The chunks are counted one by one before they are put together, and the rows of the result after
+    that; a difference raises :class:`RowCountMismatch`.
     """
     if not frames:
         raise ValueError("no chunks to concatenate")
-    tagged = [f.withColumn("_chunk", F.lit(i)) for i, f in enumerate(frames)]
-    out = reduce(lambda a, b: a.unionByName(b), tagged)
-    sizes = {r["_chunk"]: r["n"] for r in out.groupBy("_chunk").agg(F.count(F.lit(1)).alias("n")).collect()}
-    result = out.drop("_chunk")
+    sizes = {i: f.count() for i, f in enumerate(frames)}
+    result = reduce(lambda a, b: a.unionByName(b), frames)
     return result, check_rows(result, sum(sizes.values()), sizes)
 
 

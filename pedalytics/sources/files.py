@@ -65,7 +65,9 @@ def export_csv(df: DataFrame, export_dir: str, name: str, as_of: dt.date | None
     stamp = (as_of or dt.date.today()).isoformat()
     target = f"{export_dir.rstrip('/')}/{name}_{stamp}" if dated else f"{export_dir.rstrip('/')}/{name}"
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(target)
+    # quotes are doubled and outer spaces kept, so that read_csv gives back every text as it was
+    out.write.mode("errorifexists").csv(target, header=True, encoding="UTF-8", quote='"', escape='"',
+                                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return target
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,13 +36,32 @@ COMMITS = T.StructType([
 ])
 
 
-def fact_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Fact files of a landing folder as a stream, oldest file first, with the declared schema."""
-    reader = spark.readStream.schema(COUNT_FACTS).option("pathGlobFilter", file_glob)
+class ChangedFile(RuntimeError):
+    """A fact file that was already read has been delivered again with other content."""
+
+
+def fact_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fact files of a landing folder, or of all paths under a pattern, as a stream with the declared schema."""
+    reader = spark.readStream.schema(COUNT_FACTS).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
+
+
+def check_delivered(spark: SparkSession, source: str, target: str) -> None:
+    """Fail if a file that an earlier run has seen has another size now; log the sizes of new ones.
+
+    A file stream reads each path once, so rows that a file gains later would be missed without a word.
+    """
+    log = f"{target.rstrip('/')}/files"
+    now = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source)
+           .select("path", "length"))
+    spark.createDataFrame([], now.schema).write.mode("append").json(log)
+    seen = spark.read.schema(now.schema).json(log).withColumnRenamed("length", "seen").checkpoint(eager=True)
+    changed = now.join(seen, "path").where("length != seen").select("path").first()
+    if changed:
+        raise ChangedFile(f"{changed['path']} has changed since it was read; rebuild {target} in a new folder")
+    now.join(seen, "path", "left_anti").write.mode("append").json(log)
 
 
 def commits(spark: SparkSession, target: str) -> DataFrame:
@@ -52,9 +72,10 @@ def commits(spark: SparkSession, target: str) -> DataFrame:
     """
     path = f"{target.rstrip('/')}/commits"
     try:
-        log = spark.read.schema(COMMITS).json(path)
-        log.limit(1).collect()
-    except Exception:
+        log = spark.read.schema(COMMITS).json(path, mode="FAILFAST")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], COMMITS)
     first = log.groupBy("batch_id").agg(F.min_by(F.struct(*[c for c in COMMITS.fieldNames()]), "attempt").alias("c"))
     return first.select("c.*")

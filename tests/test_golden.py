@@ -96,7 +96,7 @@ def test_monthly_matrix_trailing_months_and_rounding(spark):
     m = C.monthly_matrix(r, "2025-03-15", 24)
     assert as_set(m, "station", "year_month", "col_index", "total") == {
         ("A", "2025-03", 1, 2000.0), ("A", "2023-03", 2, 2000.0), ("B", "2025-03", 1, 0.0), ("B", "2023-03", 2, 0.0)}
-    wide = C.monthly_matrix_wide(r, "2025-03-15", 24)
+    wide = C.monthly_matrix_wide(C.monthly_cells(r, "2025-03-15", 24))
     assert wide.columns == ["station", "2025-03", "2023-03"]
 
 

@@ -15,6 +15,7 @@ from pedalytics.operators.numbering import assign_row_ids
 from pedalytics.plans import accidents, counters, hotspots, refresh
 from pedalytics.schemas import COUNT_FACTS, READING_CELLS, RUN_EVENTS, SITES, STATIONS
 from pedalytics.sources import cells as CE
+from pedalytics.session import shared_dir
 from pedalytics.sources.files import export_csv, read_csv, read_geojson, read_sites
 from pedalytics.sources.snapshot import NoSourceError, load_with_fallback
 from pedalytics.sources.tables import MissingColumnError, read_table
@@ -141,6 +142,27 @@ def test_export_writes_dated_csv_and_never_replaces(spark, scratch):
         export_csv(df, scratch, "report", dt.date(2025, 1, 31))
 
 
+def test_exported_texts_come_back_unchanged(spark, scratch):
+    rows = [(1, "  padded "), (2, 'said "no", then left'), (3, "two\nlines"), (4, "back\\slash"), (5, None)]
+    df = spark.createDataFrame(rows, "id int, t string")
+    back = read_csv(spark, export_csv(df, scratch, "texts", dated=False), df.schema)
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_reports_write_their_files_without_being_told_where(spark):
+    d = sf_dir("sf0.001")
+    before = set(os.listdir(shared_dir(spark).removeprefix("file:")))
+    report = accidents.top_streets_report(spark, d)
+    accidents.top_streets_report(spark, d)
+    new = sorted(set(os.listdir(shared_dir(spark).removeprefix("file:"))) - before)
+    folders = [f"{shared_dir(spark)}/{x}" for x in new if x.startswith("reports-")]
+    assert len(folders) == 2
+    for folder in folders:
+        written = spark.read.csv(f"{folder}/top_streets", header=True)
+        assert len(written.inputFiles()) <= 1
+        assert [int(r["rank"]) for r in written.collect()] == list(range(1, report.count() + 1))
+
+
 def test_report_jobs_export(spark, scratch):
     d = sf_dir("sf0.01")
     counters.monthly_matrix_report(spark, d, export_dir=f"{scratch}/out", as_of=dt.date(2026, 12, 1))
@@ -205,6 +227,43 @@ def test_incremental_refresh_restarts_without_loss_or_repeats(spark, scratch):
     assert again.count() == full.count()
 
 
+def _as_folder(spark, folder, parts):
+    """The small data folder with its facts as a folder of part files."""
+    for name in ("count_facts", "stations"):
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet").repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_streams_read_facts_stored_as_a_folder(spark, scratch):
+    d = _as_folder(spark, f"{scratch}/data", 3)
+    got, want = refresh.incremental_refresh(spark, d, f"{scratch}/a"), refresh.snapshot_refresh(spark, d, f"{scratch}/b")
+    assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    totals, daily = refresh.stream_daily_totals(spark, d, f"{scratch}/c"), C.daily_totals(want)
+    assert totals.count() > 0 and totals.exceptAll(daily).count() == 0 and daily.exceptAll(totals).count() == 0
+
+
+def test_a_fact_file_delivered_again_with_more_rows_stops_the_refresh(spark, scratch):
+    d = _as_folder(spark, f"{scratch}/data", 1)
+    refresh.incremental_refresh(spark, d, f"{scratch}/a")
+    assert refresh.incremental_refresh(spark, d, f"{scratch}/a").count() > 0
+    part = next(f for f in os.listdir(f"{d}/count_facts.parquet") if f.endswith(".parquet"))
+    facts = spark.read.parquet(f"{d}/count_facts.parquet")
+    facts.unionByName(facts).coalesce(1).write.parquet(f"{scratch}/more")
+    more = next(f for f in os.listdir(f"{scratch}/more") if f.endswith(".parquet"))
+    os.replace(f"{scratch}/more/{more}", f"{d}/count_facts.parquet/{part}")
+    with pytest.raises(ST.ChangedFile):
+        refresh.incremental_refresh(spark, d, f"{scratch}/a")
+
+
+def test_a_damaged_commit_log_is_an_error(spark, scratch):
+    d = _as_folder(spark, f"{scratch}/data", 1)
+    refresh.incremental_refresh(spark, d, f"{scratch}/a")
+    with open(f"{scratch}/a/commits/part-damaged.json", "w") as f:
+        f.write('{"batch_id": 1, "att')  # cut off on purpose
+    with pytest.raises(Exception):
+        refresh.incremental_refresh(spark, d, f"{scratch}/a").count()
+
+
 def test_stream_daily_totals_equal_batch(spark, scratch):
     d = sf_dir("sf0.01")
     facts = spark.read.schema(COUNT_FACTS).parquet(f"{d}/count_facts.parquet")
