@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pedalytics.session import scratch_path
 
 SYMBOLS = 256
-HELD_WORDS = 400_000
+HELD_WORDS = 250_000
 SUMS = ["known", "base", "score"]
 END, BREAK = b"", b"\n"
 
@@ -139,7 +139,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counted()
 
 
-def _trie(spark, vocabulary: DataFrame, depth: int, entries: int) -> Trie:
+def _entries(spark, vocabulary: DataFrame, depth: int, entries: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of a trie of at most ``entries`` entries, the most frequent ones."""
     def transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -155,8 +156,10 @@ def _trie(spark, vocabulary: DataFrame, depth: int, entries: int) -> Trie:
     path = scratch_path(spark, "trie")
     every.write.parquet(path)
     table = spark.read.parquet(path)
-    kept = table.where(F.col("n") >= _least(table, "n", entries)).toPandas().sort_values("key")
-    return Trie(kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64), depth)
+    kept = table.where(F.col("n") >= _least(table, "n", entries)).toArrow()
+    keys, counts = np.asarray(kept["key"]), np.asarray(kept["n"])
+    order = np.argsort(keys)
+    return keys[order], counts[order]
 
 
 def _least(table: DataFrame, column: str, rows: int) -> int:
@@ -188,27 +191,29 @@ def score_texts(docs: DataFrame, held_out, depth: int = 5, trie_entries: int = 1
     vocabulary = spark.read.parquet(counted)
     known = vocabulary.where((F.col("learned") > 0) & (F.col("word") != BREAK)).agg(F.sum("learned"), F.count(F.lit(1))).first()
     total, kinds = known[0] or 0, known[1]
-    trie = spark.sparkContext.broadcast(_trie(spark, vocabulary, depth, trie_entries))
+    entries = spark.sparkContext.broadcast(_entries(spark, vocabulary, depth, trie_entries))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = Trie(*entries.value, depth)
         for batch in batches:
             if batch.num_rows:
                 words, learned = batch["word"].to_pylist(), np.asarray(batch["learned"])
                 counted = np.array([w != BREAK for w in words])  # line breaks are no tokens of the plain counts
                 yield pa.record_batch([batch["word"], batch["every"], pa.array((counted & (learned > 0)).astype(np.int64)),
-                                       pa.array(counted * np.log10((learned + 1) / (total + kinds + 1))), pa.array(trie.value.score(words))],
+                                       pa.array(counted * np.log10((learned + 1) / (total + kinds + 1))), pa.array(trie.score(words))],
                                       names=["word", "every", *SUMS])
 
     path = scratch_path(spark, "scores")
     vocabulary.mapInArrow(scored, "word binary, every long, known long, base double, score double").write.parquet(path)
     scores = spark.read.parquet(path)
     least = _least(scores, "every", HELD_WORDS)
-    frequent = scores.where(F.col("every") >= least).select("word", *SUMS).toPandas()
-    held = spark.sparkContext.broadcast((dict(zip(map(bytes, frequent["word"]), range(len(frequent)))),
-                                         np.vstack([frequent[SUMS].to_numpy(float).reshape(-1, 3), np.zeros((1, 3))])))
+    held = spark.sparkContext.broadcast(scores.where(F.col("every") >= least).select("word", *SUMS).toArrow())
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, values = held.value
+        places = dict(zip(held.value["word"].to_pylist(), range(len(held.value))))
+        values = np.zeros((len(places) + 1, len(SUMS)))  # the last row is for words not held
+        for i, name in enumerate(SUMS):
+            values[:-1, i] = held.value[name]
         for batch in batches:
             rows, digests, sizes, sums, rest = [], [], [], [], []
             for row, text in enumerate(batch["text"].to_pylist()):
