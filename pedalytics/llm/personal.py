@@ -56,6 +56,8 @@ BRACKETED = re.compile(r"[ ]*(?:\[[ ]*(at|arroba|arobase|@|dot|punkt|punto|point
 # Bare words count only together: a name, "at", and a domain whose parts are joined by "dot".
 SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])(?:[ ]at[ ]|[ ]@[ ]|@){_LABEL}(?:(?:[ ]dot[ ]|[ ]\.[ ]|\.){_LABEL})*(?:[ ]dot[ ]|[ ]\.[ ]){_LABEL}"
                     rf"(?:(?:[ ]dot[ ]|\.){_LABEL})*", re.I)
+# Common endings of domains. A domain in bare words counts only with one of them: "look at the dot on" has none.
+ENDINGS = "com org net edu gov info biz io co me eu uk us ca au de at ch fr es it nl be pl pt se test example".split()
 SPOKEN_NAME = re.compile(r"[A-Za-z0-9_%+-]+(?:[ ]dot[ ][A-Za-z0-9_%+-]+)+\Z", re.I)
 DOTTED_NUMBERS = re.compile(r"[0-9]+(?:(?:[ ]dot[ ]|\.)[0-9]+){3}", re.I)
 SPOKEN_SIGN = re.compile(r"[ ](at|dot|@|\.)[ ]", re.I)
@@ -161,6 +163,8 @@ def rewritten(text: str) -> Rewriting | None:
     if " dot " in (low := now.lower()) or " @ " in low:
         edits = [e for m in DOTTED_NUMBERS.finditer(now) for e in _signs(m)]
         for m in SPOKEN.finditer(now):
+            if m[0][:4].lower() == " at " and m[0].rpartition(" ")[2].rpartition(".")[2].lower() not in ENDINGS:
+                continue
             name = SPOKEN_NAME.search(now, max(0, m.start() - 64), m.start())
             edits += (_signs(name) if name else []) + _signs(m)
         if edits:
