@@ -2,7 +2,7 @@
 
 import pytest
 
-from pedalytics.plans import accidents, counters, hotspots, refresh
+from pedalytics.plans import accidents, counters, hotspots, quality, refresh
 from pedalytics.schemas import TABLES
 
 NO_ROWS_ALLOWED_TO_FAIL = {
@@ -14,7 +14,7 @@ NO_ROWS_ALLOWED_TO_FAIL = {
 
 JOBS = {
     name: getattr(module, name)
-    for module in (counters, accidents, hotspots, refresh)
+    for module in (counters, accidents, hotspots, quality, refresh)
     for name in dir(module)
     if not name.startswith("_") and name.islower() and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck, sf_dir
-from pedalytics.plans import accidents, counters, hotspots, refresh
+from pedalytics.plans import accidents, counters, hotspots, quality, refresh
 
 JOBS = [
     (counters, "year_to_date_comparison", "YEAR_TO_DATE_TOTALS_SQL"),
@@ -69,6 +69,10 @@ JOBS = [
     (refresh, "assign_row_ids", "ASSIGN_ROW_IDS_SQL"),
     (refresh, "parse_reading_cells", "PARSE_READING_CELLS_SQL"),
     (refresh, "union_batches", "UNION_BATCHES_SQL"),
+    (quality, "readings_deduplicated", "READINGS_DEDUPLICATED_SQL"),
+    (quality, "sensor_fault_report", "SENSOR_FAULT_REPORT_SQL"),
+    (quality, "station_gaps", "STATION_GAPS_SQL"),
+    (quality, "accident_year_comparison", "ACCIDENT_YEAR_COMPARISON_SQL"),
     (refresh, "latest_job_run", "LATEST_JOB_RUN_SQL"),
     (refresh, "run_status", "RUN_STATUS_SQL"),
 ]
