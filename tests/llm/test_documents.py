@@ -100,6 +100,13 @@ def test_scores_prefer_texts_like_those_learned_from(spark):
     assert got[0]["train_tokens"] == 60 * 51
 
 
+def test_word_order_counts_in_lines_never_seen(spark):
+    rows = [(i, " ".join(["the quiet river walks under the stone bridge"] * (2 + i))) for i in range(20)]
+    rows += [(100, "quiet river walks under the stone bridge"), (101, "bridge walks the river stone under quiet")]
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs(spark, rows), F.col("doc_id") >= 100).collect()}
+    assert got[100] > got[101] + 1
+
+
 def test_languages_are_told_apart(spark):
     german = "der die das und nicht Straße über Brücke läuft grün Stein Morgen Fenster von ein".split()
     rows = [(i, words(i, 30), "en") for i in range(60)] + [(100 + i, " ".join(random.Random(i).choices(german, k=30)), "de") for i in range(60)]
