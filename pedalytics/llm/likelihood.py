@@ -33,7 +33,7 @@ SYMBOLS = 256
 HELD_WORDS = 250_000
 HELD_WINDOWS = 2_000_000
 SHARED = 2  # bytes at the end of their contexts by which windows are brought together
-PIECE = 1 << 20
+PIECE = 1 << 18
 SUMS = ["known", "base", "score"]
 END, BREAK = b"", b"\n"
 EDGE = b"\xff"  # stands before and after texts; UTF-8 never contains it
@@ -200,7 +200,7 @@ def _window_scores(docs: DataFrame, depth: int) -> DataFrame:
                 for part in _pieces([t for t, h in zip(texts, held_out) if h == apart]):
                     waiting.append(_windows(part, depth) << 1 | apart)
                     size += len(waiting[-1])
-                    if size > 4 * PIECE:
+                    if size > 12 * PIECE:
                         yield counts()
                         waiting, size = [], 0
         if waiting:
@@ -271,14 +271,14 @@ def score_texts(docs: DataFrame, held_out, depth: int = 5) -> DataFrame:
     held = spark.sparkContext.broadcast(vocabulary.where(F.col("every") >= least).select("word", "known", "base").toArrow())
     windows = _window_scores(rows, depth)
     least_window = _least(windows, "every", HELD_WINDOWS)
-    held_windows = spark.sparkContext.broadcast(windows.where(F.col("every") >= least_window).toArrow())
+    held_windows = spark.sparkContext.broadcast(Held(windows.where(F.col("every") >= least_window).toArrow()))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = dict(zip(held.value["word"].to_pylist(), range(len(held.value))))
         values = np.zeros((len(places) + 1, 2))  # the last row is for words not held
         for i, name in enumerate(("known", "base")):
             values[:-1, i] = held.value[name]
-        frequent = Held(held_windows.value)
+        frequent = held_windows.value
         for batch in batches:
             texts, first = batch["text"].to_pylist(), 0
             for part in _pieces([(t or "").encode() for t in texts]):

@@ -107,6 +107,28 @@ def test_word_order_counts_in_lines_never_seen(spark):
     assert got[100] > got[101] + 1
 
 
+def test_scores_equal_those_of_one_full_trie(spark, monkeypatch):
+    from pedalytics.llm import likelihood
+    monkeypatch.setattr(likelihood, "HELD_WINDOWS", 50)  # most windows are joined
+    monkeypatch.setattr(likelihood, "HELD_WORDS", 3)
+    rows = [(i, f"{words(i, 20)}\n{words(i, 3)} Straße {i}") for i in range(30)] + [(100, words(100, 30)), (101, "東京 zq\n\nthe"), (102, None)]
+    texts = {i: (t or "").encode() for i, t in rows}
+    window = lambda chosen: (lambda _, s, o, c: _key(o, c, s))(*symbols(chosen, 5))
+    learned = window([t for i, t in texts.items() if i < 100])
+    trie = Trie(*likelihood.trie_entries(learned, np.ones(len(learned)), range(6)), 5)
+    known = Counter(line for i, t in texts.items() if i < 100 for line in (t + b"\xff").split(b"\n"))
+    escape = len(known) / (known.total() + len(known))
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs(spark, rows), F.col("doc_id") >= 100).collect()}
+    for i, text in texts.items():
+        _, symbol, order, context = symbols([text], 5)
+        scores, at, want = trie.log_probability(symbol, order, context), 0, 0.0
+        for line in (text + b"\xff").split(b"\n"):
+            end = min(at + len(line) + 1, len(scores))
+            want += np.log10(known[line] / (known.total() + len(known)) + escape * 10 ** scores[at:end].sum())
+            at = end
+        assert got[i] == pytest.approx(want)
+
+
 def test_languages_are_told_apart(spark):
     german = "der die das und nicht Straße über Brücke läuft grün Stein Morgen Fenster von ein".split()
     rows = [(i, words(i, 30), "en") for i in range(60)] + [(100 + i, " ".join(random.Random(i).choices(german, k=30)), "de") for i in range(60)]
