@@ -12,6 +12,7 @@ together are one matrix of n-grams by languages. Scoring a batch of texts is one
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -87,8 +88,9 @@ def train(docs: DataFrame, per_language: int = 400, landmarks: int = 256, ridge:
     """Fit a model to a sample of about ``per_language`` documents of every ``lang``.
 
     The sample is chosen by a hash of the doc_id. Presence vectors of whole texts are made where the
-    texts are, so what reaches the calling process is bounded by the sample alone. Rows without
-    lang or without a letter in their text are left out.
+    texts are, so what reaches the calling process is bounded by the sample alone. Landmarks are taken
+    from each language in turn, at least one from every language, however rare. Rows without lang or
+    without a letter in their text are left out.
     """
     counts = {r[0]: r[1] for r in docs.where("lang is not null").groupBy("lang").count().collect()}
     if not counts:
@@ -104,10 +106,15 @@ def train(docs: DataFrame, per_language: int = 400, landmarks: int = 256, ridge:
     sample = (docs.where("lang is not null and text is not null").where(place < F.element_at(share, F.col("lang")))
               .select(place.alias("place"), "lang", vector("text").alias("vector")).where("vector is not null").collect())
     sample.sort(key=lambda r: (r["place"], r["lang"], r["vector"]))
+    taken, turns = Counter(), []
+    for r in sample:
+        turns.append(taken[r["lang"]])
+        taken[r["lang"]] += 1
+    sample = [sample[i] for i in sorted(range(len(sample)), key=turns.__getitem__)]
     x = np.array([np.unpackbits(np.frombuffer(r["vector"], np.uint8)) for r in sample], np.float32).reshape(-1, BUCKETS)
     x /= np.sqrt(x.sum(axis=1, keepdims=True))
     labels = [r["lang"] for r in sample]
-    return _fit(x, labels, tuple(sorted(set(labels))), landmarks, ridge)
+    return _fit(x, labels, tuple(sorted(taken)), max(landmarks, len(taken)), ridge)
 
 
 def language(text: Column, model: LanguageModel) -> Column:

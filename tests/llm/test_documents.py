@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from pedalytics.llm.contamination import contamination
 from pedalytics.llm.fingerprints import near_duplicates, near_pairs
-from pedalytics.llm.language import UNKNOWN, language, train
+from pedalytics.llm.language import UNKNOWN, language, presence, train
 from pedalytics.llm.likelihood import Trie, _key, score_texts, symbols
 from pedalytics.llm.mixing import mix_sources
 from pedalytics.llm.personal import find_personal_data, mask_personal_data, personal_spans
@@ -137,6 +137,17 @@ def test_languages_are_told_apart(spark):
     assert all(r["found"]["lang"] == (r["lang"] or UNKNOWN) and 0 <= r["found"]["score"] <= 1 for r in tried)
 
 
+def test_rare_languages_get_landmarks(spark):
+    rare = {"ru": "река мост камень утро окно письмо лампа".split(), "el": "ποτάμι γέφυρα πέτρα πρωί παράθυρο γράμμα".split()}
+    text = lambda name, i: " ".join(random.Random(i).choices(rare[name], k=20))
+    rows = [(i, words(i, 20), "en") for i in range(2000)] + [(3000 + 100 * a + i, text(name, i), name) for a, name in enumerate(rare) for i in range(5)]
+    model = train(docs(spark, rows), per_language=40, landmarks=16)
+    assert model.predict([text("ru", 50), text("el", 50), words(5000, 20)])[0] == ["ru", "el", "en"]
+    for found in rare.values():
+        own = (presence(" ".join(found)) > 0) & (presence(words(1, 20_000)) == 0)
+        assert model.weights[:-1][own].any()
+
+
 def test_repeated_passages_stay_once_and_cut_cleanly(spark):
     passage = "This passage stands in two of the documents here. It goes on for another full sentence, no less."
     rows = [(1, f"Something of its own comes first in here. {passage}\nThe end of one."), (2, f"no sentence end before {passage} Nothing more is said after that."), (3, "All of this text stands here alone."), (4, "So be it."), (5, "So be it.")]
