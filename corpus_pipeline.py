@@ -19,8 +19,14 @@ from pedalytics.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language, such as empty ones and those without a letter."""
-    found = docs.withColumn("_lang", language(F.col("text"), train(docs))["lang"])
+    """Drop documents in no recognisable language, such as empty ones and those without a letter.
+
+    Where no document names its language, there is none to learn, and all texts with a letter stay.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_lang", language(F.col("text"), model)["lang"])
     return found.where(F.col("_lang") != UNKNOWN).select(*docs.columns)
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from corpus_pipeline import keep_known_languages
 from pedalytics.llm.contamination import contamination
 from pedalytics.llm.fingerprints import near_duplicates, near_pairs
 from pedalytics.llm.language import UNKNOWN, language, presence, train
@@ -148,6 +149,11 @@ def test_rare_languages_get_landmarks(spark):
         assert model.weights[:-1][own].any()
 
 
+def test_documents_stay_where_none_names_its_language(spark):
+    table = docs(spark, [(1, "a quiet morning"), (2, "東京"), (3, "12 34"), (4, ""), (5, None)])
+    assert {r["doc_id"] for r in keep_known_languages(spark, table, "").collect()} == {1, 2}
+
+
 def test_repeated_passages_stay_once_and_cut_cleanly(spark):
     passage = "This passage stands in two of the documents here. It goes on for another full sentence, no less."
     rows = [(1, f"Something of its own comes first in here. {passage}\nThe end of one."), (2, f"no sentence end before {passage} Nothing more is said after that."), (3, "All of this text stands here alone."), (4, "So be it."), (5, "So be it.")]
