@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalytics.llm.domains import TOP_LEVEL
+
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -56,8 +58,19 @@ BRACKETED = re.compile(r"[ ]*(?:\[[ ]*(at|arroba|arobase|@|dot|punkt|punto|point
 # Bare words count only together: a name, "at", and a domain whose parts are joined by "dot".
 SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])(?:[ ]at[ ]|[ ]@[ ]|@){_LABEL}(?:(?:[ ]dot[ ]|[ ]\.[ ]|\.){_LABEL})*(?:[ ]dot[ ]|[ ]\.[ ]){_LABEL}"
                     rf"(?:(?:[ ]dot[ ]|\.){_LABEL})*", re.I)
-# Common endings of domains. A domain in bare words counts only with one of them: "look at the dot on" has none.
-ENDINGS = "com org net edu gov info biz io co me eu uk us ca au de at ch fr es it nl be pl pt se test example".split()
+# Plain domains after a bare "at" or "@". Only an ending that exists makes them one: "3 @ 2.50" has none.
+WRITTEN = re.compile(rf" (?:[Aa][Tt]|@) {_LABEL}(?:\.{_LABEL})+")
+# Endings that are words too. After an article, they go on with the sentence: "look at the dot in the middle".
+WORDS = frozenset("am as at be by do in is it me my no so to us".split())
+ARTICLES = frozenset("a an the this that each every one no any some my your his her its our their".split())
+# Words that tell where something is or happens when "at" and a website follow, and so are no names.
+PLACING = frozenset("""
+    about account address all anything app are article articles available be book bought blog buy call check code contact data demo details docs documentation
+    download downloads everything example files find found free go guide had have help here hosted identified information info is it item join
+    learn listed live located look looked looking looks me more new news now off online open order out page pages people photos point pointed pointing
+    post posted price prices project published read register registered released report see seen shop sign signup site sold source start starts store stored
+    team them there these this tickets today tool up us video visit was watch website were work worked working works you
+""".split())
 SPOKEN_NAME = re.compile(r"[A-Za-z0-9_%+-]+(?:[ ]dot[ ][A-Za-z0-9_%+-]+)+\Z", re.I)
 DOTTED_NUMBERS = re.compile(r"[0-9]+(?:(?:[ ]dot[ ]|\.)[0-9]+){3}", re.I)
 SPOKEN_SIGN = re.compile(r"[ ](at|dot|@|\.)[ ]", re.I)
@@ -138,6 +151,22 @@ def _signs(m: re.Match) -> list[tuple[int, int, str]]:
     return [(m.start() + s.start(), m.start() + s.end(), "@" if s[1].lower() in ("at", "@") else ".") for s in SPOKEN_SIGN.finditer(m[0])]
 
 
+def _names_domain(m: re.Match) -> bool:
+    """Whether a spoken domain is one, and not part of a sentence about a dot."""
+    first, ending = m[0].lower().split()[1 if m[0][0] == " " else 0], m[0].rpartition(" ")[2].rpartition(".")[2].lower()
+    return m[0][:4].lower() != " at " or ending in TOP_LEVEL and not (ending in WORDS and first in ARTICLES)
+
+
+def _follows_name(m: re.Match) -> bool:
+    """Whether a plain domain exists and the word before "at" can be a name there."""
+    ending = m[0].rpartition(".")[2]
+    if ending.lower() not in TOP_LEVEL or ending.istitle() and not m[0][4:].istitle():  # "at noon.Be there" lacks a space
+        return False
+    before = m.string[max(0, m.start() - 64):m.start()]
+    name = before[len(before.rstrip(LOCAL_PART)):]
+    return name[-1:].isalnum() and (m[0][1] == "@" or name.lower() not in PLACING)
+
+
 def rewritten(text: str) -> Rewriting | None:
     """``text`` with its disguises undone, or None if it has none."""
     r = None
@@ -160,11 +189,10 @@ def rewritten(text: str) -> Rewriting | None:
         r = r or Rewriting(text)
         r.replace([(*m.span(), "@" if next(filter(None, m.groups())).lower()[0] in "a@" else ".") for m in BRACKETED.finditer(now)])
         now = r.text
-    if " dot " in (low := now.lower()) or " @ " in low:
+    if " dot " in (low := now.lower()) or " @ " in low or " at " in low:
         edits = [e for m in DOTTED_NUMBERS.finditer(now) for e in _signs(m)]
-        for m in SPOKEN.finditer(now):
-            if m[0][:4].lower() == " at " and m[0].rpartition(" ")[2].rpartition(".")[2].lower() not in ENDINGS:
-                continue
+        spoken = SPOKEN.finditer(now) if " dot " in low or " . " in low else ()
+        for m in [*filter(_names_domain, spoken), *filter(_follows_name, WRITTEN.finditer(now))]:
             name = SPOKEN_NAME.search(now, max(0, m.start() - 64), m.start())
             edits += (_signs(name) if name else []) + _signs(m)
         if edits:

@@ -202,6 +202,10 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     ("write to ann.lee@example.com now", "email", "ann.lee@example.com"),
     ("ann [at] mail [dot] example [dot] org", "email", "ann [at] mail [dot] example [dot] org"),
     ("аnn@exаmple.com", "email", "аnn@exаmple.com"),
+    ("write to ann at example.com now", "email", "ann at example.com"),
+    ("write to ann @ example.com now", "email", "ann @ example.com"),
+    ("write to ann.lee at mail dot ru now", "email", "ann.lee at mail dot ru"),
+    ("ann at mail dot in", "email", "ann at mail dot in"),
     ("host 192[.]168[.]1[.]20 is up", "ip", "192[.]168[.]1[.]20"),
     ("card 4111 1111 1111 1111 ok", "card", "4111 1111 1111 1111"),
     ("call +44 20 7946 0958 today", "phone", "+44 20 7946 0958"),
@@ -210,6 +214,14 @@ def test_personal_data_is_found_where_it_stands(text, kind, part):
     assert (kind, part) in [(k, text[a:b]) for k, a, b in personal_spans(text)]
 
 
+@pytest.mark.parametrize("text", [
+    "look at the dot in the middle", "it is available at example.com today", "look at example.org for more", "we met at noon.Be there at 5.30",
+    "three @ 2.50 each", "arrive at 10.15 at the latest", "stay at home. It rains", "she laughed at me.",
+])
+def test_sentences_with_at_are_no_addresses(text):
+    assert personal_spans(text) == []
+
+
 def test_personal_data_is_masked_and_clean_text_kept(spark):
     table = docs(spark, [(1, "to ann@example.com, please"), (2, "look at the dot on the map at noon"), (3, None)])
     got = {r[0]: r[1] for r in table.select("doc_id", mask_personal_data(F.col("text"))).collect()}
