@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalytics.llm.contamination import contamination
+from pedalytics.llm.divergence import source_divergence as divergence_of_sources
+from pedalytics.llm.filters import filter_interactions as interactions_of_filters
 from pedalytics.llm.fingerprints import near_duplicates
 from pedalytics.llm.language import language, train
 from pedalytics.llm.likelihood import score_texts
 from pedalytics.llm.mixing import mix_sources
 from pedalytics.llm.personal import KINDS, find_personal_data
+from pedalytics.llm.quality import quality_scores
+from pedalytics.llm.quality import train as train_quality
 from pedalytics.llm.repeats import repeated_passages
 from pedalytics.llm.tokens import token_counts
 from pedalytics.llm.vectors import near_vectors
@@ -97,3 +101,20 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that an earlier document has too, as spans to remove."""
     return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learned from the labels of four fifths of them; 0.3 is enough to be good."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scored = quality_scores(docs, train_quality(docs, labels.where(_share(5) != 0)))
+    return scored.select("doc_id", (_share(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which terms set a source apart."""
+    return divergence_of_sources(_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove at each step of every order, per language."""
+    return interactions_of_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
