@@ -102,3 +102,38 @@ def assign_streets(accidents: DataFrame, geometry: DataFrame, max_m: float = 10.
                 .select("loc", "best.street", "best.distance_m"))
     at = pts.join(locs.select("lat", "lon", "loc"), ["lat", "lon"]).select("loc", "accident_id")
     return at.join(near, "loc").select("accident_id", "street", "distance_m")
+
+
+def street_distances(entries: DataFrame, segments: DataFrame) -> DataFrame:
+    """Distance of every (street, x, y) to the nearest segment of exactly that street, however far.
+
+    A street has few segments, so each place listed for it is compared with all of them; the smallest
+    distance is taken before rows leave their task.
+    """
+    dist = point_segment_distance(F.col("x"), F.col("y"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
+    return (entries.select("street", "x", "y").distinct().join(segments.drop("seg"), "street")
+            .groupBy("street", "x", "y").agg(F.min(dist).alias("distance_m")))
+
+
+def audit_assignment(accidents: DataFrame, assignment: DataFrame, geometry: DataFrame, max_m: float = 10.0) -> DataFrame:
+    """Every distinct entry of a delivered accident-to-street list with a verdict, and the entries it lacks.
+
+    ``listed`` counts how often the entry stands in the list. The verdict is the first that applies:
+    'unknown accident', 'no position', 'unknown street' (no line has that name), 'too far' (over
+    ``max_m`` metres) or 'ok'. An accident near several streets may be listed for each. An accident near
+    a street that the list doesn't mention at all is added with its nearest street, ``listed`` 0 and
+    verdict 'missing'. ``distance_m`` is that to the entry's street, rounded to centimetres.
+    """
+    lat0 = mean_latitude(with_coordinates(accidents)) or 0.0
+    segments = street_segments(geometry, lat0)
+    listed = assignment.groupBy("accident_id", "street").agg(F.count(F.lit(1)).alias("listed"))
+    at = projected_points(accidents, lat0=lat0).select("accident_id", "x", "y")
+    known = accidents.select("accident_id", F.lit(True).alias("known"))
+    entries = listed.join(known, "accident_id", "left").join(at, "accident_id", "left")
+    judged = (entries.join(street_distances(entries.where("x is not null"), segments), ["street", "x", "y"], "left")
+              .withColumn("verdict", F.when(F.col("known").isNull(), "unknown accident").when(F.col("x").isNull(), "no position")
+                          .when(F.col("distance_m").isNull(), "unknown street").when(F.col("distance_m") > max_m, "too far").otherwise("ok")))
+    missing = (assign_streets(accidents, geometry, max_m).join(assignment, "accident_id", "left_anti")
+               .withColumns({"listed": F.lit(0).cast("long"), "verdict": F.lit("missing")}))
+    columns = ["accident_id", "street", "listed", "verdict", F.round("distance_m", 2).alias("distance_m")]
+    return judged.select(*columns).unionByName(missing.select(*columns))

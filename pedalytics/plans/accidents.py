@@ -424,8 +424,7 @@ def assign_streets(spark: SparkSession, data_dir: str, max_m: float = 10.0, mode
     return spark.read.parquet(write_table(out, output or scratch_path(spark, "street-assignment")))
 
 
-ASSIGN_STREETS_SQL = """
-WITH pts AS (SELECT accident_id, lat, lon FROM accidents WHERE lat IS NOT NULL AND lon IS NOT NULL),
+STREET_DISTANCES_SQL = """pts AS (SELECT accident_id, lat, lon FROM accidents WHERE lat IS NOT NULL AND lon IS NOT NULL),
 ref AS (SELECT avg(lat) AS lat0 FROM pts),
 p AS (SELECT accident_id, lon * cos(lat0 * pi() / 180) * 111320 AS x, lat * 111320 AS y FROM pts, ref),
 v AS (SELECT feature_id, street, li, pi, pt.lon AS lon, pt.lat AS lat
@@ -442,7 +441,10 @@ d AS (SELECT p.accident_id, s.street,
                   ELSE least(1.0, greatest(0.0, ((x - x0) * (x1 - x0) + (y - y0) * (y1 - y0))
                                                 / ((x1 - x0) * (x1 - x0) + (y1 - y0) * (y1 - y0)))) END AS t,
              x, y, x0, y0, x1, y1 FROM p, s),
-dd AS (SELECT accident_id, street, sqrt(pow(x - (x0 + t * (x1 - x0)), 2) + pow(y - (y0 + t * (y1 - y0)), 2)) AS dist FROM d),
+dd AS (SELECT accident_id, street, sqrt(pow(x - (x0 + t * (x1 - x0)), 2) + pow(y - (y0 + t * (y1 - y0)), 2)) AS dist FROM d)"""
+
+ASSIGN_STREETS_SQL = f"""
+WITH {STREET_DISTANCES_SQL},
 m AS (SELECT accident_id, street, min(dist) AS distance_m FROM dd WHERE dist <= 10.0 GROUP BY 1, 2)
 SELECT accident_id, arg_min(street, (distance_m, street)) AS street, min(distance_m) AS distance_m FROM m GROUP BY accident_id
 """

@@ -1,16 +1,16 @@
-"""Jobs that judge the totals: repeated facts, sensor faults, missing days, and years compared fairly."""
+"""Jobs that judge the totals: repeated, late and faulty facts, missing days, and years compared fairly."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pedalytics.operators.cleaning import FAULT_CODES, fact_copies
 from pedalytics.session import shared_dir
 from pedalytics.sources.tables import load
 
-# Counts that a faulty sensor reports in place of riders.
-FAULT_CODES = (-1.0, 65535.0)
-
 
 def _named(spark: SparkSession, data_dir: str, per_id: DataFrame) -> DataFrame:
     """Rows per station_id with their station's name; ids without a station drop out."""
@@ -91,3 +91,59 @@ t AS (SELECT y.year, s.severity, count(a.year) AS accidents, count(a.year) FILTE
       LEFT JOIN a ON a.year = y.year AND a.severity = s.severity GROUP BY 1, 2)
 SELECT t.*, t.to_date - p.to_date AS change FROM t LEFT JOIN t p ON p.severity = t.severity AND p.year = t.year - 1
 """
+
+
+def corrected_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published rider totals per station and month, split into repeats, sensor faults and the rest.
+
+    ``published`` counts every fact. ``repeated`` is what it loses when equal facts count once,
+    ``faulty`` what it then loses without fault codes, and ``corrected`` what remains.
+    """
+    riders, copies, fault = F.col("riders"), F.col("copies"), F.col("riders").isin(*FAULT_CODES)
+    none = F.lit(0.0)
+    readings = _named(spark, data_dir, fact_copies(load(spark, data_dir, "count_facts")))
+    return readings.groupBy("station", F.date_format("ts", "yyyy-MM").alias("year_month")).agg(
+        F.sum(riders * copies).alias("published"), F.sum(riders * (copies - 1)).alias("repeated"),
+        F.sum(F.when(fault, riders).otherwise(none)).alias("faulty"), F.sum(F.when(fault, none).otherwise(riders)).alias("corrected"))
+
+
+CORRECTED_TOTALS_REPORT_SQL = """
+WITH r AS (SELECT f.station_id, s.station, strftime(f.ts, '%Y-%m') AS year_month, f.ts, f.riders
+           FROM count_facts f JOIN stations s ON s.station_id = f.station_id WHERE f.riders IS NOT NULL),
+p AS (SELECT station, year_month, sum(riders) AS published FROM r GROUP BY 1, 2),
+d AS (SELECT station, year_month, sum(riders) AS once, coalesce(sum(riders) FILTER (WHERE riders IN (-1, 65535)), 0) AS faulty
+      FROM (SELECT DISTINCT * FROM r) GROUP BY 1, 2)
+SELECT station, year_month, published, published - once AS repeated, faulty, once - faulty AS corrected
+FROM p JOIN d USING (station, year_month)
+"""
+
+
+def revised_totals_report(spark: SparkSession, data_dir: str, since: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
+    """Monthly totals that facts loaded on or after ``since`` have changed: the total then and now.
+
+    Only months that had ended by ``since`` can have been published then. Repeated facts count each
+    time, as they do in the published totals. A month whose late facts leave its total as it was is
+    listed too.
+    """
+    ended = F.lit(f"{since.replace(day=1)} 00:00:00").cast("timestamp_ntz")
+    late = F.col("loaded_at") >= F.lit(f"{since} 00:00:00").cast("timestamp_ntz")
+    facts = load(spark, data_dir, "count_facts").where(F.col("riders").isNotNull() & (F.col("ts") < ended))
+    sums = facts.groupBy("station_id", F.date_format("ts", "yyyy-MM").alias("year_month")).agg(
+        F.sum(F.when(late, 0.0).otherwise(F.col("riders"))).alias("then"), F.sum("riders").alias("now"), F.count_if(late).alias("late"))
+    return (_named(spark, data_dir, sums).groupBy("station", "year_month")
+            .agg(F.sum("then").alias("total_then"), F.sum("now").alias("total_now"), F.sum("late").alias("late_readings"))
+            .where("late_readings > 0")
+            .select("station", "year_month", "total_then", "total_now", (F.col("total_now") - F.col("total_then")).alias("change"), "late_readings"))
+
+
+def revised_totals_sql(since: str) -> str:
+    return f"""
+SELECT s.station, strftime(f.ts, '%Y-%m') AS year_month,
+       coalesce(sum(f.riders) FILTER (WHERE f.loaded_at < DATE '{since}'), 0) AS total_then, sum(f.riders) AS total_now,
+       sum(f.riders) - total_then AS change, count(*) FILTER (WHERE f.loaded_at >= DATE '{since}') AS late_readings
+FROM count_facts f JOIN stations s ON s.station_id = f.station_id
+WHERE f.riders IS NOT NULL AND last_day(CAST(f.ts AS DATE)) < DATE '{since}' GROUP BY 1, 2 HAVING late_readings > 0
+"""
+
+
+REVISED_TOTALS_REPORT_SQL = revised_totals_sql("2026-07-01")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pedalytics.plans import accidents, counters, hotspots, quality, refresh
+from pedalytics.plans import accidents, counters, hotspots, patterns, quality, refresh, safety
 from pedalytics.schemas import TABLES
 
 NO_ROWS_ALLOWED_TO_FAIL = {
@@ -14,11 +14,11 @@ NO_ROWS_ALLOWED_TO_FAIL = {
 
 JOBS = {
     name: getattr(module, name)
-    for module in (counters, accidents, hotspots, quality, refresh)
+    for module in (counters, accidents, hotspots, patterns, quality, refresh, safety)
     for name in dir(module)
     if not name.startswith("_") and name.islower() and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
-    and name not in {"readings", "selected", "state_dir", "month_across_years_sql", "dbscan_ctes"}
+    and name not in {"readings", "selected", "state_dir", "month_across_years_sql", "revised_totals_sql", "dbscan_ctes"}
 }
 
 

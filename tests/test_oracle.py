@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck, sf_dir
-from pedalytics.plans import accidents, counters, hotspots, quality, refresh
+from pedalytics.plans import accidents, counters, hotspots, patterns, quality, refresh, safety
 
 JOBS = [
     (counters, "year_to_date_comparison", "YEAR_TO_DATE_TOTALS_SQL"),
@@ -73,6 +73,13 @@ JOBS = [
     (quality, "sensor_fault_report", "SENSOR_FAULT_REPORT_SQL"),
     (quality, "station_gaps", "STATION_GAPS_SQL"),
     (quality, "accident_year_comparison", "ACCIDENT_YEAR_COMPARISON_SQL"),
+    (quality, "corrected_totals_report", "CORRECTED_TOTALS_REPORT_SQL"),
+    (quality, "revised_totals_report", "REVISED_TOTALS_REPORT_SQL"),
+    (patterns, "station_hour_profile", "STATION_HOUR_PROFILE_SQL"),
+    (patterns, "cycling_trend_index", "CYCLING_TREND_INDEX_SQL"),
+    (safety, "counter_exposure_report", "COUNTER_EXPOSURE_REPORT_SQL"),
+    (safety, "street_assignment_audit", "STREET_ASSIGNMENT_AUDIT_SQL"),
+    (safety, "severity_risk_report", "SEVERITY_RISK_REPORT_SQL"),
     (refresh, "latest_job_run", "LATEST_JOB_RUN_SQL"),
     (refresh, "run_status", "RUN_STATUS_SQL"),
 ]
