@@ -72,26 +72,6 @@ def map_link(lat_text: Column, lon_text: Column) -> Column:
                     F.lit("#map=18/"), lat_text, F.lit("/"), lon_text)
 
 
-def micro_degree_text(micro: Column) -> Column:
-    """A signed whole number of millionths as a decimal text with six places, e.g. 49.400001."""
-    a = F.abs(micro)
-    return F.concat(F.when(micro < 0, F.lit("-")).otherwise(F.lit("")),
-                    F.format_string("%d.%06d", F.floor(a / 1000000), F.pmod(a, F.lit(1000000))))
-
-
-def rounded_mean_micro(sum_micro: Column, n: Column) -> Column:
-    """Mean of whole millionths, rounded half away from zero to a whole millionth, exactly.
-
-    Summing coordinates as scaled integers keeps the mean exact, so ties round the same way
-    everywhere, which a mean in doubles cannot promise.
-    """
-    num = F.abs(sum_micro) * 2 + n
-    q = F.floor(num / (n * 2)).cast("long")
-    # floor of a double quotient can be one off for very large sums; correct with integer checks
-    q = F.when((q * n * 2) > num, q - 1).when(((q + 1) * n * 2) <= num, q + 1).otherwise(q)
-    return F.when(sum_micro < 0, -q).otherwise(q)
-
-
 def hotspot_size(accidents: Column | str) -> Column:
     """Marker size of a hotspot on the map: min(3 + 0.6 * accidents, 12)."""
     return F.least(F.lit(3.0) + F.lit(0.6) * _c(accidents), F.lit(12.0))

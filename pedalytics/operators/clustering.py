@@ -161,9 +161,10 @@ def cluster_locations(locs: DataFrame, pairs: DataFrame, min_pts: Column, keys:
 
 
 SQRT2 = math.sqrt(2.0)
-# Rectangles of sub-cells are widened by this many metres before distances between them are
-# compared, so rounding in floor(x / side) can only make a decision more cautious, never wrong.
-RECT_TOLERANCE_M = 1e-6
+# Boxes are divided into this many parts per side at most this often; below that, parts are nanometres.
+PARTS, FINEST = 4, 14
+# Points of open boxes are compared once they make up no more pairs than this many per point.
+PAIRS_PER_POINT = 1
 
 
 def _offsets(reach: int) -> Column:
@@ -171,73 +172,70 @@ def _offsets(reach: int) -> Column:
                                for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]))
 
 
-def _rect_bounds(t: Column, asx: str, asy: str, bsx: str, bsy: str) -> tuple[Column, Column]:
-    """Largest and smallest possible distance between points of two sub-cells of side ``t``."""
-    tol = F.lit(RECT_TOLERANCE_M)
-    ax0, ax1 = F.col(asx) * t - tol, (F.col(asx) + 1) * t + tol
-    ay0, ay1 = F.col(asy) * t - tol, (F.col(asy) + 1) * t + tol
-    bx0, bx1 = F.col(bsx) * t - tol, (F.col(bsx) + 1) * t + tol
-    by0, by1 = F.col(bsy) * t - tol, (F.col(bsy) + 1) * t + tol
-    far = F.sqrt(F.pow(F.greatest(ax1 - bx0, bx1 - ax0), 2) + F.pow(F.greatest(ay1 - by0, by1 - ay0), 2))
-    near = F.sqrt(F.pow(F.greatest(F.lit(0.0), bx0 - ax1, ax0 - bx1), 2)
-                  + F.pow(F.greatest(F.lit(0.0), by0 - ay1, ay0 - by1), 2))
-    return far, near
+def _gap(far: bool) -> Column:
+    """Largest (or smallest) possible distance between points in the bounding boxes of two groups."""
+    def along(c: str) -> Column:
+        one, other = F.col(f"a.{c}1") - F.col(f"b.{c}0"), F.col(f"b.{c}1") - F.col(f"a.{c}0")
+        return F.greatest(one, other) if far else F.greatest(F.lit(0.0), -one, -other)
+    return F.sqrt(F.pow(along("x"), 2) + F.pow(along("y"), 2))
 
 
-def _dense_cell_links(cells: DataFrame, keys: list[str], levels: Sequence[int]) -> DataFrame:
+def _dense_cell_links(cells: DataFrame, keys: list[str]) -> DataFrame:
     """Edges (u, v) between neighbouring dense cells that hold two points within eps.
 
     Every point of a dense cell is core, so two dense cells belong to one cluster as soon as any
-    pair of their points is within eps. Each dense cell is divided into sub-cells, first ``levels[0]``
-    per side. For every pair of occupied sub-cells the largest possible distance of their rectangles
-    at most eps links the two cells outright, and the smallest possible distance above eps rules
-    the pair out. Pairs left undecided in cell pairs not yet linked are refined at the next level
-    (their occupied sub-sub-cells); only what the finest level leaves open is checked point by
-    point, which are pairs whose distance lies within a fraction of a sub-cell of eps.
+    pair of their points is within eps. The bounding boxes of their points often decide that: boxes
+    that lie within eps as a whole link the cells, and boxes further apart than eps rule a link out.
+    Only cells still undecided are divided into parts, and parts into smaller ones. The boxes shrink
+    to their points, so however many points lie about eps apart, few pairs of boxes stay open at any
+    level. Once the open boxes hold few pairs of points in relation to all points, those are compared.
     """
     k = keys
-    d = cells.where("dense")
-    for i, n in enumerate(levels):
-        t = F.col("_side") / F.lit(float(n))
-        d = d.withColumns({f"sx{i}": F.floor(F.col("x") / t), f"sy{i}": F.floor(F.col("y") / t)})
-    edges = None
-    open_pairs = None
-    for i, n in enumerate(levels):
-        t = F.col("_side") / F.lit(float(n))
-        parent = [f"sx{i - 1}", f"sy{i - 1}"] if i else []
-        occ = d.select(*k, "cell_node", "gx", "gy", "_side", "_eps", *parent, f"sx{i}", f"sy{i}").distinct()
-        a = occ.select(*k, F.col("cell_node").alias("u"), "gx", "gy", "_side", "_eps",
-                       *[F.col(c).alias(f"a{c}") for c in parent], F.col(f"sx{i}").alias("asx"), F.col(f"sy{i}").alias("asy"))
-        b = occ.select(*k, F.col("cell_node").alias("v"), F.col("gx").alias("bgx"), F.col("gy").alias("bgy"),
-                       *[F.col(c).alias(f"b{c}") for c in parent], F.col(f"sx{i}").alias("bsx"), F.col(f"sy{i}").alias("bsy"))
-        if open_pairs is None:
-            near_cells = (a.select("*", _offsets(2).alias("o"))
-                          .withColumns({"bgx": F.col("gx") + F.col("o.dx"), "bgy": F.col("gy") + F.col("o.dy")}).drop("o"))
-            sp = near_cells.join(b, [*k, "bgx", "bgy"]).where(F.col("u") < F.col("v"))
-        else:
-            sp = (open_pairs.join(a, [*k, "u", *[f"a{c}" for c in parent]])
-                  .join(b, [*k, "v", *[f"b{c}" for c in parent]]))
-        far, near = _rect_bounds(t, "asx", "asy", "bsx", "bsy")
-        sp = sp.select(*k, "u", "v", "asx", "asy", "bsx", "bsy", (far <= F.col("_eps")).alias("sure"),
-                       (near <= F.col("_eps")).alias("maybe")).where("maybe")
-        sure = sp.where("sure").select(*k, "u", "v").distinct()
-        edges = sure if edges is None else edges.unionByName(sure)
-        undecided = sp.join(edges, [*k, "u", "v"], "left_anti")
-        open_pairs = undecided.select(*k, "u", "v", *[F.col(c).alias(f"a{p}") for c, p in (("asx", f"sx{i}"), ("asy", f"sy{i}"))],
-                                      *[F.col(c).alias(f"b{p}") for c, p in (("bsx", f"sx{i}"), ("bsy", f"sy{i}"))])
-    last = len(levels) - 1
-    pa = d.select(*k, F.col("cell_node").alias("u"), F.col(f"sx{last}").alias(f"asx{last}"),
-                  F.col(f"sy{last}").alias(f"asy{last}"), F.col("x").alias("ax"), F.col("y").alias("ay"), "_eps")
-    pb = d.select(*k, F.col("cell_node").alias("v"), F.col(f"sx{last}").alias(f"bsx{last}"),
-                  F.col(f"sy{last}").alias(f"bsy{last}"), F.col("x").alias("bx"), F.col("y").alias("by"))
-    checked = (open_pairs.join(pa, [*k, "u", f"asx{last}", f"asy{last}"]).join(pb, [*k, "v", f"bsx{last}", f"bsy{last}"])
-               .where(F.sqrt(F.pow(F.col("ax") - F.col("bx"), 2) + F.pow(F.col("ay") - F.col("by"), 2)) <= F.col("_eps"))
-               .select(*k, "u", "v").distinct())
-    return edges.unionByName(checked)
-
-
-def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[str] = (),
-                levels: Sequence[int] = (4, 16)) -> DataFrame:
+    dense = cells.where("dense").select(*k, "cell_node", "gx", "gy", "x", "y", "_eps", "_side")
+
+    def boxes(level: int) -> DataFrame:
+        """The occupied parts of every dense cell: place (px, py), bounding box and number of points."""
+        side = F.col("_side") / float(PARTS ** level)
+        return (dense.groupBy(*k, F.col("cell_node").alias("node"), "gx", "gy", "_eps", F.floor(F.col("x") / side).alias("px"), F.floor(F.col("y") / side).alias("py"))
+                .agg(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"), F.count(F.lit(1)).alias("n")))
+
+    box = F.struct("node", "px", "py", "x0", "x1", "y0", "y1", "n")
+    whole = boxes(0)
+    around = (whole.select(*k, "_eps", box.alias("a"), "gx", "gy", _offsets(2).alias("o"))
+              .select(*k, "_eps", "a", (F.col("gx") + F.col("o.dx")).alias("gx"), (F.col("gy") + F.col("o.dy")).alias("gy")))
+    pairs = around.join(whole.select(*k, box.alias("b"), "gx", "gy"), [*k, "gx", "gy"]).where("a.node < b.node")
+    links = None
+    for level in range(FINEST):
+        judged = (pairs.where(_gap(far=False) <= F.col("_eps"))
+                  .select(*k, "_eps", F.col("a.node").alias("u"), F.col("b.node").alias("v"), "a", "b", (_gap(far=True) <= F.col("_eps")).alias("sure"))
+                  .checkpoint(eager=True))
+        sure = judged.where("sure").select(*k, "u", "v").distinct()
+        links = sure if links is None else links.unionByName(sure)
+        unsure = judged.where("not sure").join(sure, [*k, "u", "v"], "left_anti")
+        left = unsure.agg(F.sum(F.col("a.n") * F.col("b.n"))).first()[0]
+        if not left:
+            return links
+        if left <= PAIRS_PER_POINT * dense.count():
+            break
+        parts = boxes(level + 1).select(*k, box.alias("part"), F.col("node").alias("u"), *[F.shiftright(c, 2).alias(c) for c in ("px", "py")])
+        inside = lambda side, node: parts.select(*k, F.col("part").alias(f"{side}_part"), F.col("u").alias(node), F.col("px").alias(f"{side}x"), F.col("py").alias(f"{side}y"))
+        pairs = (_placed(unsure, k).join(inside("a", "u"), [*k, "u", "ax", "ay"]).join(inside("b", "v"), [*k, "v", "bx", "by"])
+                 .select(*k, "_eps", F.col("a_part").alias("a"), F.col("b_part").alias("b")))
+    side = F.col("_side") / float(PARTS ** level)
+    points = lambda end, node: dense.select(*k, F.col("cell_node").alias(node), F.floor(F.col("x") / side).alias(f"{end}x"), F.floor(F.col("y") / side).alias(f"{end}y"),
+                                            F.struct("x", "y").alias(f"{end}_at"))
+    distance = F.sqrt(F.pow(F.col("a_at.x") - F.col("b_at.x"), 2) + F.pow(F.col("a_at.y") - F.col("b_at.y"), 2))
+    close = (_placed(unsure, k).join(points("a", "u"), [*k, "u", "ax", "ay"]).join(points("b", "v"), [*k, "v", "bx", "by"])
+             .where(distance <= F.col("_eps")).select(*k, "u", "v").distinct())
+    return links.unionByName(close)
+
+
+def _placed(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Open pairs of boxes, named by their cells and their places."""
+    return pairs.select(*keys, "_eps", "u", "v", *[F.col(f"{end}.p{c}").alias(f"{end}{c}") for end in "ab" for c in "xy"])
+
+
+def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[str] = ()) -> DataFrame:
     """DBSCAN roles and clusters of weighted locations (keys, loc, weight, x, y).
 
     ``eps`` and ``min_pts`` are columns, so each key may carry its own setting. Locations go to
@@ -248,9 +246,8 @@ def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[st
     * locations of sparse cells (fewer than ``min_pts`` locations each) are paired with every
       location of the 5 x 5 cells around, which bounds those pairs by ``min_pts`` per neighbour;
       these pairs give degrees, links between cells and border assignments;
-    * links between two dense cells are decided on their occupied sub-cells, refined level by level
-      (``levels`` sub-cells per cell side) where rectangle bounds cannot decide
-      (:func:`_dense_cell_links`).
+    * links between two dense cells are decided on the bounding boxes of their points, divided
+      where these cannot decide (:func:`_dense_cell_links`).
 
     The cells holding core locations are then the nodes of the connected components; a node is
     named by the smallest core location in it, so components end up labelled by their smallest
@@ -286,7 +283,7 @@ def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[st
     na = core_node.select(*k, F.col("loc").alias("a"), F.col("node").alias("u"))
     nb = core_node.select(*k, F.col("loc").alias("b"), F.col("node").alias("v"))
     sparse_links = pairs.join(na, [*k, "a"]).join(nb, [*k, "b"]).where(F.col("u") != F.col("v")).select(*k, "u", "v")
-    dense_links = _dense_cell_links(roles, k, levels)
+    dense_links = _dense_cell_links(roles, k)
     comp = connected_components(nodes, sparse_links.unionByName(dense_links), k)
     numbers = _number_per_key(comp, k)
     node_cluster = comp.join(numbers, [*k, "component"]).select(*k, "node", "cluster")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalytics.functions.formatting import hotspot_size, map_link, micro_degree_text, rounded_mean_micro
+from pedalytics.functions.formatting import hotspot_size, map_link
 from pedalytics.operators.clustering import dbscan, grid_dbscan, locations, projected_points
 from pedalytics.operators.numbering import row_number_within
 
@@ -22,10 +22,10 @@ def members(accidents: DataFrame, labels: DataFrame, keys: Sequence[str] = ()) -
                           [*keys, "accident_id"])
 
 
-def _exact_mean(c: str):
-    """Mean of stored coordinates computed in decimals, so the result does not depend on the
-    order in which partial sums meet."""
-    return F.avg(F.col(c).cast("decimal(18,9)")).cast("double")
+def _exact_sum(c: str):
+    """Sum of coordinates as the decimals they are stored as, so neither the order in which partial
+    sums meet nor binary rounding changes it."""
+    return F.sum(F.col(c).try_cast("decimal(22,17)"))
 
 
 def hotspot_summary(members_df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -33,19 +33,17 @@ def hotspot_summary(members_df: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
     The most frequent type ignores nulls and takes the first in binary order on ties; the years
     are the distinct member years in ascending order joined by ', '. Coordinates are also summed
-    as whole millionths of a degree, so the centre used in map links is exact.
+    as decimals (lat_sum, lon_sum), so the centre used in map links is exact.
     """
-    micro_lat = F.round(F.col("lat") * F.lit(1e6)).cast("long")
-    micro_lon = F.round(F.col("lon") * F.lit(1e6)).cast("long")
-    return members_df.groupBy(*keys, "cluster").agg(
+    summary = members_df.groupBy(*keys, "cluster").agg(
         F.count(F.lit(1)).alias("accidents"),
-        _exact_mean("lat").alias("lat"), _exact_mean("lon").alias("lon"),
+        _exact_sum("lat").alias("lat_sum"), _exact_sum("lon").alias("lon_sum"),
         F.count_if(F.col("is_bike") == 1).alias("bike"),
         F.count_if(F.col("is_pedestrian") == 1).alias("pedestrian"),
         F.mode("type_name", deterministic=True).alias("top_type"),
         F.array_join(F.transform(F.array_sort(F.collect_set("year")), lambda y: y.cast("string")), ", ").alias("years"),
-        F.sum(micro_lat).alias("lat_micro"), F.sum(micro_lon).alias("lon_micro"),
     )
+    return summary.withColumns({c: (F.col(f"{c}_sum") / F.col("accidents")).cast("double") for c in ("lat", "lon")})
 
 
 def rank_hotspots(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -61,8 +59,7 @@ def rank_hotspots(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def hotspot_link(summary: DataFrame) -> DataFrame:
     """Adds the map link at the exact mean position, rounded half away from zero to six places."""
-    lat = micro_degree_text(rounded_mean_micro(F.col("lat_micro"), F.col("accidents")))
-    lon = micro_degree_text(rounded_mean_micro(F.col("lon_micro"), F.col("accidents")))
+    lat, lon = (F.round(F.col(c) / F.col("accidents"), 6).cast("string") for c in ("lat_sum", "lon_sum"))
     return summary.withColumn("link", map_link(lat, lon))
 
 
@@ -111,17 +108,12 @@ def parameter_sweep(accidents: DataFrame, eps_values: Sequence[float] = tuple(SW
                     F.coalesce("largest", F.lit(0)).cast("long").alias("largest")))
 
 
-def group_hotspots(accidents: DataFrame, eps_m: float = 25.0, min_pts: int = 3, store: str | None = None) -> DataFrame:
+def group_hotspots(accidents: DataFrame, eps_m: float = 25.0, min_pts: int = 3) -> DataFrame:
     """Hotspots computed separately for bicycle and pedestrian accidents, each group with its own
-    projection and clustering; an accident may belong to both groups. With ``store`` the labels
-    are kept in and reused from that label store."""
+    projection and clustering; an accident may belong to both groups."""
     grp = F.explode(F.array_compact(F.array(F.when(F.col("is_bike") == 1, F.lit("bike")),
                                              F.when(F.col("is_pedestrian") == 1, F.lit("pedestrian")))))
     grouped = accidents.select("*", grp.alias("grp"))
-    if store:
-        from pedalytics.operators.labels_store import dbscan_labels
-        labels = dbscan_labels(grouped, store, eps_m, min_pts, keys=["grp"])
-    else:
-        labels = dbscan(grouped, eps_m, min_pts, keys=["grp"])
+    labels = dbscan(grouped, eps_m, min_pts, keys=["grp"])
     summary = hotspot_summary(members(grouped, labels, ["grp"]), ["grp"])
     return rank_hotspots(summary, ["grp"])

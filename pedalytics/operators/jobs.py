@@ -11,13 +11,16 @@ RUNNING_TEXT = "läuft…"
 
 
 def latest_job_run(job_runs: DataFrame) -> DataFrame:
-    """The newest log row by written_at (ties: greatest run_id, then a non-null result state),
-    with local times, a status text and a success flag. An empty log gives no row.
+    """The newest log row by written_at, with local times, a status text and a success flag.
+
+    Ties go to the greatest run_id, then to a row with a result, then to the latest end; rows that are
+    equal in all that follow the order of their other columns. An empty log gives no row.
 
     Spark keeps the best row per partition and merges them, so the log is never sorted whole.
     """
-    order = [F.col("written_at").desc(), F.col("run_id").desc(), F.col("result_state").asc_nulls_last(),
-             F.col("end_time").desc_nulls_last(), F.col("life_state").asc(), F.col("job_id").asc()]
+    order = [F.col("written_at").desc(), F.col("run_id").desc(), F.col("result_state").isNull(), F.col("end_time").desc_nulls_last(),
+             *[F.col(c).asc_nulls_last() for c in ("life_state", "job_id", "job_name", "result_state", "start_time", "duration_s",
+                                                   "max_data_ts", "rows_added", "rows_total", "error_message")]]
     top = job_runs.orderBy(*order).limit(1)
     return top.select(
         "run_id", "job_id", "job_name", "life_state", "result_state",

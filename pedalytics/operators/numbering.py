@@ -2,46 +2,46 @@
 
 A window without ``partitionBy`` sorts every row in a single task. Instead the rows are range
 partitioned on the order, numbered inside each partition, and shifted by the number of rows in
-the partitions before. Only one count per partition reaches the driver.
+the partitions before. Only one count per partition reaches the driver, and the shifts are joined
+to the rows as a small table.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalytics.session import shared_dir
 
-_PID = "_range_part"
-_LOCAL = "_local_number"
+_PART = "_part"
+_ROW = "_row"
+# monotonically_increasing_id keeps the row's place in its partition in the lower 33 bits
+_ROW_BITS = 33
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _starts(df: DataFrame, part: str) -> DataFrame:
+    """``part`` and ``_start``, the number of rows in the parts before it; one count per part is collected."""
+    counts = sorted((r[part], r["n"]) for r in df.groupBy(part).agg(F.count(F.lit(1)).alias("n")).collect())
+    starts = accumulate((n for _, n in counts), initial=0)
+    return df.sparkSession.createDataFrame([(p, s) for (p, _), s in zip(counts, starts)], f"{part} {df.schema[part].dataType.simpleString()}, _start long")
 
 
 def row_number_global(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Adds ``name`` = 1..n in the given order. Give a total order, or ties number arbitrarily.
 
-    The range-partitioned, locally numbered rows are checkpointed before the partition counts
-    are taken, so that a recomputed partition cannot shift numbers after an executor is lost.
+    One shuffle deals the rows into ranges, each is sorted where it lies, and a row's number is its
+    place there after all earlier ranges. The sorted rows are checkpointed before the ranges are
+    counted, so that a recomputed range cannot shift numbers after an executor is lost.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    ranged = (df.repartitionByRange(_partitions(df), *order)
-              .withColumn(_PID, F.spark_partition_id()))
-    local = ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*order)))
-    local = local.checkpoint(eager=True)
-    counts = sorted((r[_PID], r["n"]) for r in local.groupBy(_PID).agg(F.count("*").alias("n")).collect())
-    starts = [0] + list(accumulate(n for _, n in counts))[:-1]
-    if counts:
-        offsets = F.create_map(*[x for (pid, _), start in zip(counts, starts) for x in (F.lit(pid), F.lit(start))])
-        number = (F.element_at(offsets, F.col(_PID)) + F.col(_LOCAL)).cast("long")
-    else:
-        number = F.col(_LOCAL).cast("long")
-    return local.withColumn(name, number).drop(_PID, _LOCAL)
+    place = F.monotonically_increasing_id()
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("_place", place).checkpoint(eager=True)
+    placed = ranged.withColumns({_PART: F.shiftright("_place", _ROW_BITS), _ROW: F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)})
+    return placed.join(_starts(placed, _PART), _PART).select(*df.columns, (F.col("_start") + F.col(_ROW) + 1).alias(name))
 
 
 def row_number_within(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
@@ -76,10 +76,5 @@ def assign_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
     driver, and the numbered rows never leave their scan tasks. Reading the same stored table
     again gives the same ids, identical rows included. ``df`` must be a Parquet scan.
     """
-    meta = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    sizes = sorted((r["_file"], r["n"]) for r in meta.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect())
-    starts = [0] + list(accumulate(n for _, n in sizes))[:-1]
-    if not sizes:
-        return df.select(F.lit(0).cast("long").alias(name), *df.columns)
-    offsets = F.create_map(*[x for (f, _), s in zip(sizes, starts) for x in (F.lit(f), F.lit(s))])
-    return meta.select((F.element_at(offsets, F.col("_file")) + F.col("_row") + 1).cast("long").alias(name), *df.columns)
+    meta = df.select("*", F.col("_metadata.file_path").alias(_PART), F.col("_metadata.row_index").alias(_ROW))
+    return meta.join(_starts(meta, _PART), _PART).select((F.col("_start") + F.col(_ROW) + 1).alias(name), *df.columns)

@@ -7,6 +7,7 @@ registered under their own names; the test suite runs it in DuckDB and compares.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from pedalytics.session import scratch_path
 from pedalytics.sources.files import export_csv, write_table
 from pedalytics.sources.tables import load
 
+LOG = logging.getLogger("pedalytics")
+
 
 def selected(spark: SparkSession, data_dir: str, **facets) -> DataFrame:
     """The accidents table narrowed by the facet filters (all accidents when none are given)."""
@@ -39,11 +42,15 @@ PER_KM_SQL = """CASE WHEN length_km IS NULL OR length_km = 0 THEN NULL
 def accident_ingest(spark: SparkSession, data_dir: str, counts: Observation | None = None) -> DataFrame:
     """Every accident record as stored, with the accident-type label added.
 
-    The read fails when a declared column is missing. The row count is recorded in ``counts``
-    (an Observation) while the returned frame is computed, so reporting it costs no extra pass.
+    The read fails when a declared column is missing. The row count is logged; it comes from the files'
+    footers, without reading the rows. With an Observation as ``counts`` it is recorded there instead,
+    while the returned frame is computed.
     """
-    out = A.with_type_label(load(spark, data_dir, "accidents"))
-    return out.observe(counts, F.count(F.lit(1)).alias("rows")) if counts is not None else out
+    accidents = load(spark, data_dir, "accidents")
+    if counts is not None:
+        return A.with_type_label(accidents).observe(counts, F.count(F.lit(1)).alias("rows"))
+    LOG.info("accidents: %d rows", accidents.count())
+    return A.with_type_label(accidents)
 
 
 ACCIDENT_INGEST_SQL = f"SELECT *, {TYPE_LABEL_CASE_SQL} AS type_label FROM accidents"

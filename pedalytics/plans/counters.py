@@ -436,16 +436,22 @@ FROM st CROSS JOIN cols LEFT JOIN cells ON cells.station = st.station AND cells.
 def raw_series(spark: SparkSession, data_dir: str, station: str | None = None,
                start: dt.date | None = None, end: dt.date | None = None,
                station_id: int = 1) -> DataFrame:
-    """One station's raw readings in time order; by default the station with id 1."""
-    if station is None:
-        station = _station_name(spark, data_dir, station_id)
+    """One station's raw readings in time order.
+
+    By default that is the station named like id 1 if it has a reading, else the first by name. Only
+    facts of the ids that bear the name are read.
+    """
+    facts, stations = load(spark, data_dir, "count_facts"), load(spark, data_dir, "stations")
     if station is None:
-        return readings(spark, data_dir).where(F.lit(False)).select(
-            F.lit(0).cast("long").alias("seq"), "station", "ts", "day", "riders")
-    return C.raw_series(readings(spark, data_dir), station, start, end)
+        preferred = F.coalesce(F.col("station") == F.lit(_station_name(spark, data_dir, station_id)), F.lit(False))
+        counting = facts.select("station_id").distinct().join(stations, "station_id")
+        station = counting.agg(F.min(F.struct(~preferred, "station"))["station"]).first()[0]
+    ids = [r["station_id"] for r in stations.where(F.col("station") == F.lit(station)).select("station_id").collect()]
+    return C.raw_series(C.join_stations(facts.where(F.col("station_id").isin(ids)), stations), station, start, end)
 
 
 RAW_SERIES_SQL = _with_readings("""
 SELECT row_number() OVER (ORDER BY ts, riders NULLS LAST) AS seq, station, ts, day, riders
-FROM readings WHERE station = (SELECT station FROM stations WHERE station_id = 1)
+FROM readings WHERE station = (SELECT station FROM readings
+  ORDER BY station IS NOT DISTINCT FROM (SELECT station FROM stations WHERE station_id = 1) DESC, station LIMIT 1)
 """)

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pedalytics.operators import clustering as CL
 from pedalytics.operators import hotspots as H
 from pedalytics.operators.accidents import filter_accidents
-from pedalytics.operators.labels_store import dbscan_labels
-from pedalytics.session import scratch_path, state_dir
+from pedalytics.session import scratch_path
 from pedalytics.sources.files import export_csv
 from pedalytics.sources.tables import load
 
@@ -25,15 +24,9 @@ def _accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "accidents")
 
 
-def _store(spark: SparkSession, data_dir: str) -> str:
-    """The label store of a data folder: labels are reused while accidents and settings match."""
-    return state_dir(spark, "hotspot_labels", data_dir)
-
-
 def dbscan(spark: SparkSession, data_dir: str, eps_m: float = 25.0, min_pts: int = 3) -> DataFrame:
     """DBSCAN cluster and core flag of every accident."""
-    return dbscan_labels(_accidents(spark, data_dir), _store(spark, data_dir), eps_m, min_pts).select(
-        "accident_id", "cluster", "is_core")
+    return CL.dbscan(_accidents(spark, data_dir), eps_m, min_pts)
 
 
 def neighbor_pairs(spark: SparkSession, data_dir: str, eps_m: float = 25.0) -> DataFrame:
@@ -43,8 +36,7 @@ def neighbor_pairs(spark: SparkSession, data_dir: str, eps_m: float = 25.0) -> D
 
 def _summary(spark: SparkSession, data_dir: str, eps_m: float = 25.0, min_pts: int = 3, **facets):
     acc = filter_accidents(_accidents(spark, data_dir), **facets)
-    labels = dbscan_labels(acc, _store(spark, data_dir), eps_m, min_pts)
-    m = H.members(acc, labels)
+    m = H.members(acc, CL.dbscan(acc, eps_m, min_pts))
     return m, H.hotspot_summary(m)
 
 
@@ -68,7 +60,7 @@ def hotspot_year_counts(spark: SparkSession, data_dir: str, eps_m: float = 25.0,
 
 def hotspots_by_group(spark: SparkSession, data_dir: str, eps_m: float = 25.0, min_pts: int = 3) -> DataFrame:
     """Hotspot summaries computed separately for bicycle and pedestrian accidents."""
-    return H.group_hotspots(_accidents(spark, data_dir), eps_m, min_pts, _store(spark, data_dir)).select(
+    return H.group_hotspots(_accidents(spark, data_dir), eps_m, min_pts).select(
         "grp", "cluster", "rank", "accidents", "lat", "lon", "years")
 
 
@@ -144,8 +136,7 @@ FROM xy a JOIN xy b ON sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2)) <= 25.0
 def _summary_sql(lab: str, source: str, group_by: str = "") -> str:
     g = f"{group_by}, " if group_by else ""
     return f"""
-SELECT {g}m.cluster, count(*) AS accidents, CAST(avg(CAST(m.lat AS DECIMAL(18,9))) AS DOUBLE) AS lat,
-       CAST(avg(CAST(m.lon AS DECIMAL(18,9))) AS DOUBLE) AS lon,
+SELECT {g}m.cluster, count(*) AS accidents, avg(m.lat) AS lat, avg(m.lon) AS lon,
        count(*) FILTER (WHERE m.is_bike = 1) AS bike, count(*) FILTER (WHERE m.is_pedestrian = 1) AS pedestrian,
        (SELECT t.type_name FROM ({source}) t JOIN {lab} l2 ON l2.accident_id = t.accident_id
         WHERE l2.cluster = m.cluster AND t.type_name IS NOT NULL
@@ -210,9 +201,10 @@ HOTSPOT_PARAMETER_SWEEP_SQL = _sweep_sql()
 
 ACCIDENT_HOTSPOT_REPORT_SQL = ("WITH RECURSIVE" + dbscan_ctes("", "SELECT * FROM accidents")
                                + ",\nsumm AS (" + _summary_sql("lab", "SELECT * FROM accidents") + """),
-micro AS (SELECT l.cluster, sum(CAST(round(a.lat * 1e6) AS HUGEINT)) AS slat, sum(CAST(round(a.lon * 1e6) AS HUGEINT)) AS slon,
-                 count(*) AS n
-          FROM lab l JOIN accidents a USING (accident_id) WHERE l.cluster > 0 GROUP BY l.cluster),
+exact AS (SELECT *, CAST(CAST(CAST(lat AS VARCHAR) AS DECIMAL(19,15)) * 1000000000000000 AS HUGEINT) AS ilat,
+                 CAST(CAST(CAST(lon AS VARCHAR) AS DECIMAL(19,15)) * 1000000000000000 AS HUGEINT) AS ilon FROM accidents),
+micro AS (SELECT l.cluster, sum(ilat) AS slat, sum(ilon) AS slon, 1000000000::HUGEINT * count(*) AS n
+          FROM lab l JOIN exact USING (accident_id) WHERE l.cluster > 0 GROUP BY l.cluster),
 r AS (SELECT cluster, sign(slat) * ((abs(slat) * 2 + n) // (2 * n)) AS qlat, sign(slon) * ((abs(slon) * 2 + n) // (2 * n)) AS qlon FROM micro),
 t AS (SELECT cluster,
         CASE WHEN qlat < 0 THEN '-' ELSE '' END || CAST(abs(qlat) // 1000000 AS VARCHAR) || '.' || lpad(CAST(abs(qlat) % 1000000 AS VARCHAR), 6, '0') AS lat_t,

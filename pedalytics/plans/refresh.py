@@ -157,8 +157,8 @@ def _local_sql(c: str) -> str:
 
 LATEST_JOB_RUN_SQL = f"""
 WITH top AS (SELECT * FROM job_runs
-             ORDER BY written_at DESC, run_id DESC, result_state ASC NULLS LAST, end_time DESC NULLS LAST,
-                      life_state ASC, job_id ASC LIMIT 1)
+             ORDER BY written_at DESC, run_id DESC, result_state IS NULL, end_time DESC NULLS LAST,
+                      life_state, job_id, job_name, result_state, start_time, duration_s, max_data_ts, rows_added, rows_total, error_message LIMIT 1)
 SELECT run_id, job_id, job_name, life_state, result_state, {_local_sql('start_time')} AS start_time,
        {_local_sql('end_time')} AS end_time, duration_s, {_local_sql('max_data_ts')} AS max_data_ts,
        rows_added, rows_total, error_message, {_local_sql('written_at')} AS written_at,

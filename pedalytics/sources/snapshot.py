@@ -99,7 +99,7 @@ def publish_snapshot(readings: DataFrame, target: str, job_name: str = "readings
                 "duration_s": duration}
     except Exception as err:
         _append_record(spark, [(version, job_name, "TERMINATED", "FAILED", started, _utcnow(),
-                                time.monotonic() - t0, None, None, str(err)[:2000], _utcnow())], JOB_LOG,
+                                time.monotonic() - t0, None, None, str(err), _utcnow())], JOB_LOG,
                        f"{base}/job_log")
         raise
 
@@ -139,5 +139,5 @@ def load_with_fallback(sources: Sequence[tuple[str, Callable[[], DataFrame]]]) -
                 continue
             return df.withColumn("data_source", F.lit(name))
         except Exception as err:
-            reasons.append(f"{name}: {type(err).__name__}: {str(err).splitlines()[0][:200]}")
+            reasons.append(f"{name}: {type(err).__name__}: {err}")
     raise NoSourceError("no readings source could be used; tried " + "; ".join(reasons))

@@ -4,13 +4,17 @@ Both jobs read the facts with Structured Streaming's file source, which remember
 checkpoint which files were processed, and write each micro-batch through ``foreachBatch``:
 
 * the batch's output goes to a fresh folder ``data/batch=<id>/attempt=<uuid>``;
-* only after that write succeeds is a commit record appended to ``commits/``.
+* only after that write succeeds is a commit record appended to the commit log.
 
 Readers take exactly the committed attempts, one per batch. A batch replayed
 after a crash finds its commit and is skipped, or, if the crash came before the commit, writes a
 new attempt; files of an uncommitted attempt are never read. So a stop at any point followed by a
 restart neither loses nor duplicates rows, and nothing is deleted.
 
+The log is kept in groups of ``GROUP`` batches. The first batch of a new group brings everything
+committed so far together in one table, which the group's first record names. Readers and later
+batches need the newest group alone, so their cost doesn't grow with the number of batches.
+
 No watermark is used: late facts, however late, are ingested like any other.
 """
 
@@ -27,8 +31,11 @@ from pyspark.sql import types as T
 from pedalytics.operators.counters import join_stations
 from pedalytics.schemas import COUNT_FACTS, READINGS
 
+GROUP = 100
+
 COMMITS = T.StructType([
     T.StructField("batch_id", T.LongType()),
+    T.StructField("merged", T.BooleanType()),
     T.StructField("attempt", T.StringType()),
     T.StructField("rows_added", T.LongType()),
     T.StructField("rows_total", T.LongType()),
@@ -49,74 +56,125 @@ def fact_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def check_delivered(spark: SparkSession, source: str, target: str) -> None:
-    """Fail if a file that an earlier run has seen has another size now; log the sizes of new ones.
+    """Fail if a file that an earlier run has seen has changed in size or time; log new files.
 
     A file stream reads each path once, so rows that a file gains later would be missed without a word.
     """
     log = f"{target.rstrip('/')}/files"
     now = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source)
-           .select("path", "length"))
+           .select("path", "length", F.unix_millis("modificationTime").alias("modified")))
     spark.createDataFrame([], now.schema).write.mode("append").json(log)
-    seen = spark.read.schema(now.schema).json(log).withColumnRenamed("length", "seen").checkpoint(eager=True)
-    changed = now.join(seen, "path").where("length != seen").select("path").first()
+    seen = spark.read.schema(now.schema).json(log).withColumnsRenamed({"length": "old_length", "modified": "old_modified"}).checkpoint(eager=True)
+    changed = now.join(seen, "path").where("length != old_length or modified != old_modified").select("path").first()
     if changed:
         raise ChangedFile(f"{changed['path']} has changed since it was read; rebuild {target} in a new folder")
     now.join(seen, "path", "left_anti").write.mode("append").json(log)
 
 
-def commits(spark: SparkSession, target: str) -> DataFrame:
-    """One commit record per batch under ``target`` (empty when none).
+def _log_path(target: str, group: int) -> str:
+    return f"{target.rstrip('/')}/commits" + (f"-{group}" if group else "")
+
+
+def _log(spark: SparkSession, target: str, group: int) -> DataFrame | None:
+    """The commit records of a group, or None before it has any.
 
     A batch is committed once; should two records ever exist, the one with the smaller attempt id
     is used, so every reader picks the same complete attempt.
     """
-    path = f"{target.rstrip('/')}/commits"
     try:
-        log = spark.read.schema(COMMITS).json(path, mode="FAILFAST")
+        log = spark.read.schema(COMMITS).json(_log_path(target, group), mode="FAILFAST")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], COMMITS)
-    first = log.groupBy("batch_id").agg(F.min_by(F.struct(*[c for c in COMMITS.fieldNames()]), "attempt").alias("c"))
+        return None
+    merged = F.coalesce("merged", F.lit(False))
+    first = log.groupBy("batch_id", merged.alias("merged")).agg(F.min_by(F.struct(*COMMITS.names), "attempt").alias("c"))
     return first.select("c.*")
 
 
+def _newest_group(spark: SparkSession, target: str) -> int:
+    """Number of the newest group. Groups follow each other without gaps, so few of them are looked up."""
+    low, high = 0, 1
+    while _log(spark, target, high) is not None:
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if _log(spark, target, middle) is not None else (low, middle)
+    return low
+
+
+def commits(spark: SparkSession, target: str) -> DataFrame:
+    """The commit record of every batch under ``target``, of all groups (empty when there is none)."""
+    logs = [_log(spark, target, group) for group in range(_newest_group(spark, target) + 1)]
+    every = spark.createDataFrame([], COMMITS)
+    for log in logs:
+        every = every if log is None else every.unionByName(log.where("merged is not true"))
+    return every
+
+
+def _data(spark: SparkSession, target: str, records: list, schema: T.StructType) -> DataFrame:
+    """The rows that commit records name: at most one merged table and the batches of one group."""
+    folder = {True: "merged", False: "batch"}
+    paths = [f"{target.rstrip('/')}/data/{folder[bool(r['merged'])]}={r['batch_id']}/attempt={r['attempt']}" for r in records]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def committed_data(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Union of the committed attempt folders, read with ``schema``."""
-    base = target.rstrip("/")
-    rows = commits(spark, target).select("batch_id", "attempt").collect()
-    paths = [f"{base}/data/batch={r['batch_id']}/attempt={r['attempt']}" for r in rows]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    """All committed rows, read with ``schema``."""
+    log = _log(spark, target, _newest_group(spark, target))
+    return _data(spark, target, log.collect() if log is not None else [], schema)
+
+
+def _append(spark: SparkSession, target: str, group: int, record: dict) -> None:
+    row = spark.createDataFrame([tuple(record[c] for c in COMMITS.names)], COMMITS)
+    row.coalesce(1).write.mode("append").json(_log_path(target, group))
+
+
+def _start_group(spark: SparkSession, target: str, group: int, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]) -> list:
+    """Brings all rows committed before ``group`` together in one table and opens the group with it."""
+    last = _newest_group(spark, target)
+    log = _log(spark, target, last)
+    records = log.collect() if log is not None else []
+    merged = {"batch_id": group, "merged": True, "attempt": uuid.uuid4().hex, "rows_added": 0,
+              "rows_total": _total(records), "max_data_ts": _latest(records)}
+    merge(_data(spark, target, records, schema)).write.mode("errorifexists").parquet(
+        f"{target.rstrip('/')}/data/merged={group}/attempt={merged['attempt']}")
+    _append(spark, target, group, merged)
+    return [merged]
+
 
+def _total(records: list) -> int:
+    return max((r["rows_total"] for r in records), default=0)
 
-def _commit_batch(target: str, transform: Callable[[DataFrame], DataFrame], stats: Callable[[DataFrame], list]):
-    base = target.rstrip("/")
 
+def _latest(records: list):
+    return max((r["max_data_ts"] for r in records if r["max_data_ts"] is not None), default=None)
+
+
+def _commit_batch(target: str, schema: T.StructType, transform: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+                  stats: list):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = commits(spark, target)
-        if done.where(F.col("batch_id") == batch_id).limit(1).count():
+        spark, group = batch.sparkSession, batch_id // GROUP
+        log = _log(spark, target, group)
+        # a group holds few records: one merged table and its batches
+        records = log.collect() if log is not None else _start_group(spark, target, group, schema, merge)
+        if any(r["batch_id"] == batch_id and not r["merged"] for r in records):
             return
-        prev = done.agg(F.sum("rows_added").alias("total"), F.max("max_data_ts").alias("max_ts")).first()
         attempt = uuid.uuid4().hex
-        obs = Observation(f"batch_{batch_id}_{attempt[:8]}")
-        out = transform(batch).observe(obs, *stats(batch))
-        out.write.mode("errorifexists").parquet(f"{base}/data/batch={batch_id}/attempt={attempt}")
-        s = obs.get
-        added = int(s.get("rows") or 0)
-        total = int(prev["total"] or 0) + added
-        max_ts = max([t for t in (prev["max_ts"], s.get("max_ts")) if t is not None], default=None)
-        (spark.createDataFrame([(batch_id, attempt, added, total, max_ts)], COMMITS)
-         .coalesce(1).write.mode("append").json(f"{base}/commits"))
+        seen = Observation(f"batch_{batch_id}_{attempt[:8]}")
+        transform(batch).observe(seen, *stats).write.mode("errorifexists").parquet(
+            f"{target.rstrip('/')}/data/batch={batch_id}/attempt={attempt}")
+        added = int(seen.get.get("rows") or 0)
+        latest = [t for t in (_latest(records), seen.get.get("max_ts")) if t is not None]
+        _append(spark, target, group, {"batch_id": batch_id, "merged": False, "attempt": attempt, "rows_added": added,
+                                       "rows_total": _total(records) + added, "max_data_ts": max(latest, default=None)})
 
     return handle
 
 
 def _run(stream: DataFrame, target: str, handler, checkpoint: str | None) -> None:
     # an empty append creates the commit log folder, so reading it never hits a missing path
-    stream.sparkSession.createDataFrame([], COMMITS).write.mode("append").json(f"{target.rstrip('/')}/commits")
+    stream.sparkSession.createDataFrame([], COMMITS).write.mode("append").json(_log_path(target, 0))
     cp = checkpoint or f"{target.rstrip('/')}/_checkpoint"
     q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", cp).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -133,10 +191,8 @@ def incremental_refresh(facts: DataFrame, stations: DataFrame, target: str, chec
     def transform(batch: DataFrame) -> DataFrame:
         return join_stations(batch, stations)
 
-    def stats(_batch: DataFrame) -> list:
-        return [F.count(F.lit(1)).alias("rows"), F.max("ts").alias("max_ts")]
-
-    _run(facts, target, _commit_batch(target, transform, stats), checkpoint)
+    stats = [F.count(F.lit(1)).alias("rows"), F.max("ts").alias("max_ts")]
+    _run(facts, target, _commit_batch(target, READINGS, transform, lambda merged: merged, stats), checkpoint)
     return committed_data(facts.sparkSession, target, READINGS)
 
 
@@ -152,22 +208,19 @@ def stream_daily_totals(facts: DataFrame, stations: DataFrame, target: str, chec
 
     Every batch contributes partial sums per station and day, committed like the snapshot. The
     current totals are the sum of all committed partials, so a late fact simply adds to its day,
-    and no unbounded streaming state is kept.
+    and no unbounded streaming state is kept. Partials brought together are summed, so they stay at
+    one row per station and day.
     """
     def transform(batch: DataFrame) -> DataFrame:
         r = join_stations(batch, stations).where(F.col("riders").isNotNull())
         return r.groupBy("station", "day").agg(F.sum("riders").alias("total"))
 
-    def stats(_batch: DataFrame) -> list:
-        return [F.count(F.lit(1)).alias("rows"), F.max("day").cast("timestamp_ntz").alias("max_ts")]
-
-    _run(facts, target, _commit_batch(target, transform, stats), checkpoint)
-    return daily_totals_from_partials(facts.sparkSession, target)
-
+    def summed(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("station", "day").agg(F.sum("total").alias("total"))
 
-def daily_totals_from_partials(spark: SparkSession, target: str) -> DataFrame:
-    return (committed_data(spark, target, DAILY_PARTIALS)
-            .groupBy("station", "day").agg(F.sum("total").alias("total")))
+    stats = [F.count(F.lit(1)).alias("rows"), F.max("day").cast("timestamp_ntz").alias("max_ts")]
+    _run(facts, target, _commit_batch(target, DAILY_PARTIALS, transform, summed, stats), checkpoint)
+    return summed(committed_data(facts.sparkSession, target, DAILY_PARTIALS))
 
 
 def batch_log(spark: SparkSession, target: str) -> DataFrame:

@@ -12,8 +12,11 @@ from pedalytics.operators import counters as C
 from pedalytics.operators import streets as S
 from pedalytics.operators.assignment import assign_streets
 from pedalytics.operators.clustering import cluster_locations, grid_dbscan, location_pairs
-from pedalytics.operators.hotspots import hotspot_summary
-from pedalytics.schemas import ACCIDENTS, READINGS, STREET_GEOMETRY
+from pedalytics.operators.hotspots import hotspot_link, hotspot_summary
+from pedalytics.operators.jobs import latest_job_run
+from pedalytics.plans.accidents import accident_ingest
+from pedalytics.plans.counters import raw_series
+from pedalytics.schemas import ACCIDENTS, COUNT_FACTS, JOB_RUNS, READINGS, STATIONS, STREET_GEOMETRY
 from pedalytics.sources.snapshot import EmptySnapshotError, publish_snapshot, read_snapshot
 
 
@@ -206,3 +209,34 @@ def test_empty_snapshot_keeps_previous(spark, scratch):
     with pytest.raises(EmptySnapshotError):
         publish_snapshot(three.where(F.lit(False)), target)
     assert read_snapshot(spark, target).count() == 3
+
+
+def test_hotspot_link_uses_the_exact_mean(spark):
+    # the mean latitude is 49.4000004999..., just below a tie of its seventh decimal; single values round up
+    at = [(49.4000005, 8.4000004), (49.4000005, 8.4000004), (49.40000049, 8.4000009)]
+    members = spark.createDataFrame([(1, lat, lon, 1, 0, "t", 2024) for lat, lon in at],
+                                    "cluster int, lat double, lon double, is_bike int, is_pedestrian int, type_name string, year int")
+    link = hotspot_link(hotspot_summary(members)).collect()[0]["link"]
+    assert link == "https://www.openstreetmap.org/?mlat=49.400000&mlon=8.400001#map=18/49.400000/8.400001"
+
+
+def test_newest_job_run_on_ties(spark):
+    at = dt.datetime(2024, 5, 1)
+    run = lambda state, end, job=1, name="j": (7, job, name, "TERMINATED", state, at, end, None, None, None, None, None, at)
+    rows = [run(None, at), run("FAILED", at), run("SUCCESS", at + dt.timedelta(hours=1), name="k"), run("SUCCESS", at + dt.timedelta(hours=1), name="l"), run("CANCELED", None)]
+    got = latest_job_run(spark.createDataFrame(rows, JOB_RUNS)).collect()[0]
+    assert (got["result_state"], got["job_name"], got["ok"]) == ("SUCCESS", "k", True)
+
+
+def test_default_series_without_readings_of_the_first_station(spark, tmp_path):
+    at = dt.datetime(2024, 5, 1)
+    spark.createDataFrame([(1, "Z", None, None), (2, "B", None, None), (3, "B", None, None), (4, "A", None, None)], STATIONS).write.parquet(f"{tmp_path}/stations.parquet")
+    spark.createDataFrame([(2, at, 1.0, at), (3, at, None, at), (9, at, 1.0, at)], COUNT_FACTS).write.parquet(f"{tmp_path}/count_facts.parquet")
+    assert [(r["seq"], r["station"], r["riders"]) for r in raw_series(spark, str(tmp_path)).orderBy("seq").collect()] == [(1, "B", 1.0), (2, "B", None)]
+
+
+def test_ingest_logs_its_row_count(spark, tmp_path, caplog):
+    spark.createDataFrame([(i,) + (None,) * 14 for i in range(3)], ACCIDENTS).write.parquet(f"{tmp_path}/accidents.parquet")
+    with caplog.at_level("INFO", logger="pedalytics"):
+        accident_ingest(spark, str(tmp_path))
+    assert "accidents: 3 rows" in caplog.text

@@ -255,6 +255,34 @@ def test_a_fact_file_delivered_again_with_more_rows_stops_the_refresh(spark, scr
         refresh.incremental_refresh(spark, d, f"{scratch}/a")
 
 
+def test_many_batches_are_brought_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ST, "GROUP", 2)
+    d = _as_folder(spark, f"{scratch}/data", 7)
+    stations = spark.read.schema(STATIONS).parquet(f"{d}/stations.parquet")
+    stream = lambda: ST.fact_stream(spark, f"{d}/count_facts.parquet", max_files_per_trigger=1)
+    want = C.join_stations(spark.read.schema(COUNT_FACTS).parquet(f"{d}/count_facts.parquet"), stations)
+    got = ST.incremental_refresh(stream(), stations, f"{scratch}/a")
+    assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # seven batches in groups of two: the newest group holds one merged table and the last batch
+    folders = {os.path.basename(os.path.dirname(os.path.dirname(f))) for f in got.inputFiles()}
+    assert folders == {"merged=3", "batch=6"}
+    log = ST.batch_log(spark, f"{scratch}/a").orderBy("batch_id").collect()
+    assert [r["batch_id"] for r in log] == list(range(7))
+    assert log[-1]["rows_total"] == sum(r["rows_added"] for r in log) == want.count()
+    totals, daily = ST.stream_daily_totals(stream(), stations, f"{scratch}/b"), C.daily_totals(want)
+    assert totals.exceptAll(daily).count() == 0 and daily.exceptAll(totals).count() == 0
+
+
+def test_a_fact_file_of_equal_size_with_new_content_stops_the_refresh(spark, scratch):
+    d = _as_folder(spark, f"{scratch}/data", 1)
+    refresh.incremental_refresh(spark, d, f"{scratch}/a")
+    part = next(f for f in os.listdir(f"{d}/count_facts.parquet") if f.endswith(".parquet"))
+    later = os.stat(f"{d}/count_facts.parquet/{part}").st_mtime + 60
+    os.utime(f"{d}/count_facts.parquet/{part}", (later, later))
+    with pytest.raises(ST.ChangedFile):
+        refresh.incremental_refresh(spark, d, f"{scratch}/a")
+
+
 def test_a_damaged_commit_log_is_an_error(spark, scratch):
     d = _as_folder(spark, f"{scratch}/data", 1)
     refresh.incremental_refresh(spark, d, f"{scratch}/a")
@@ -295,7 +323,7 @@ def plan_text(df):
 from test_empty import JOBS as ALL_JOBS
 
 # global aggregates end in one partition, after each task has reduced its rows to one
-ONE_ROW_AGGREGATES = {"data_freshness", "station_overview_panel"}
+ONE_ROW_AGGREGATES = {"data_freshness", "station_overview_panel", "cycling_trend_index"}
 
 
 @pytest.mark.parametrize("name", sorted(ALL_JOBS))

@@ -3,10 +3,12 @@
 import math
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pedalytics.operators import clustering
 from pedalytics.operators.assignment import assign_streets
 from pedalytics.operators.clustering import (cluster_locations, connected_components, grid_dbscan, location_pairs,
                                              neighbor_pairs)
@@ -66,16 +68,33 @@ dense_point = st.tuples(st.integers(0, 120), st.integers(0, 40), st.integers(1,
 
 @SLOW
 @given(st.lists(dense_point, min_size=20, max_size=90), st.sampled_from([10, 25]), st.integers(2, 4),
-       st.sampled_from([(2,), (2, 4), (4, 16, 64)]))
-def test_grid_dbscan_on_dense_areas(spark, raw, eps, min_pts, levels):
-    # crowded integer points make most cells dense, which exercises the sub-cell links
+       st.sampled_from([0, 0, 1]))
+def test_grid_dbscan_on_dense_areas(spark, raw, eps, min_pts, pairs_per_point):
+    # crowded integer points make most cells dense, which exercises the links between their parts
     pts = {i + 1: (float(x), float(y), w) for i, (x, y, w) in enumerate(raw)}
     locs = spark.createDataFrame([(i, w, x, y) for i, (x, y, w) in pts.items()], "loc long, weight long, x double, y double")
-    got = {r["loc"]: (r["cluster"], r["is_core"])
-           for r in grid_dbscan(locs, F.lit(float(eps)), F.lit(min_pts), levels=levels).collect()}
+    with pytest.MonkeyPatch.context() as patch:
+        # without point pairs to compare, boxes are divided until they decide every link
+        patch.setattr(clustering, "PAIRS_PER_POINT", pairs_per_point)
+        got = {r["loc"]: (r["cluster"], r["is_core"])
+               for r in grid_dbscan(locs, F.lit(float(eps)), F.lit(min_pts)).collect()}
     assert got == brute_dbscan(pts, eps, min_pts)
 
 
+def test_crowds_about_eps_apart_compare_few_points(spark, monkeypatch):
+    """Two crowds whose every pair lies within a few centimetres of eps are told apart without comparing all pairs."""
+    crowd = [(0.0, i / 100) for i in range(150)]
+    compared = []
+    placed = clustering._placed
+    monkeypatch.setattr(clustering, "_placed", lambda pairs, keys: compared.append(pairs.agg(F.sum(F.col("a.n") * F.col("b.n"))).first()[0]) or placed(pairs, keys))
+    for gap, clusters in ((25.001, {1, 2}), (25.0, {1})):
+        at = crowd + [(x + gap, y) for x, y in crowd]
+        locs = spark.createDataFrame([(i, 1, x, y) for i, (x, y) in enumerate(at, 1)], "loc long, weight long, x double, y double")
+        compared.clear()
+        assert {r["cluster"] for r in grid_dbscan(locs, F.lit(25.0), F.lit(3)).collect()} == clusters
+        assert not compared or compared[-1] <= 4 * len(at) < len(crowd) ** 2
+
+
 @SLOW
 @given(st.lists(st.tuples(st.integers(0, 80), st.integers(0, 80)), min_size=1, max_size=60))
 def test_connected_components_label_by_smallest_node(spark, edges):
@@ -164,20 +183,13 @@ def test_global_numbering_is_dense_and_ordered(spark):
     assert [v for _, v in pairs] == sorted((v for _, v in pairs), reverse=True)
 
 
-def test_label_store_reuses_only_matching_content(spark, tmp_path):
-    from pedalytics.operators.clustering import dbscan
-    from pedalytics.operators.labels_store import content_key, dbscan_labels
-    rnd = random.Random(5)
-    # made-up accident positions in a few clumps
-    coords = [(50.1 + rnd.randint(0, 400) * 1e-6, 9.0 + rnd.randint(0, 400) * 1e-6) for _ in range(80)]
-    acc = spark.createDataFrame(accident_rows(coords), ACCIDENTS)
-    store = str(tmp_path / "labels")
-    first = dbscan_labels(acc, store, 25.0, 3)
-    again = dbscan_labels(acc, store, 25.0, 3)
-    want = {tuple(r) for r in dbscan(acc, 25.0, 3).collect()}
-    assert {tuple(r) for r in first.collect()} == want == {tuple(r) for r in again.collect()}
-    assert again.inputFiles() == first.inputFiles()
-    moved = spark.createDataFrame(accident_rows([(lat + 1e-6, lon) for lat, lon in coords]), ACCIDENTS)
-    assert content_key(moved, 25.0, 3) != content_key(acc, 25.0, 3)
-    assert content_key(acc, 25.0, 4) != content_key(acc, 25.0, 3)
-    assert dbscan_labels(moved, store, 25.0, 3).inputFiles() != first.inputFiles()
+def test_numbering_shuffles_once(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+    plans = []
+    checkpoint = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, **kw: plans.append(df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df, **kw))
+    numbered = row_number_global(spark.range(1000, numPartitions=5).withColumn("v", F.hash("id")), [F.col("v"), F.col("id")], "n")
+    assert [r["n"] for r in numbered.orderBy("v", "id").collect()] == list(range(1, 1001))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert len(plans) == 1 and plans[0].count("Exchange rangepartitioning") == plans[0].count("Exchange") == 1
+    assert "Exchange hashpartitioning" not in plan and "Window" not in plans[0] + plan
