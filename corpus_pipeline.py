@@ -17,40 +17,57 @@ from pedalytics.llm.personal import mask_personal_data
 from pedalytics.llm.text import without_ids
 from pedalytics.session import scratch_path
 
+# A text that the best of the learned languages claims with less is in none of them.
+LEAST_SCORE = 0.3
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language, such as empty ones and those without a letter.
+    """Drop documents in no recognisable language, and name the language of those that don't state it.
 
-    Where no document names its language, there is none to learn, and all texts with a letter stay.
+    Null texts, texts without a letter and texts that no learned language claims with a score of
+    ``LEAST_SCORE`` go. Where no document names its language, there is none to learn, and all texts
+    with a letter stay as they are. Repeated rows are judged alike.
     """
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_lang", language(F.col("text"), model)["lang"])
-    return found.where(F.col("_lang") != UNKNOWN).select(*docs.columns)
+    found = docs.withColumn("_found", language(F.col("text"), model))
+    known = found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE))
+    return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    Texts without words form one group. Repeated rows of a document that stays all stay, as do rows
+    without doc_id.
+    """
     return without_ids(docs, near_duplicates(docs).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a substantial part."""
+    """Drop documents of which benchmark passages make up a substantial part.
+
+    Null and empty texts hold no passage and stay, as do rows without doc_id.
+    """
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
     return without_ids(docs, contamination(docs, benchmark).where("contaminated"))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put placeholders in place of personal data, and count the characters anew."""
+    """Put placeholders in place of personal data, and count the characters anew. Null texts stay null."""
     masked = docs.withColumn("text", mask_personal_data(F.col("text")))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the final mix, with the number of times each is to be read."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id")
+    """The documents of the final mix, with ``copies``, the number of times each is to be read.
+
+    Rows that repeat a doc_id stay single rows with the same number of copies, as do rows without one.
+    A column of that name in ``docs`` is replaced.
+    """
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    return docs.drop("copies").join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
 STAGES = [
