@@ -11,7 +11,6 @@ together are one matrix of n-grams by languages. Scoring a batch of texts is one
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,11 +23,15 @@ from pyspark.sql import functions as F
 LONGEST = 3
 BUCKETS = 1 << 14
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters in lower case; every other ASCII character separates words.
 LETTERS = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter of any script; digits, fractions and signs are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def presence(text: str) -> np.ndarray:
     """Which hashed n-grams a whole text contains, as a vector of length 1."""
     words = b" ".join(text.encode("utf-8", "replace").translate(LETTERS).split())
@@ -52,7 +55,7 @@ class LanguageModel:
         """Language and score of every text."""
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         if self.languages:
-            known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if has_letter(t)]
             for at in range(0, len(known), batch):
                 part = known[at:at + batch]
                 x = np.stack([presence(texts[i]) for i in part]) @ self.weights[:-1] + self.weights[-1]
@@ -101,7 +104,7 @@ def train(docs: DataFrame, per_language: int = 400, landmarks: int = 256, ridge:
     @F.pandas_udf("binary")
     def vector(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for series in texts:
-            yield pd.Series([np.packbits(presence(t) > 0).tobytes() if LETTER.search(t) else None for t in series], dtype=object)
+            yield pd.Series([np.packbits(presence(t) > 0).tobytes() if has_letter(t) else None for t in series], dtype=object)
 
     sample = (docs.where("lang is not null and text is not null").where(place < F.element_at(share, F.col("lang")))
               .select(place.alias("place"), "lang", vector("text").alias("vector")).where("vector is not null").collect())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,7 +54,8 @@ SPELLED = re.compile(rf"(?<![^\W_]){_NAME}(?:(?:[ -]|,[ ]|[ ]?\.[ ]?|[ ]dot[ ]){
 SPELLED_PART = re.compile(rf"({_NAME})(?![^\W_])([ -]|,[ ])?", re.I)
 
 _LABEL = r"[A-Za-z0-9-]+"
-BRACKETED = re.compile(r"[ ]*(?:\[[ ]*(at|arroba|arobase|@|dot|punkt|punto|point|\.)[ ]*\]|\([ ]*(at|arroba|arobase|@|dot|punkt|punto|point|\.)[ ]*\)"
+# A match takes in the spaces around it, and never begins inside a run of spaces.
+BRACKETED = re.compile(r"(?:(?<![ ])[ ]++)?(?:\[[ ]*(at|arroba|arobase|@|dot|punkt|punto|point|\.)[ ]*\]|\([ ]*(at|arroba|arobase|@|dot|punkt|punto|point|\.)[ ]*\)"
                        r"|\{[ ]*(at|arroba|arobase|@|dot|punkt|punto|point|\.)[ ]*\}|<[ ]*(at|arroba|arobase|@|dot|punkt|punto|point|\.)[ ]*>)[ ]*", re.I)
 # Bare words count only together: a name, "at", and a domain whose parts are joined by "dot".
 SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])(?:[ ]at[ ]|[ ]@[ ]|@){_LABEL}(?:(?:[ ]dot[ ]|[ ]\.[ ]|\.){_LABEL})*(?:[ ]dot[ ]|[ ]\.[ ]){_LABEL}"
@@ -71,8 +73,8 @@ PLACING = frozenset("""
     post posted price prices project published read register registered released report see seen shop sign signup site sold source start starts store stored
     team them there these this tickets today tool up us video visit was watch website were work worked working works you
 """.split())
-SPOKEN_NAME = re.compile(r"[A-Za-z0-9_%+-]+(?:[ ]dot[ ][A-Za-z0-9_%+-]+)+\Z", re.I)
-DOTTED_NUMBERS = re.compile(r"[0-9]+(?:(?:[ ]dot[ ]|\.)[0-9]+){3}", re.I)
+NAME_PART = frozenset(LOCAL_PART.replace(".", ""))
+DOTTED_NUMBERS = re.compile(r"(?<![0-9])[0-9]++(?:(?:[ ]dot[ ]|\.)[0-9]+){3}", re.I)
 SPOKEN_SIGN = re.compile(r"[ ](at|dot|@|\.)[ ]", re.I)
 
 
@@ -162,11 +164,28 @@ def _follows_name(m: re.Match) -> bool:
     ending = m[0].rpartition(".")[2]
     if ending.lower() not in TOP_LEVEL or ending.istitle() and not m[0][4:].istitle():  # "at noon.Be there" lacks a space
         return False
-    before = m.string[max(0, m.start() - 64):m.start()]
-    name = before[len(before.rstrip(LOCAL_PART)):]
+    name = m.string[_run_start(m.string, m.start(), LOCAL_PART):m.start()]
     return name[-1:].isalnum() and (m[0][1] == "@" or name.lower() not in PLACING)
 
 
+def _run_start(text: str, end: int, characters) -> int:
+    """Where the run of these characters begins that ends before ``end``."""
+    while end and text[end - 1] in characters:
+        end -= 1
+    return end
+
+
+def _spoken_dots(text: str, end: int) -> list[tuple[int, int, str]]:
+    """The dots of a name such as ``ann dot lee`` that ends before ``end``, however long it is."""
+    dots = []
+    while (start := _run_start(text, end, NAME_PART)) < end and text[max(0, start - 5):start].lower() == " dot ":
+        end = start - 5
+        if end == _run_start(text, end, NAME_PART):
+            break
+        dots.append((end, start, "."))
+    return dots
+
+
 def rewritten(text: str) -> Rewriting | None:
     """``text`` with its disguises undone, or None if it has none."""
     r = None
@@ -176,14 +195,10 @@ def rewritten(text: str) -> Rewriting | None:
             r = Rewriting(text)
             r.replace([(m.start(), m.end(), forms[m[0]]) for m in UNUSUAL.finditer(text) if m[0] in forms])
     now = r.text if r else text
-    edits = [(m.start() + p.start(), m.start() + p.end(), DIGIT_OF[p[1].lower()])
-             for m in SPELLED.finditer(now) for p in SPELLED_PART.finditer(m[0] + " ")
-             if p.end() <= len(m[0])] if SPELLED.search(now) else []
+    edits = [(m.start() + p.start(), m.start() + p.end(), DIGIT_OF[p[1].lower()]) for m in SPELLED.finditer(now) for p in SPELLED_PART.finditer(m[0])]
     if edits:
         r = r or Rewriting(text)
-        edits += [(m.end() - len(last), m.end(), DIGIT_OF[last.lower()]) for m in SPELLED.finditer(now)
-                  if (last := re.search(rf"{_NAME}\Z", m[0], re.I)[0]) and (m.end() - len(last)) > max((a for a, _, _ in edits if a < m.end()), default=-1)]
-        r.replace(sorted(edits))
+        r.replace(edits)
         now = r.text
     if BRACKETED.search(now):
         r = r or Rewriting(text)
@@ -193,8 +208,7 @@ def rewritten(text: str) -> Rewriting | None:
         edits = [e for m in DOTTED_NUMBERS.finditer(now) for e in _signs(m)]
         spoken = SPOKEN.finditer(now) if " dot " in low or " . " in low else ()
         for m in [*filter(_names_domain, spoken), *filter(_follows_name, WRITTEN.finditer(now))]:
-            name = SPOKEN_NAME.search(now, max(0, m.start() - 64), m.start())
-            edits += (_signs(name) if name else []) + _signs(m)
+            edits += _spoken_dots(now, m.start()) + _signs(m)
         if edits:
             r = r or Rewriting(text)
             r.replace(sorted(set(edits)))
@@ -208,7 +222,13 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
     if r is None:
         return sorted(plain, key=lambda s: (KINDS.index(s[0]), *s[1:]))
     more = [(kind, int(r.start[a]), int(r.end[b - 1])) for kind, a, b in plain_spans(r.text) if r.changed[a:b].any()]
-    within = lambda s: any(p[0] == s[0] and p[1] <= s[1] and s[2] <= p[2] for p in plain)
+    of_kind = {kind: [s[1:] for s in plain if s[0] == kind] for kind in KINDS}
+
+    def within(span: tuple[str, int, int]) -> bool:
+        """Whether a plain span of the same kind covers this one; those are in order and apart."""
+        before = bisect_right(of_kind[span[0]], span[1], key=lambda p: p[0])
+        return before > 0 and of_kind[span[0]][before - 1][1] >= span[2]
+
     return sorted({*plain, *(s for s in more if not within(s))}, key=lambda s: (KINDS.index(s[0]), *s[1:]))
 
 

@@ -28,14 +28,15 @@ LEAST_SENTENCE = 4
 
 def units(text: str) -> Iterator[tuple[int, int, int, bytes]]:
     """Start, end, number of words and digest of every unit that has words."""
-    start = 0
+    start, seen, words = 0, 0, []
     for end in [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)]:
-        words = WORD.findall(text[start:end].lower())
+        words += WORD.findall(text[seen:end].lower())
+        seen = end
         if len(words) < LEAST_SENTENCE and end < len(text) and text[end - 1] != "\n":
             continue
         if words:
             yield start, end, len(words), blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
-        start = end
+        start, words = end, []
 
 
 def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

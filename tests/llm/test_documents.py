@@ -36,6 +36,12 @@ def docs(spark, rows):
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "word"), (4, "word"), (5, "é" * 3), (6, "long " * 30_000), (None, "no id here at all")]
 
 
+def test_fractions_are_no_letters():
+    from pedalytics.llm.language import fit
+    model = fit(["the river", "der Fluss"], ["en", "de"])
+    assert model.predict(["½ ²", "١٢", "½ a"])[0][:2] == [UNKNOWN, UNKNOWN] != model.predict(["½ a"])[0]
+
+
 @pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
 def test_every_operator_takes_odd_rows_and_empty_tables(spark, rows):
     table = docs(spark, rows)
