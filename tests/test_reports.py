@@ -166,3 +166,34 @@ def test_geojson_with_few_line_breaks_is_read_whole(spark, tmp_path):
         os.makedirs(f"{tmp_path}/{name}")
         Path(tmp_path, name, "a.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": [feature] * 3}, indent=indent))
         assert [(r["feature_id"], r["street"], len(r["lines"][0])) for r in read_geojson(spark, f"{tmp_path}/{name}").collect()] == [(1, "Ring", 2), (2, "Ring", 2), (3, "Ring", 2)]
+
+
+def test_a_delivery_replaces_its_years_once(spark, tmp_path):
+    frame = lambda rows: spark.createDataFrame(rows, ACCIDENTS)
+    stored = frame([accident(1, year=2022), accident(2, year=2023, hour=4), accident(3, year=2023), accident(4, year=2023, comment=" x")])
+    delivery = frame([accident(2, year=2023, hour=4), accident(4, year=2023, comment="x"), accident(4, year=2023, comment="x"), accident(9, year=2024, severity=None)])
+    slight = "Unfall mit Leichtverletzten"
+    got = {tuple(r) for r in deliveries.merge_accident_delivery(stored, delivery, f"{tmp_path}/first").collect()}
+    assert got == {(1, 2022, "kept", slight, slight), (2, 2023, "unchanged", slight, slight), (3, 2023, "withdrawn", slight, None),
+                   (4, 2023, "changed", slight, slight), (9, 2024, "new", None, None)}
+    merged = spark.read.parquet(f"{tmp_path}/first")
+    assert merged.columns == ACCIDENTS.names and sorted(r["accident_id"] for r in merged.collect()) == [1, 2, 4, 9]
+    again = deliveries.merge_accident_delivery(merged, delivery, f"{tmp_path}/second").collect()
+    assert {r["change"] for r in again} == {"kept", "unchanged"}
+    assert sorted(map(str, spark.read.parquet(f"{tmp_path}/second").collect())) == sorted(map(str, merged.collect()))
+    with pytest.raises(deliveries.EmptyDelivery):
+        deliveries.merge_accident_delivery(merged, frame([]), f"{tmp_path}/third")
+    assert not os.path.exists(f"{tmp_path}/third")
+
+
+def test_sites_are_matched_by_name(spark, tmp_path):
+    readings = [("Hauptstraße", hour("2024-05-01T23:30"), 1.0), ("HAUPTSTRASSE ", hour("2024-05-03T00:00"), None), ("Ufer", hour("2024-05-02T10:00"), 3.0)]
+    spark.createDataFrame(readings, "station string, ts timestamp_ntz, riders double").createOrReplaceTempView("site_readings")
+    Path(tmp_path, "sites.csv").write_text("station;lat;lon;channels\n hauptstraße\t;49.5;8.4;2\nHauptstraße;49.5;;2\nHauptstraße;49.5;8.4;4\nBrücke;1;1;1\n", "utf-8")
+    got = deliveries.counter_sites(spark, "site_readings", f"{tmp_path}/sites.csv", export_dir=f"{tmp_path}/out").collect()
+    assert {tuple(r) for r in got} == {("HAUPTSTRASSE", 2, 2, dt.date(2024, 5, 1), dt.date(2024, 5, 3)), ("UFER", 0, 1, dt.date(2024, 5, 2), dt.date(2024, 5, 2)), ("BRÜCKE", 1, 0, None, None)}
+    written = spark.read.csv(f"{tmp_path}/out", header=True, recursiveFileLookup=True)
+    assert written.columns == ["Standort", "Erste Beobachtung", "Letzte Beobachtung", "Anzahl Datensätze"] and written.count() == 3
+    Path(tmp_path, "short.csv").write_text("station;lat;channels\nUfer;1;1\n", "utf-8")
+    with pytest.raises(MissingColumnError, match="lon"):
+        deliveries.counter_sites(spark, "site_readings", f"{tmp_path}/short.csv")
