@@ -38,7 +38,7 @@ def street_segments(geometry: DataFrame, lat0) -> DataFrame:
     ).where(F.col("ax").isNotNull() & F.col("ay").isNotNull() & F.col("bx").isNotNull() & F.col("by").isNotNull())
 
 
-def _segment_cells(segs: DataFrame, cell_m: float, max_m: float) -> DataFrame:
+def segment_cells(segs: DataFrame, cell_m: float, max_m: float) -> DataFrame:
     """(seg, cx, cy) for every cell within ``max_m`` of a piece of the segment."""
     g = F.lit(float(cell_m))
     pad = F.lit(float(max_m))
@@ -89,7 +89,7 @@ def assign_streets(accidents: DataFrame, geometry: DataFrame, max_m: float = 10.
     pts = projected_points(accidents, lat0=lat0)
     locs = locations(pts)
     segs = street_segments(geometry, lat0)
-    seg_cells = _segment_cells(segs, cell, max_m)
+    seg_cells = segment_cells(segs, cell, max_m)
     g = F.lit(cell)
     loc_cells = locs.select("loc", "lat", "lon", "x", "y", F.floor(F.col("x") / g).alias("cx"), F.floor(F.col("y") / g).alias("cy"))
     cand = loc_cells.join(seg_cells, ["cx", "cy"]).select("loc", "x", "y", "seg").distinct()

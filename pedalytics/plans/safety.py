@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalytics.functions.labels import road_class_label
 from pedalytics.operators.accidents import FATAL, TRIM_CHARS, mean_latitude, project_meters, with_coordinates
 from pedalytics.operators.assignment import audit_assignment
 from pedalytics.operators.cleaning import COUNTED_SQL, counted_readings
+from pedalytics.operators.junctions import junction_accidents
 from pedalytics.operators.proximity import points_within
 from pedalytics.plans.accidents import ROAD_CLASS_CASE_SQL, STREET_DISTANCES_SQL
 from pedalytics.sources.tables import load
@@ -16,6 +17,10 @@ from pedalytics.sources.tables import load
 SEVERE = (FATAL, "Unfall mit Schwerverletzten")
 
 
+def _is_severe() -> Column:
+    return F.btrim("severity", F.lit(TRIM_CHARS)).isin(*SEVERE)
+
+
 def counter_exposure_report(spark: SparkSession, data_dir: str, radius_m: float = 500.0) -> DataFrame:
     """Bicycle accidents near each counter per million riders it has counted.
 
@@ -86,7 +91,7 @@ def severity_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parties = F.regexp_replace(F.lower("involved"), r"\s+", "")
     texts = {"type_code": F.col("type_code"), "kind": F.col("kind"), "hour": F.col("hour"), "involved": parties}
     facets = {**{name: F.array_compact(F.array(c.cast("string"))) for name, c in texts.items()}, "road_class": F.coalesce("classes", F.array())}
-    severe = F.btrim("severity", F.lit(TRIM_CHARS)).isin(*SEVERE).alias("severe")
+    severe = _is_severe().alias("severe")
     # an extra null value stands for all accidents that have some value of the facet
     values = F.array(*[F.struct(F.lit(name).alias("facet"), F.when(F.size(v) > 0, F.array_append(v, F.lit(None))).alias("values")) for name, v in facets.items()])
     counts = (accidents.join(classes, "accident_id", "left").select(severe, F.inline(values)).select("severe", "facet", F.explode("values").alias("value"))
@@ -110,3 +115,36 @@ t AS (SELECT facet, count(DISTINCT accident_id) AS n, count(DISTINCT accident_id
 SELECT v.*, v.severe / v.accidents AS share, (v.severe / v.accidents) / nullif((t.s - v.severe) / nullif(t.n - v.accidents, 0), 0) AS relative_risk
 FROM v JOIN t USING (facet)
 """
+
+
+def junction_accident_report(spark: SparkSession, data_dir: str, radius_m: float = 25.0) -> DataFrame:
+    """Street junctions ranked by the accidents near them, named by their two streets."""
+    return junction_accidents(load(spark, data_dir, "accidents"), load(spark, data_dir, "street_geometry"), _is_severe(), radius_m)
+
+
+JUNCTION_ACCIDENT_REPORT_SQL = f"""
+WITH RECURSIVE {STREET_DISTANCES_SQL},
+g AS (SELECT street, x0, y0, x1, y1, x1 - x0 AS dx, y1 - y0 AS dy FROM s WHERE x0 <> x1 OR y0 <> y1),
+i AS (SELECT a.*, b.street AS street_b, b.x0 AS u0, b.y0 AS v0, b.x1 AS u1, b.y1 AS v1, a.dx * b.dy - a.dy * b.dx AS turn,
+             (b.x0 - a.x0) * b.dy - (b.y0 - a.y0) * b.dx AS m, (b.x0 - a.x0) * a.dy - (b.y0 - a.y0) * a.dx AS k,
+             sqrt((a.dx * a.dx + a.dy * a.dy) * (b.dx * b.dx + b.dy * b.dy)) AS len
+      FROM g a JOIN g b ON a.street < b.street),
+e AS (SELECT * FROM i, (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) q(p, r) WHERE abs(turn) <= 1e-9 * len),
+h AS (SELECT street, street_b, CASE p WHEN 0 THEN x0 ELSE x1 END AS x, CASE p WHEN 0 THEN y0 ELSE y1 END AS y,
+             CASE p WHEN 0 THEN x1 ELSE x0 END AS xo, CASE p WHEN 0 THEN y1 ELSE y0 END AS yo, CASE r WHEN 0 THEN u0 ELSE u1 END AS u,
+             CASE r WHEN 0 THEN v0 ELSE v1 END AS v, CASE r WHEN 0 THEN u1 ELSE u0 END AS uo, CASE r WHEN 0 THEN v1 ELSE v0 END AS vo FROM e),
+c AS (SELECT row_number() OVER (ORDER BY a, b, y, x) AS id, * FROM (
+        SELECT DISTINCT street AS a, street_b AS b, x0 + m / turn * dx AS x, y0 + m / turn * dy AS y FROM i
+        WHERE abs(turn) > 1e-9 * len AND m / turn BETWEEN -1e-9 AND 1 + 1e-9 AND k / turn BETWEEN -1e-9 AND 1 + 1e-9
+        UNION SELECT street, street_b, x, y FROM h WHERE x = u AND y = v AND (xo - x) * (uo - u) + (yo - y) * (vo - v) < 0)),
+l AS (SELECT c1.id AS f, c2.id AS t FROM c c1 JOIN c c2 ON c1.a = c2.a AND c1.b = c2.b AND sqrt(pow(c1.x - c2.x, 2) + pow(c1.y - c2.y, 2)) <= 50),
+reach(f, t) AS (SELECT id, id FROM c UNION SELECT reach.f, l.t FROM reach JOIN l ON l.f = reach.t),
+z AS (SELECT f AS id, min(t) AS first FROM reach GROUP BY 1),
+j AS (SELECT c.*, dense_rank() OVER (PARTITION BY a, b ORDER BY first) AS part FROM c JOIN z USING (id)),
+hit AS (SELECT DISTINCT j.a, j.b, j.part, p.accident_id FROM j JOIN p ON sqrt(pow(j.x - p.x, 2) + pow(j.y - p.y, 2)) <= 25),
+o AS (SELECT a AS street_a, b AS street_b, part, count(*) AS accidents,
+             count(*) FILTER (WHERE trim(severity, ' ' || chr(9) || chr(10) || chr(13)) IN ('Unfall mit Getöteten', 'Unfall mit Schwerverletzten')) AS severe,
+             avg(lat) AS lat, avg(lon) AS lon FROM hit JOIN accidents USING (accident_id) GROUP BY 1, 2, 3)
+SELECT street_a, street_b, CAST(part AS INTEGER) AS part,
+       CAST(row_number() OVER (ORDER BY accidents DESC, severe DESC, street_a, street_b, part) AS INTEGER) AS rank, accidents, severe, lat, lon FROM o
+"""

@@ -80,6 +80,7 @@ JOBS = [
     (safety, "counter_exposure_report", "COUNTER_EXPOSURE_REPORT_SQL"),
     (safety, "street_assignment_audit", "STREET_ASSIGNMENT_AUDIT_SQL"),
     (safety, "severity_risk_report", "SEVERITY_RISK_REPORT_SQL"),
+    (safety, "junction_accident_report", "JUNCTION_ACCIDENT_REPORT_SQL"),
     (refresh, "latest_job_run", "LATEST_JOB_RUN_SQL"),
     (refresh, "run_status", "RUN_STATUS_SQL"),
 ]

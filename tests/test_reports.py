@@ -197,3 +197,16 @@ def test_sites_are_matched_by_name(spark, tmp_path):
     Path(tmp_path, "short.csv").write_text("station;lat;channels\nUfer;1;1\n", "utf-8")
     with pytest.raises(MissingColumnError, match="lon"):
         deliveries.counter_sites(spark, "site_readings", f"{tmp_path}/short.csv")
+
+
+def test_junctions_of_two_streets(spark, tmp_path):
+    metre = 1 / 111320
+    # made-up streets around the equator, where both axes are nearly as long; points are (x, y) in metres
+    lines = {"Ost": [(0, 0), (400, 0)], "Nord": [(100, -50), (100, 0)], "Bogen": [(200, -20), (220, 20), (240, -20), (390, -20), (390, 20)],
+             "West": [(-100, 0), (0, 0)], "Auf": [(50, 0), (80, 0)], "Punkt": [(10, 0), (10, 0)], "Fern": [(0, 900), (9, 900)]}
+    streets = [(i, name, [[(x * metre, y * metre) for x, y in line]]) for i, (name, line) in enumerate(lines.items())]
+    at = [(100, 24), (100, -30), (200, 0), (215, 1), (235, 0), (395, 3), (0, 5), (0, 5), (60, 0), (10, -24)]
+    accidents = [accident(i, y * metre, x * metre, severity="Unfall mit Schwerverletzten " if i == 5 else "x") for i, (x, y) in enumerate(at)]
+    got = safety.junction_accident_report(spark, folder(spark, tmp_path, accidents=accidents, street_geometry=streets)).collect()
+    # "Bogen" crosses "Ost" at 210 and 230 metres, which is one junction, and again at 390
+    assert sorted(tuple(r)[:6] for r in got) == [("Bogen", "Ost", 1, 1, 3, 0), ("Bogen", "Ost", 2, 3, 1, 1), ("Nord", "Ost", 1, 4, 1, 0), ("Ost", "West", 1, 2, 2, 0)]
