@@ -30,6 +30,10 @@ RECORDS = ("path string, offset long, record_type string, record_id string, targ
            "payload_bytes long, payload_digest string, payload binary")
 
 
+class DamagedArchive(ValueError):
+    """An archive is cut off, damaged or not compressed record by record."""
+
+
 def _member(data: bytes) -> bytes:
     packer = zlib.compressobj(6, zlib.DEFLATED, GZIP)
     return packer.compress(data) + packer.flush()
@@ -54,7 +58,8 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 100, id_pre
     Of the pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the
     smallest page_id is stored in full, and the others are revisit records that refer to it. A null
     html is an empty payload, a null url is left out, and a row without page_id gets the id
-    ``urn:page:null`` and is never referred to. ``date`` is the capture date of all records.
+    ``urn:page:null`` and is never referred to. Rows that repeat a page_id are records of their own.
+    Other columns are ignored. ``date`` is the capture date of all records.
 
     Payloads are compared by digest. Only digests take part in the search for copies, so a page that
     makes up much of the table is counted where it is read and joined as small rows; the texts
@@ -65,8 +70,9 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 100, id_pre
     large = keys.where((F.col("length") >= min_revisit_bytes) & F.col("page_id").isNotNull())
     copied = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     revisits = (large.join(copied, "digest").where(F.col("page_id") != F.col("refers_to"))
-                .select("page_id", "refers_to").distinct())
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+                .select("page_id", "digest", "refers_to").distinct())
+    # an id may stand on several pages, so the digest has to match as well
+    rows = pages.select("page_id", "url", "html", F.sha2(html, 256).alias("digest")).join(revisits, ["page_id", "digest"], "left")
 
     @F.pandas_udf("binary")
     def member(page_id: pd.Series, url: pd.Series, html: pd.Series, refers_to: pd.Series, digest: pd.Series, length: pd.Series) -> pd.Series:
@@ -78,7 +84,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 100, id_pre
     full = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     (rows.select(member(F.coalesce(named("page_id"), F.lit(id_prefix + "null")), "url",
                         F.when(F.col("refers_to").isNull(), F.col("html")), named("refers_to"),
-                        F.sha2(full, 256), F.octet_length(full)).cast("string").alias("value"))
+                        "digest", F.octet_length(full)).cast("string").alias("value"))
      .write.option("encoding", "ISO-8859-1").option("lineSep", _member(b"").decode("latin-1")).text(path))
 
 
@@ -90,7 +96,9 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 64 << 20, paylo
     HTTP body, or the whole block of a record that holds no HTTP message. A revisit has a null
     payload; its size and digest are those its headers state. Digests of other records are computed
     from what was read. ``payloads=False`` leaves the payload column null and saves moving it.
-    Ranges of ``range_bytes`` are read in parallel; memory is bounded by the largest record.
+    Ranges of ``range_bytes`` are read in parallel; memory is bounded by the largest gzip member. Members
+    may hold several records, which then share its offset. A file that is not compressed, cut off or
+    damaged anywhere is an error.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
@@ -118,24 +126,44 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 
 def records_in_range(uri: str, start: int, end: int, payloads: bool) -> Iterator[tuple]:
-    """The records of one archive that start in ``[start, end)``."""
-    fs, name = FileSystem.from_uri(uri)
+    """The records of one archive that start in ``[start, end)``.
+
+    Where a member ends, the next one has to begin, or the archive is damaged. So that no damage is
+    taken for a chance find of gzip magic, the member after the range's last is decoded here as well.
+    """
+    fs, name = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
     with fs.open_input_file(name) as file:
-        at, known = start, False
-        while at < end:
+        length, at, known = file.size(), start, start == 0
+        while at < length and (known or at < end):
             if not known:
                 at = _next_magic(file, at, end)
                 if at is None:
                     return
             data, size = _decode(file, at)
+            if data is None and known:
+                raise DamagedArchive(f"{uri} has no whole gzip member with WARC records at byte {at}")
             if data is None:
-                at, known = at + 1, False
+                at += 1
                 continue
-            if data:
-                yield (uri, at, *_parse(data, payloads))
+            if at >= end:
+                return
+            for record in _split(data):
+                yield (uri, at, *_parse(record, payloads))
             at, known = at + size, True
 
 
+def _split(data: bytes) -> Iterator[bytes]:
+    """The records of a member, one after the other; an empty member has none."""
+    at = 0
+    while at < len(data):
+        block = data.index(b"\r\n\r\n", at) + 4
+        end = block + int(_fields(data[at:block])["content-length"])
+        yield data[at:end]
+        at = end
+        while data.startswith(b"\r\n", at):
+            at += 2
+
+
 def _next_magic(file, at: int, end: int) -> int | None:
     while at < end:
         file.seek(at)

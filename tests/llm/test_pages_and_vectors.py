@@ -3,7 +3,9 @@
 import math
 
 import numpy as np
+import pytest
 
+from pedalytics.llm import warc
 from pedalytics.llm.vectors import near_vectors
 from pedalytics.llm.warc import read_warc, write_warc
 
@@ -24,6 +26,35 @@ def test_archives_give_back_every_page_from_any_range_size(spark, scratch):
                 assert record["record_type"] == "response" and bytes(record["payload"]).decode() == (html or "")
 
 
+def test_pages_that_share_an_id_are_all_stored(spark, scratch):
+    rows = [(1, "u", "x" * 200), (2, "u", "x" * 200), (2, "v", "y" * 200), (2, "v", "y" * 200), (1, "w", "z" * 200)]
+    table = spark.createDataFrame([(*r, "a", "b") for r in rows], "page_id long, url string, html string, digest string, refers_to string")
+    write_warc(table, f"{scratch}/w")
+    got = [(r["record_id"], r["record_type"], r["refers_to"], r["payload"] and bytes(r["payload"])[:1]) for r in read_warc(spark, f"{scratch}/w").collect()]
+    assert sorted(got, key=str) == sorted([("urn:page:1", "response", None, b"x"), ("urn:page:2", "revisit", "urn:page:1", None), ("urn:page:2", "response", None, b"y"),
+                                           ("urn:page:2", "response", None, b"y"), ("urn:page:1", "response", None, b"z")], key=str)
+
+
+def test_damaged_archives_are_errors_and_large_members_are_read_whole(tmp_path):
+    import gzip
+    # made-up records, then damaged on purpose
+    records = [f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <r{i}>\r\nContent-Length: 300\r\n\r\n{chr(97 + i) * 300}\r\n\r\n".encode() for i in range(5)]
+    members = [gzip.compress(r) for r in records]
+
+    def read(data, size):
+        (tmp_path / "a.warc.gz").write_bytes(data)
+        return [r[3] for at in range(0, len(data), size) for r in warc.records_in_range((tmp_path / "a.warc.gz").as_uri(), at, at + size, True)]
+
+    whole = b"".join(members)
+    third = len(b"".join(members[:2])) + 40
+    for size in (50, 170, 10_000):
+        assert read(whole, size) == [f"r{i}" for i in range(5)]
+        assert read(gzip.compress(b"".join(records)), size) == [f"r{i}" for i in range(5)]
+        for broken in (whole[:-20], whole[:third] + b"####" + whole[third + 4:], b"".join(records)):
+            with pytest.raises(warc.DamagedArchive):
+                read(broken, size)
+
+
 def test_no_pages_make_an_empty_archive(spark, scratch):
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/w")
     assert read_warc(spark, f"{scratch}/w").count() == 0
