@@ -1,6 +1,6 @@
 """Recognising the language of texts with a string kernel.
 
-Two texts are as similar as the byte n-grams of one to ``LONGEST`` bytes that both contain, however
+Two texts are as similar as the n-grams of one to ``LONGEST`` characters that both contain, however
 often, in relation to how many each contains (a blended-spectrum presence kernel). A few texts
 serve as landmarks of a Nyström approximation. On similarities to them, one ridge regression per
 language learns to tell it from the rest.
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 LONGEST = 3
 BUCKETS = 1 << 14
 UNKNOWN = "und"
-# ASCII letters in lower case; every other ASCII character separates words.
-LETTERS = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
+# Every ASCII character that is no letter separates words.
+LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
 
 def has_letter(text: str | None) -> bool:
@@ -34,12 +34,12 @@ def has_letter(text: str | None) -> bool:
 
 def presence(text: str) -> np.ndarray:
     """Which hashed n-grams a whole text contains, as a vector of length 1."""
-    words = b" ".join(text.encode("utf-8", "replace").translate(LETTERS).split())
-    codes = np.frombuffer(b" " + words + b" ", np.uint8).astype(np.uint32)
+    words = b" ".join(text.lower().encode("utf-8", "replace").translate(LETTERS).split()).decode()
+    codes = np.frombuffer(f" {words} ".encode("utf-32-le"), np.uint32)
     found, gram = np.zeros(BUCKETS, np.float32), codes
     for n in range(1, LONGEST + 1):
         if n > 1:
-            gram = gram[:-1] * np.uint32(257) + codes[n - 1:]
+            gram = gram[:-1] * np.uint32(1000003) + codes[n - 1:]
         found[(gram * np.uint32(2654435761) + np.uint32(n)) >> np.uint32(18)] = 1
     return found / np.sqrt(found.sum())
 

@@ -42,6 +42,16 @@ def test_fractions_are_no_letters():
     assert model.predict(["½ ²", "١٢", "½ a"])[0][:2] == [UNKNOWN, UNKNOWN] != model.predict(["½ a"])[0]
 
 
+def test_languages_that_share_a_script_are_told_apart():
+    from pedalytics.llm.language import fit
+    common = {"ru": "и в не что он на с как это она так его но они мы только было время человек дело жизнь день рука работа слово место",
+              "uk": "та в не що він на з як це вона так його але вони ми тільки було час людина справа життя день рука робота слово місце"}
+    text = lambda lang, seed: " ".join(random.Random(seed).choices(common[lang].split(), k=12)).capitalize() + "."
+    labels = ["ru", "uk"] * 60
+    model = fit([text(lang, i) for i, lang in enumerate(labels)], labels, landmarks=40)
+    assert model.predict([text(lang, 1000 + i) for i, lang in enumerate(labels)])[0] == labels
+
+
 @pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
 def test_every_operator_takes_odd_rows_and_empty_tables(spark, rows):
     table = docs(spark, rows)
