@@ -18,7 +18,7 @@ from pedalytics.llm.text import without_ids
 from pedalytics.session import scratch_path
 
 # A text that the best of the learned languages claims with less is in none of them.
-LEAST_SCORE = 0.3
+LEAST_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
