@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # The pre-tokenizer's split rule with classes of the standard library.
 PRE_TOKENS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-# Characters on which those classes and the tokenizer's agree; texts with others go to the tokenizer.
+# Characters on which those classes and the tokenizer's agree; texts with others are split by the tokenizer's own rule.
 AGREED = re.compile(r"[\t-\r\x20-~\xA0-\xA9\xAB-\xB1\xB4\xB6-\xB8\xBB\xBF-ɏ‐-‧€]*")
 CACHE_SIZE = 1_000_000
 
@@ -50,7 +50,7 @@ class TokenCounter:
         if not self.by_pre_token:
             return {}
         decoded = self.tokenizer.decode_batch([[i] for i in range(self.tokenizer.get_vocab_size())])
-        whole = [x for x in decoded if AGREED.fullmatch(x) and PRE_TOKENS.findall(x) == [x]]
+        whole = [x for x in decoded if self._pre_tokens(x) == [x]]
         return dict(zip(whole, self._encoded(whole)))
 
     def _encoded(self, texts: list[str]) -> list[int]:
@@ -58,14 +58,19 @@ class TokenCounter:
                 for x in self.tokenizer.encode_batch(texts[start:start + 1000], add_special_tokens=False)]
 
     def count(self, text: str) -> int:
-        if not self.by_pre_token or not AGREED.fullmatch(text):
+        if not self.by_pre_token:
             return len(self.tokenizer.encode(text, add_special_tokens=False))
         if self.added is None or not self.added.search(text):
             return self._count_plain(text)
         return sum(map(self._count_plain, self.added.split(text))) + len(self.added.findall(text))
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        if AGREED.fullmatch(text):
+            return PRE_TOKENS.findall(text)
+        return [text[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def _count_plain(self, text: str) -> int:
-        pieces = PRE_TOKENS.findall(text)
+        pieces = self._pre_tokens(text)
         found = list(map(self.lengths.get, pieces))
         if None in found:
             rest = [x for x, n in zip(pieces, found) if n is None]
