@@ -6,7 +6,8 @@ would start there; a hit counts only when all of its words agree. Documents are
 once and never shuffled: per document, one row with its number of words and one per hit go on.
 
 A table of n-grams beyond ``table_words`` words is cut into parts of that size by key, and the
-documents are walked once per part, so a broadcast never outgrows its bound.
+documents are walked once per part, so a broadcast never outgrows its bound. The table names each
+n-gram by a number; the items that share it, however many, are joined to the hits afterwards.
 """
 
 from __future__ import annotations
@@ -48,13 +49,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 13, least_shar
     hits; benchmark rows without a text are ignored, and those without an id hit words but are not
     listed. Other columns of either table are ignored; empty tables are allowed.
     """
-    grams = windows(benchmark, n).checkpoint(eager=True)
+    grams = windows(benchmark, n).withColumn("gram_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     lengths = sorted((r["len"], r["count"]) for r in grams.groupBy("len").count().collect())
     parts = max(1, -(-sum(length * count for length, count in lengths) // table_words))
     walked = None
     for part in range(parts):
         found = _walk(docs, grams, [length for length, _ in lengths], part, parts)
         walked = found if walked is None else walked.unionByName(found)
+    # rows without a hit get negative numbers, which match nothing and spread evenly if this join shuffles
+    number = F.coalesce("gram_id", -1 - F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)))
+    walked = walked.withColumn("gram_id", number).join(grams.select("gram_id", "item_ids"), "gram_id", "left")
     covered = F.aggregate(
         F.array_sort("hits"), F.struct(F.lit(0).alias("sum"), F.lit(0).alias("end")),
         lambda acc, hit: F.struct(
@@ -70,7 +74,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, n: int = 13, least_shar
 
 
 def _walk(docs: DataFrame, grams: DataFrame, lengths: list[int], part: int, parts: int) -> DataFrame:
-    """Rows of doc_id, n_words, hit (at, end) and item_ids: the first of each document, and every hit."""
+    """Rows of doc_id, n_words, hit (at, end) and gram_id: the first of each document, and every hit."""
     # the outer variant keeps documents without words and computes the word list only once
     at = (docs.select("doc_id", plain_words(F.col("text")).alias("w"))
           .select("doc_id", "w", F.posexplode_outer("w").alias("at", "word")))
@@ -78,7 +82,7 @@ def _walk(docs: DataFrame, grams: DataFrame, lengths: list[int], part: int, part
     for length in lengths:
         table = grams.where(F.col("len") == length).withColumn("_w", F.split("words", " "))
         key = _key(lambda i: F.get("_w", F.lit(i)), length)
-        table = (table.select(key.alias(f"key{length}"), F.struct("words", "item_ids").alias("gram"))
+        table = (table.select(key.alias(f"key{length}"), F.struct("words", "gram_id").alias("gram"))
                  .where(F.pmod(f"key{length}", F.lit(parts)) == part)
                  .groupBy(f"key{length}").agg(F.collect_list("gram").alias(f"grams{length}")))
         fits = F.col("at") + length <= F.size("w")
@@ -86,12 +90,12 @@ def _walk(docs: DataFrame, grams: DataFrame, lengths: list[int], part: int, part
         at = at.join(F.broadcast(table), f"key{length}", "left").drop(f"key{length}")
         same = F.filter(f"grams{length}", lambda g: g["words"] == F.array_join(F.slice("w", F.col("at") + 1, F.lit(length)), " "))
         hits.append(F.when(F.col(f"grams{length}").isNotNull(), F.transform(same, lambda g: F.struct(
-            F.struct(F.col("at").alias("at"), (F.col("at") + length).alias("end")).alias("hit"), g["item_ids"].alias("item_ids")))))
+            F.struct(F.col("at").alias("at"), (F.col("at") + length).alias("end")).alias("hit"), g["gram_id"].alias("gram_id")))))
     first = F.coalesce("at", F.lit(0)) == 0
     if not lengths:
         return at.where(first).select("doc_id", F.size("w").alias("n_words"), F.lit(None).cast("struct<at:int,end:int>").alias("hit"),
-                                      F.lit(None).cast("array<string>").alias("item_ids"))
+                                      F.lit(None).cast("long").alias("gram_id"))
     any_hit = F.coalesce(*[F.col(f"grams{length}") for length in lengths]).isNotNull()
     rows = at.where(first | any_hit).select("doc_id", F.when(first, F.size("w")).alias("n_words"), F.explode_outer(
         F.flatten(F.array_compact(F.array(*hits)))).alias("found"))
-    return rows.select("doc_id", "n_words", "found.hit", "found.item_ids")
+    return rows.select("doc_id", "n_words", "found.hit", "found.gram_id")
