@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pedalytics.session import scratch_path
 
 UNITS = "doc_id long, unit int, start int, end int, words int, digest binary"
+# Units that make up more than one in this many of all are looked up without a shuffle; there are fewer of them than this.
+COMMON = 1000
 # A unit ends with its line, or with a sentence as soon as it has LEAST_SENTENCE words.
 SENTENCE_END = re.compile(r"[.!?][\"')\]»”]*(?=\s)|\n")
 WORD = re.compile(r"\w+")
@@ -64,9 +66,13 @@ def repeated_passages(docs: DataFrame, least_words: int = 8) -> DataFrame:
     docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_unit_rows, UNITS).write.parquet(path)
     found = spark.read.parquet(path)
     place = F.struct("doc_id", "start")
-    kept = (found.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
-            .where("kept != last").select("digest", "kept"))
-    again = found.join(kept, "digest").where(place != F.col("kept"))
+    (found.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
+     .where("kept != last").select("digest", "kept", "n").write.parquet(f"{path}-repeated"))
+    repeated = spark.read.parquet(f"{path}-repeated")
+    is_common = F.col("n") > found.count() / COMMON
+    common = F.broadcast(repeated.where(is_common).select("digest", "kept"))
+    rare = repeated.where(~is_common).select("digest", "kept")
+    again = found.join(common, "digest").unionByName(found.join(common, "digest", "left_anti").join(rare, "digest")).where(place != F.col("kept"))
     order = Window.partitionBy("doc_id").orderBy("unit")
     return (again.withColumn("run", F.col("unit") - F.dense_rank().over(order))
             .groupBy("doc_id", "run")
