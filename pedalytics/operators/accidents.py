@@ -57,30 +57,27 @@ def accident_facets(accidents: DataFrame, hidden_years: Iterable[int] = (2026,))
 
     Years descending (hidden years left out, though still selected by "all"); severity as stored in
     order of first appearance by accident_id, null included; type codes ascending with labels;
-    involved parties and kinds in binary order. Each list holds distinct values only, so numbering
-    within a facet stays small.
+    involved parties and kinds in binary order. The accidents are read once and reduced to their
+    distinct combinations of values, from which all lists are taken.
     """
-    hidden = list(hidden_years)
-    year = (accidents.where(F.col("year").isNotNull() & ~F.col("year").isin(hidden) if hidden else F.col("year").isNotNull())
-            .select(F.lit("year").alias("facet"), F.col("year").cast("string").alias("value"),
-                    F.lit(None).cast("string").alias("label"), (-F.col("year")).cast("long").alias("k_num"),
-                    F.lit("").alias("k_str")).distinct())
-    severity = accidents.groupBy("severity").agg(F.min("accident_id").alias("first_id")).select(
-        F.lit("severity").alias("facet"), F.col("severity").alias("value"), F.lit(None).cast("string").alias("label"),
-        F.col("first_id").cast("long").alias("k_num"), F.lit("").alias("k_str"))
-    type_code = accidents.where(F.col("type_code").isNotNull()).select("type_code").distinct().select(
-        F.lit("type_code").alias("facet"), F.col("type_code").cast("string").alias("value"),
-        accident_type_label("type_code").alias("label"), F.col("type_code").cast("long").alias("k_num"),
-        F.lit("").alias("k_str"))
-
-    def plain(name: str) -> DataFrame:
-        return accidents.where(F.col(name).isNotNull()).select(name).distinct().select(
-            F.lit(name).alias("facet"), F.col(name).alias("value"), F.lit(None).cast("string").alias("label"),
-            F.lit(0).cast("long").alias("k_num"), F.col(name).alias("k_str"))
-
-    allf = year.unionByName(severity).unionByName(type_code).unionByName(plain("involved")).unionByName(plain("kind"))
+    combined = accidents.groupBy("year", "severity", "type_code", "involved", "kind").agg(F.min("accident_id").alias("first_id"))
+
+    def choice(facet: str, label: Column | None = None, number: Column | None = None, text: str | None = None) -> Column:
+        return F.struct(
+            F.lit(facet).alias("facet"), F.col(facet).cast("string").alias("value"),
+            (F.lit(None) if label is None else label).cast("string").alias("label"),
+            (F.lit(0) if number is None else number).cast("long").alias("k_num"),
+            (F.lit("") if text is None else F.col(text)).alias("k_str"))
+
+    choices = F.array(choice("year", number=-F.col("year")), choice("severity", number=F.col("first_id")),
+                      choice("type_code", accident_type_label("type_code"), F.col("type_code")),
+                      choice("involved", text="involved"), choice("kind", text="kind"))
+    hidden = (F.col("facet") == "year") & F.col("value").isin([str(y) for y in hidden_years])
+    values = (combined.select(F.explode(choices).alias("c")).select("c.*")
+              .where((F.col("value").isNotNull() | (F.col("facet") == "severity")) & ~F.coalesce(hidden, F.lit(False)))
+              .groupBy("facet", "value").agg(*[F.min(c).alias(c) for c in ("label", "k_num", "k_str")]))
     w = Window.partitionBy("facet").orderBy("k_num", "k_str")
-    return allf.select("facet", F.row_number().over(w).cast("int").alias("position"), "value", "label")
+    return values.select("facet", F.row_number().over(w).cast("int").alias("position"), "value", "label")
 
 
 def map_points(accidents: DataFrame) -> DataFrame:

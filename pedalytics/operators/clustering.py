@@ -312,10 +312,12 @@ def dbscan(accidents: DataFrame, eps_m: float = 25.0, min_pts: int = 3, keys: Se
     locs = locations(pts, k)
     per_loc = grid_dbscan(locs, F.lit(float(eps_m)), F.lit(int(min_pts)), k)
     at = locs.select(*k, "lat", "lon", "loc").join(per_loc, [*k, "loc"])
-    # accidents without both coordinates match no location and keep cluster 0
-    return (accidents.select(*k, "accident_id", "lat", "lon").join(at, [*k, "lat", "lon"], "left")
-            .select(*k, "accident_id", F.coalesce("cluster", F.lit(0)).cast("int").alias("cluster"),
-                    F.coalesce("is_core", F.lit(False)).alias("is_core")))
+    placed = (with_coordinates(accidents).select(*k, "accident_id", "lat", "lon").join(at, [*k, "lat", "lon"], "left")
+              .select(*k, "accident_id", F.coalesce("cluster", F.lit(0)).cast("int").alias("cluster"),
+                      F.coalesce("is_core", F.lit(False)).alias("is_core")))
+    # the others would all meet under one join key
+    unplaced = accidents.where(F.col("lat").isNull() | F.col("lon").isNull())
+    return placed.unionByName(unplaced.select(*k, "accident_id", F.lit(0).alias("cluster"), F.lit(False).alias("is_core")))
 
 
 def neighbor_pairs(accidents: DataFrame, eps_m: float = 25.0) -> DataFrame:

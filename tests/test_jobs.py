@@ -368,3 +368,9 @@ def test_command_line_runs_a_job(spark, scratch):
     back = spark.read.csv(out, header=True)
     assert back.columns == ["station", "first_day", "last_day", "readings", "rank"]
     assert back.count() == counters.station_coverage(spark, sf_dir("sf0.01")).count()
+
+
+def test_filter_choices_come_from_one_scan(spark):
+    df = accidents.accident_facets(spark, sf_dir())
+    df.collect()
+    assert plan_text(df).split("== Initial Plan ==")[0].count("Scan parquet") == 1
