@@ -73,6 +73,10 @@ PLACING = frozenset("""
     post posted price prices project published read register registered released report see seen shop sign signup site sold source start starts store stored
     team them there these this tickets today tool up us video visit was watch website were work worked working works you
 """.split())
+# Words that announce an address shortly before it.
+CONTACT = re.compile(r"(?<![a-z])(?:address|ask|cc|contact|e-?mail(?:s|ed)?|inbox|inform|mail(?:box|s|ed|to)?|message|notify|reach|reply|send|write"
+                     r"|adresse|kontakt|schreib(?:en|t|e)?|correo|escrib[ae]|courriel|écri(?:re|vez))(?![a-z])", re.I)
+ANNOUNCED = 40  # characters before a name, within its sentence, in which such a word counts
 NAME_PART = frozenset(LOCAL_PART.replace(".", ""))
 DOTTED_NUMBERS = re.compile(r"(?<![0-9])[0-9]++(?:(?:[ ]dot[ ]|\.)[0-9]+){3}", re.I)
 SPOKEN_SIGN = re.compile(r"[ ](at|dot|@|\.)[ ]", re.I)
@@ -160,12 +164,25 @@ def _names_domain(m: re.Match) -> bool:
 
 
 def _follows_name(m: re.Match) -> bool:
-    """Whether a plain domain exists and the word before "at" can be a name there."""
+    """Whether a plain domain exists and what stands before "at" is a mailbox there."""
     ending = m[0].rpartition(".")[2]
     if ending.lower() not in TOP_LEVEL or ending.istitle() and not m[0][4:].istitle():  # "at noon.Be there" lacks a space
         return False
-    name = m.string[_run_start(m.string, m.start(), LOCAL_PART):m.start()]
-    return name[-1:].isalnum() and (m[0][1] == "@" or name.lower() not in PLACING)
+    start = _run_start(m.string, m.start(), LOCAL_PART)
+    name = m.string[start:m.start()]
+    return name[-1:].isalnum() and (m[0][1] == "@" or name.lower() not in PLACING and _is_mailbox(m.string, start, name, m.end()))
+
+
+def _is_mailbox(text: str, start: int, name: str, end: int) -> bool:
+    """Whether a name before a bare "at" shows that it is a mailbox, unlike in "she works daily at example.com".
+
+    Signs are a name of letters with digits, dots or other marks, a spoken dot, a colon or an opening
+    bracket before it, a word such as "write" or "e-mail" earlier in the sentence, or a line of its own.
+    """
+    before = re.split(r"[.!?\n]", text[max(0, start - ANNOUNCED):start])[-1]
+    alone = (start == 0 or text[start - 1] == "\n") and text[end:end + 1] in ("", "\r", "\n")
+    marked = not name.replace("-", "").isalpha() and any(map(str.isalpha, name))
+    return alone or marked or before.lower().endswith(" dot ") or before.rstrip().endswith((":", "<", "(", "[")) or CONTACT.search(before) is not None
 
 
 def _run_start(text: str, end: int, characters) -> int:

@@ -222,6 +222,11 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     ("write to ann @ example.com now", "email", "ann @ example.com"),
     ("write to ann.lee at mail dot ru now", "email", "ann.lee at mail dot ru"),
     ("ann at mail dot in", "email", "ann at mail dot in"),
+    ("reach me under ann_lee at example.com", "email", "ann_lee at example.com"),
+    ("my e-mail is ann at example.com.", "email", "ann at example.com"),
+    ("Regards\nann at example.com\nBerlin", "email", "ann at example.com"),
+    ("Press office: ann at example.com, room 4", "email", "ann at example.com"),
+    ("that was ann dot lee at example.com again", "email", "ann dot lee at example.com"),
     ("host 192[.]168[.]1[.]20 is up", "ip", "192[.]168[.]1[.]20"),
     ("card 4111 1111 1111 1111 ok", "card", "4111 1111 1111 1111"),
     ("call +44 20 7946 0958 today", "phone", "+44 20 7946 0958"),
@@ -233,6 +238,8 @@ def test_personal_data_is_found_where_it_stands(text, kind, part):
 @pytest.mark.parametrize("text", [
     "look at the dot in the middle", "it is available at example.com today", "look at example.org for more", "we met at noon.Be there at 5.30",
     "three @ 2.50 each", "arrive at 10.15 at the latest", "stay at home. It rains", "she laughed at me.",
+    "She works daily at ibm.com", "He studies law at example.edu and sings", "Tickets are cheaper at example.com", "Version 2.0 at example.com is out",
+    "They met friends at example.org. Write soon", "Prices start from 20 at example.com",
 ])
 def test_sentences_with_at_are_no_addresses(text):
     assert personal_spans(text) == []
