@@ -49,6 +49,17 @@ def join_stations(facts: DataFrame, stations: DataFrame) -> DataFrame:
             .select("station", "ts", F.to_date("ts").alias("day"), "riders", "lat", "lon"))
 
 
+def day_readings(facts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Readings condensed to one row per station id and day, for everything that adds up whole days.
+
+    ``riders`` is the sum of the day's counts, null when all are null, and ``ts`` the start of the day.
+    Facts are added up by their numeric id in the scanning tasks, so only day rows are joined to the
+    station dimension and grouped by name.
+    """
+    days = facts.groupBy("station_id", F.to_date("ts").alias("day")).agg(F.sum("riders").alias("riders"))
+    return join_stations(days.withColumn("ts", F.col("day").cast("timestamp_ntz")), stations)
+
+
 def drop_missing_counts(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("riders").isNotNull())
 

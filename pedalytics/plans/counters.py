@@ -23,6 +23,11 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.join_stations(load(spark, data_dir, "count_facts"), load(spark, data_dir, "stations"))
 
 
+def day_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same readings with each station's counts of a day added up."""
+    return C.day_readings(load(spark, data_dir, "count_facts"), load(spark, data_dir, "stations"))
+
+
 def _station_name(spark: SparkSession, data_dir: str, station_id: int) -> str | None:
     row = load(spark, data_dir, "stations").where(F.col("station_id") == station_id).select("station").first()
     return row["station"] if row else None
@@ -42,7 +47,7 @@ def _with_readings(body: str) -> str:
 
 def year_to_date_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is each station's current year ahead of earlier years at the same day of year?"""
-    return C.year_to_date_totals(readings(spark, data_dir))
+    return C.year_to_date_totals(day_readings(spark, data_dir))
 
 
 YEAR_TO_DATE_TOTALS_SQL = _with_readings(""",
@@ -60,7 +65,7 @@ GROUP BY nn.station, year(nn.day), c.latest, c.cutoff_doy
 
 def ytd_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's current year-to-date total against its best earlier year."""
-    return C.ytd_leaders(readings(spark, data_dir))
+    return C.ytd_leaders(day_readings(spark, data_dir))
 
 
 YTD_LEADERS_SQL = _with_readings(""",
@@ -85,7 +90,7 @@ FROM cur JOIN best USING (station)
 
 def cumulative_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running rider totals through every calendar year, per station."""
-    return C.cumulative_by_year(readings(spark, data_dir))
+    return C.cumulative_by_year(day_readings(spark, data_dir))
 
 
 CUMULATIVE_BY_YEAR_SQL = _with_readings(""",
@@ -99,7 +104,7 @@ FROM d
 
 def cumulative_year_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals cut at the same day of year, with years ranked by their peak."""
-    return C.rank_years(C.cumulative_to_date(readings(spark, data_dir))).drop("cutoff_doy").select(
+    return C.rank_years(C.cumulative_to_date(day_readings(spark, data_dir))).drop("cutoff_doy").select(
         "station", "year", "doy", "daily", "cumulative", "year_rank")
 
 
@@ -126,7 +131,7 @@ FROM run JOIN peaks USING (station, year)
 
 def cumulative_to_date_any_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals cut at the day before the latest reading of any kind, nulls included."""
-    return C.cumulative_to_date(readings(spark, data_dir), anchor="any_row")
+    return C.cumulative_to_date(day_readings(spark, data_dir), anchor="any_row")
 
 
 CUMULATIVE_TO_DATE_ANY_ANCHOR_SQL = _cumulative_cut_sql("") + """
@@ -138,7 +143,7 @@ FROM run
 
 def station_year_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, calendar years ranked by full-year total, running year flagged."""
-    return C.station_year_ranking(readings(spark, data_dir))
+    return C.station_year_ranking(day_readings(spark, data_dir))
 
 
 STATION_YEAR_RANKING_SQL = _with_readings(""",
@@ -154,7 +159,7 @@ FROM y JOIN a USING (station)
 
 def recent_days_comparison(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     """The last 14 days beside the same calendar dates of every other year, years ranked."""
-    window = C.last_days_by_year(readings(spark, data_dir), days)
+    window = C.last_days_by_year(day_readings(spark, data_dir), days)
     return C.rank_years_by_last_value(window).select(
         "station", "year", "day", "position", "total", "last_value", "year_rank", "peak")
 
@@ -177,7 +182,7 @@ FROM w JOIN ranked USING (station, year) JOIN pk USING (station)
 
 def month_across_years(spark: SparkSession, data_dir: str, month: int = 11) -> DataFrame:
     """One calendar month summed per station and year, cut like the running month."""
-    return C.month_across_years(readings(spark, data_dir), month)
+    return C.month_across_years(day_readings(spark, data_dir), month)
 
 
 def month_across_years_sql(month: int = 11) -> str:
@@ -198,7 +203,7 @@ MONTH_ACROSS_YEARS_SQL = month_across_years_sql(11)
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rider totals per station and day."""
-    return C.daily_totals(readings(spark, data_dir))
+    return C.daily_totals(day_readings(spark, data_dir))
 
 
 DAILY_TOTALS_SQL = _with_readings("""
@@ -208,7 +213,7 @@ SELECT station, day, sum(riders) AS total FROM readings WHERE riders IS NOT NULL
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rider totals per station and calendar year."""
-    return C.yearly_totals(readings(spark, data_dir))
+    return C.yearly_totals(day_readings(spark, data_dir))
 
 
 YEARLY_TOTALS_SQL = _with_readings("""
@@ -219,7 +224,7 @@ FROM readings WHERE riders IS NOT NULL GROUP BY station, year(day)
 
 def quarterly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rider totals per station and quarter with start, midpoint and label."""
-    return C.quarterly_totals(readings(spark, data_dir))
+    return C.quarterly_totals(day_readings(spark, data_dir))
 
 
 QUARTERLY_TOTALS_SQL = _with_readings("""
@@ -232,7 +237,7 @@ FROM readings WHERE riders IS NOT NULL GROUP BY 1, 2, 3, 4
 
 def monthly_totals(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 11, 15)) -> DataFrame:
     """Rider totals per station and month, without the month containing ``as_of``."""
-    return C.monthly_totals(readings(spark, data_dir), as_of)
+    return C.monthly_totals(day_readings(spark, data_dir), as_of)
 
 
 MONTHLY_TOTALS_SQL = _with_readings("""
@@ -329,7 +334,7 @@ FROM num
 
 def month_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months present in the readings, newest first."""
-    return C.month_choices(readings(spark, data_dir))
+    return C.month_choices(day_readings(spark, data_dir))
 
 
 MONTH_CHOICES_SQL = _with_readings(""",

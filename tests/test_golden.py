@@ -240,3 +240,16 @@ def test_ingest_logs_its_row_count(spark, tmp_path, caplog):
     with caplog.at_level("INFO", logger="pedalytics"):
         accident_ingest(spark, str(tmp_path))
     assert "accidents: 3 rows" in caplog.text
+
+
+def test_day_readings_add_up_each_station_id_and_keep_days_without_counts(spark):
+    facts = spark.createDataFrame(
+        [(1, "2024-05-01 08:00:00", 2.0), (1, "2024-05-01 23:59:59", 3.0), (1, "2024-05-01 09:00:00", None), (1, "2024-05-02 00:00:00", None),
+         (2, "2024-05-01 10:00:00", 7.0), (3, "2024-05-01 10:00:00", 1.0)], "station_id long, ts string, riders double"
+    ).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    stations = spark.createDataFrame([(1, "A", 1.0, 2.0), (2, "A", 1.5, 2.0)], "station_id long, station string, lat double, lon double")
+    days = C.day_readings(facts, stations)
+    assert sorted((str(r["ts"]), r["lat"], r["riders"]) for r in days.collect()) == [
+        ("2024-05-01 00:00:00", 1.0, 5.0), ("2024-05-01 00:00:00", 1.5, 7.0), ("2024-05-02 00:00:00", 1.0, None)]
+    assert as_set(C.daily_totals(days), "station", "total") == {("A", 12.0)}
+    assert days.columns == C.join_stations(facts, stations).columns

@@ -346,6 +346,13 @@ def test_date_range_reaches_the_scan(spark):
     assert "ReadSchema: struct<station_id:bigint,ts:timestamp_ntz>" in plan
 
 
+@pytest.mark.parametrize("name", ["daily_totals", "year_to_date_comparison", "cumulative_year_comparison", "monthly_totals"])
+def test_facts_are_added_up_before_the_station_join(spark, name):
+    plan = getattr(counters, name)(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    below_join = plan[plan.index("Join Inner"):]  # the plan lists parents first
+    assert "Aggregate [station_id#" in below_join[:below_join.index("Relation")]
+
+
 def test_results_do_not_depend_on_the_session_time_zone(spark):
     from compare import assert_same, duck
     d = sf_dir("sf0.01")
