@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalytics.operators.accidents import METRES_PER_DEGREE, mean_latitude, with_coordinates
+from pedalytics.operators.joining import shuffled
 from pedalytics.operators.numbering import row_number_within
 from pedalytics.session import shared_dir
 
@@ -68,11 +69,15 @@ def location_pairs(locs: DataFrame, eps_m: float, keys: Sequence[str] = ()) -> D
                           F.col("weight").alias("wb"), "cx", "cy", F.explode(offsets).alias("o"))
              .select(*keys, "b", "bx", "by", "wb", (F.col("cx") + F.col("o.dx")).alias("cx"),
                      (F.col("cy") + F.col("o.dy")).alias("cy")))
-    j = left.join(right, [*keys, "cx", "cy"])
+    j = shuffled(left).join(right, [*keys, "cx", "cy"])
     dist = F.sqrt(F.pow(F.col("ax") - F.col("bx"), 2) + F.pow(F.col("ay") - F.col("by"), 2))
     return j.select(*keys, "a", "b", dist.alias("dist_m"), "wb").where(F.col("dist_m") <= eps)
 
 
+# From this many edges on, the star rounds shuffle both sides of their joins.
+MANY_EDGES = 100_000
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
@@ -87,24 +92,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
     e = (edges.where(F.col("u") != F.col("v"))
          .select(*k, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
          .checkpoint(eager=True))
+    # rounds never add edges, so their number now bounds every table joined below
+    sided = shuffled if e.count() > MANY_EDGES else lambda df: df
     while True:
         # large star: every node links its larger neighbours to its smallest neighbour (or itself)
         sym = e.unionByName(e.select(*k, F.col("v").alias("u"), F.col("u").alias("v")))
         m = sym.groupBy(*k, "u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-        large = (sym.join(m, [*k, "u"]).where(F.col("v") > F.col("u"))
+        large = (sided(sym).join(m, [*k, "u"]).where(F.col("v") > F.col("u"))
                  .select(*k, F.col("v").alias("u"), F.col("m").alias("v")))
         # small star: every node links itself and its smaller neighbours to the smallest of them
         o = large.select(*k, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v"))
         m2 = o.groupBy(*k, "u").agg(F.min("v").alias("m"))
-        small = (o.join(m2, [*k, "u"]).select(*k, F.col("v").alias("u"), F.col("m").alias("v"))
+        small = (sided(o).join(m2, [*k, "u"]).select(*k, F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(m2.select(*k, "u", F.col("m").alias("v"))))
         e = (small.where(F.col("u") != F.col("v"))
              .select(*k, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
              .checkpoint(eager=True))
-        if _is_star_forest(e, k):
+        if _is_star_forest(sided(e), k):
             break
     parent = e.groupBy(*k, "u").agg(F.min("v").alias("p"))
-    return (nodes.select(*k, "node").join(parent.withColumnRenamed("u", "node"), [*k, "node"], "left")
+    return (sided(nodes).select(*k, "node").join(parent.withColumnRenamed("u", "node"), [*k, "node"], "left")
             .select(*k, "node", F.coalesce("p", "node").alias("component")))
 
 
@@ -167,9 +174,10 @@ PARTS, FINEST = 4, 14
 PAIRS_PER_POINT = 1
 
 
-def _offsets(reach: int) -> Column:
+def _later_cells(reach: int) -> Column:
+    """Offsets to the cells around that come later in (x, y) order, so that two cells meet once."""
     return F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                               for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]))
+                               for dx in range(reach + 1) for dy in range(-reach, reach + 1) if (dx, dy) > (0, 0)]))
 
 
 def _gap(far: bool) -> Column:
@@ -201,9 +209,9 @@ def _dense_cell_links(cells: DataFrame, keys: list[str]) -> DataFrame:
 
     box = F.struct("node", "px", "py", "x0", "x1", "y0", "y1", "n")
     whole = boxes(0)
-    around = (whole.select(*k, "_eps", box.alias("a"), "gx", "gy", _offsets(2).alias("o"))
+    around = (whole.select(*k, "_eps", box.alias("a"), "gx", "gy", _later_cells(2).alias("o"))
               .select(*k, "_eps", "a", (F.col("gx") + F.col("o.dx")).alias("gx"), (F.col("gy") + F.col("o.dy")).alias("gy")))
-    pairs = around.join(whole.select(*k, box.alias("b"), "gx", "gy"), [*k, "gx", "gy"]).where("a.node < b.node")
+    pairs = shuffled(around).join(whole.select(*k, box.alias("b"), "gx", "gy"), [*k, "gx", "gy"])
     links = None
     for level in range(FINEST):
         judged = (pairs.where(_gap(far=False) <= F.col("_eps"))
@@ -211,7 +219,7 @@ def _dense_cell_links(cells: DataFrame, keys: list[str]) -> DataFrame:
                   .checkpoint(eager=True))
         sure = judged.where("sure").select(*k, "u", "v").distinct()
         links = sure if links is None else links.unionByName(sure)
-        unsure = judged.where("not sure").join(sure, [*k, "u", "v"], "left_anti")
+        unsure = shuffled(judged.where("not sure")).join(sure, [*k, "u", "v"], "left_anti")
         left = unsure.agg(F.sum(F.col("a.n") * F.col("b.n"))).first()[0]
         if not left:
             return links
@@ -219,20 +227,20 @@ def _dense_cell_links(cells: DataFrame, keys: list[str]) -> DataFrame:
             break
         parts = boxes(level + 1).select(*k, box.alias("part"), F.col("node").alias("u"), *[F.shiftright(c, 2).alias(c) for c in ("px", "py")])
         inside = lambda side, node: parts.select(*k, F.col("part").alias(f"{side}_part"), F.col("u").alias(node), F.col("px").alias(f"{side}x"), F.col("py").alias(f"{side}y"))
-        pairs = (_placed(unsure, k).join(inside("a", "u"), [*k, "u", "ax", "ay"]).join(inside("b", "v"), [*k, "v", "bx", "by"])
+        pairs = (_placed(unsure, k).join(inside("a", "u"), [*k, "u", "ax", "ay"]).join(shuffled(inside("b", "v")), [*k, "v", "bx", "by"])
                  .select(*k, "_eps", F.col("a_part").alias("a"), F.col("b_part").alias("b")))
     side = F.col("_side") / float(PARTS ** level)
     points = lambda end, node: dense.select(*k, F.col("cell_node").alias(node), F.floor(F.col("x") / side).alias(f"{end}x"), F.floor(F.col("y") / side).alias(f"{end}y"),
                                             F.struct("x", "y").alias(f"{end}_at"))
     distance = F.sqrt(F.pow(F.col("a_at.x") - F.col("b_at.x"), 2) + F.pow(F.col("a_at.y") - F.col("b_at.y"), 2))
-    close = (_placed(unsure, k).join(points("a", "u"), [*k, "u", "ax", "ay"]).join(points("b", "v"), [*k, "v", "bx", "by"])
+    close = (_placed(unsure, k).join(points("a", "u"), [*k, "u", "ax", "ay"]).join(shuffled(points("b", "v")), [*k, "v", "bx", "by"])
              .where(distance <= F.col("_eps")).select(*k, "u", "v").distinct())
     return links.unionByName(close)
 
 
 def _placed(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Open pairs of boxes, named by their cells and their places."""
-    return pairs.select(*keys, "_eps", "u", "v", *[F.col(f"{end}.p{c}").alias(f"{end}{c}") for end in "ab" for c in "xy"])
+    return shuffled(pairs.select(*keys, "_eps", "u", "v", *[F.col(f"{end}.p{c}").alias(f"{end}{c}") for end in "ab" for c in "xy"]))
 
 
 def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[str] = ()) -> DataFrame:
@@ -244,8 +252,9 @@ def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[st
     * a cell whose weight reaches ``min_pts`` is dense: all its locations are core and connected,
       and no pair inside it is ever formed;
     * locations of sparse cells (fewer than ``min_pts`` locations each) are paired with every
-      location of the 5 x 5 cells around, which bounds those pairs by ``min_pts`` per neighbour;
-      these pairs give degrees, links between cells and border assignments;
+      location around, which bounds those pairs by ``min_pts`` per cell around a location; they
+      meet in squares two eps wide, of which the surroundings of a location touch four; these
+      pairs give degrees, links between cells and border assignments;
     * links between two dense cells are decided on the bounding boxes of their points, divided
       where these cannot decide (:func:`_dense_cell_links`).
 
@@ -259,41 +268,41 @@ def grid_dbscan(locs: DataFrame, eps: Column, min_pts: Column, keys: Sequence[st
     base = base.withColumn("_side", F.col("_eps") / F.lit(SQRT2)).withColumns(
         {"gx": F.floor(F.col("x") / F.col("_side")), "gy": F.floor(F.col("y") / F.col("_side"))})
     cw = base.groupBy(*k, "gx", "gy").agg(F.sum("weight").alias("cell_weight"), F.min("loc").alias("cell_node"))
-    cells = (base.join(cw, [*k, "gx", "gy"])
+    cells = (shuffled(base).join(cw, [*k, "gx", "gy"])
              .withColumn("dense", F.col("cell_weight") >= F.col("_mp"))
              .checkpoint(eager=True))
-    left = (cells.where(~F.col("dense"))
-            .select(*k, F.col("loc").alias("a"), F.col("x").alias("ax"), F.col("y").alias("ay"), "_eps",
-                    "gx", "gy", _offsets(2).alias("o"))
-            .select(*k, "a", "ax", "ay", "_eps", (F.col("gx") + F.col("o.dx")).alias("gx"),
-                    (F.col("gy") + F.col("o.dy")).alias("gy")))
-    right = cells.select(*k, F.col("loc").alias("b"), F.col("x").alias("bx"), F.col("y").alias("by"),
-                         F.col("weight").alias("wb"), "gx", "gy")
+    # a little wider than needed, so that rounding never parts two locations eps apart
+    reach, square = F.col("_eps") * 1.01, F.col("_eps") * 2.02
+    touched = lambda c: F.explode(F.sequence(F.floor((F.col(c) - reach) / square), F.floor((F.col(c) + reach) / square)))
+    left = (cells.where(~F.col("dense")).select("*", touched("x").alias("sx")).select("*", touched("y").alias("sy"))
+            .select(*k, F.col("loc").alias("a"), F.col("x").alias("ax"), F.col("y").alias("ay"), "_eps", "sx", "sy"))
+    right = cells.select(*k, F.col("loc").alias("b"), F.col("x").alias("bx"), F.col("y").alias("by"), F.col("weight").alias("wb"),
+                         F.floor(F.col("x") / square).alias("sx"), F.floor(F.col("y") / square).alias("sy"))
     dist = F.sqrt(F.pow(F.col("ax") - F.col("bx"), 2) + F.pow(F.col("ay") - F.col("by"), 2))
-    pairs = (left.join(right, [*k, "gx", "gy"]).where(dist <= F.col("_eps"))
+    pairs = (shuffled(left).join(right, [*k, "sx", "sy"]).where(dist <= F.col("_eps"))
              .select(*k, "a", "b", "wb").checkpoint(eager=True))
     deg = pairs.groupBy(*k, "a").agg(F.sum("wb").alias("degree"))
-    roles = (cells.join(deg.withColumnRenamed("a", "loc"), [*k, "loc"], "left")
+    roles = (shuffled(cells).join(deg.withColumnRenamed("a", "loc"), [*k, "loc"], "left")
              .withColumn("is_core", F.col("dense") | F.coalesce(F.col("degree") >= F.col("_mp"), F.lit(False)))
              .select(*k, "loc", "gx", "gy", "dense", "cell_node", "is_core", "x", "y", "_eps", "_side")
              .checkpoint(eager=True))
     core = roles.where("is_core")
     nodes = core.groupBy(*k, "gx", "gy").agg(F.min("loc").alias("node"))
-    core_node = core.join(nodes, [*k, "gx", "gy"]).select(*k, "loc", "node")
+    core_node = shuffled(core).join(nodes, [*k, "gx", "gy"]).select(*k, "loc", "node")
     na = core_node.select(*k, F.col("loc").alias("a"), F.col("node").alias("u"))
     nb = core_node.select(*k, F.col("loc").alias("b"), F.col("node").alias("v"))
-    sparse_links = pairs.join(na, [*k, "a"]).join(nb, [*k, "b"]).where(F.col("u") != F.col("v")).select(*k, "u", "v")
+    sparse_links = shuffled(pairs).join(na, [*k, "a"]).join(shuffled(nb), [*k, "b"]).where(F.col("u") != F.col("v")).select(*k, "u", "v")
     dense_links = _dense_cell_links(roles, k)
     comp = connected_components(nodes, sparse_links.unionByName(dense_links), k)
     numbers = _number_per_key(comp, k)
-    node_cluster = comp.join(numbers, [*k, "component"]).select(*k, "node", "cluster")
-    core_clusters = core_node.join(node_cluster, [*k, "node"]).select(*k, "loc", "cluster")
-    border = (pairs.join(roles.where(~F.col("is_core")).select(*k, F.col("loc").alias("a")), [*k, "a"], "left_semi")
-              .join(core_clusters.withColumnRenamed("loc", "b"), [*k, "b"])
+    node_cluster = shuffled(comp).join(numbers, [*k, "component"]).select(*k, "node", "cluster")
+    core_clusters = shuffled(core_node).join(node_cluster, [*k, "node"]).select(*k, "loc", "cluster")
+    border = (shuffled(pairs).join(roles.where(~F.col("is_core")).select(*k, F.col("loc").alias("a")), [*k, "a"], "left_semi")
+              .join(shuffled(core_clusters.withColumnRenamed("loc", "b")), [*k, "b"])
               .groupBy(*k, "a").agg(F.min("cluster").alias("border_cluster")))
-    return (roles.select(*k, "loc", "is_core")
+    return (shuffled(roles.select(*k, "loc", "is_core"))
             .join(core_clusters, [*k, "loc"], "left")
-            .join(border.withColumnRenamed("a", "loc"), [*k, "loc"], "left")
+            .join(shuffled(border.withColumnRenamed("a", "loc")), [*k, "loc"], "left")
             .select(*k, "loc", "is_core",
                     F.coalesce("cluster", "border_cluster", F.lit(0)).cast("int").alias("cluster")))
 
@@ -311,8 +320,8 @@ def dbscan(accidents: DataFrame, eps_m: float = 25.0, min_pts: int = 3, keys: Se
     pts = projected_points(accidents, k, lat0)
     locs = locations(pts, k)
     per_loc = grid_dbscan(locs, F.lit(float(eps_m)), F.lit(int(min_pts)), k)
-    at = locs.select(*k, "lat", "lon", "loc").join(per_loc, [*k, "loc"])
-    placed = (with_coordinates(accidents).select(*k, "accident_id", "lat", "lon").join(at, [*k, "lat", "lon"], "left")
+    at = shuffled(locs.select(*k, "lat", "lon", "loc")).join(per_loc, [*k, "loc"])
+    placed = (with_coordinates(accidents).select(*k, "accident_id", "lat", "lon").join(shuffled(at), [*k, "lat", "lon"], "left")
               .select(*k, "accident_id", F.coalesce("cluster", F.lit(0)).cast("int").alias("cluster"),
                       F.coalesce("is_core", F.lit(False)).alias("is_core")))
     # the others would all meet under one join key
@@ -329,7 +338,7 @@ def neighbor_pairs(accidents: DataFrame, eps_m: float = 25.0) -> DataFrame:
     pts = projected_points(accidents)
     locs = locations(pts)
     pairs = location_pairs(locs, eps_m).select("a", "b", "dist_m")
-    at = pts.join(locs.select("lat", "lon", "loc"), ["lat", "lon"]).select("loc", "accident_id")
-    return (pairs.join(at.withColumnRenamed("loc", "a").withColumnRenamed("accident_id", "a_id"), "a")
-            .join(at.withColumnRenamed("loc", "b").withColumnRenamed("accident_id", "b_id"), "b")
+    at = shuffled(pts).join(locs.select("lat", "lon", "loc"), ["lat", "lon"]).select("loc", "accident_id")
+    return (shuffled(pairs).join(at.withColumnRenamed("loc", "a").withColumnRenamed("accident_id", "a_id"), "a")
+            .join(shuffled(at.withColumnRenamed("loc", "b").withColumnRenamed("accident_id", "b_id")), "b")
             .select("a_id", "b_id", "dist_m"))
