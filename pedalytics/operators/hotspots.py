@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pedalytics.functions.formatting import hotspot_size, map_link
 from pedalytics.operators.clustering import dbscan, grid_dbscan, locations, projected_points
+from pedalytics.operators.joining import shuffled
 from pedalytics.operators.numbering import row_number_within
 
 # Radius and minimum-size choices offered for hotspot detection.
@@ -18,7 +19,7 @@ SWEEP_MIN_PTS = [2, 3, 5, 10, 20]
 
 def members(accidents: DataFrame, labels: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Accidents of clusters above 0, with their cluster number."""
-    return accidents.join(labels.where(F.col("cluster") > 0).select(*keys, "accident_id", "cluster"),
+    return shuffled(accidents).join(labels.where(F.col("cluster") > 0).select(*keys, "accident_id", "cluster"),
                           [*keys, "accident_id"])
 
 
