@@ -70,9 +70,9 @@ def year_counts(members_df: DataFrame) -> DataFrame:
 
 def hotspot_streets(members_df: DataFrame, assignment: DataFrame, summary: DataFrame) -> DataFrame:
     """Per street: hotspots touching it, matched hotspot accidents (repeats count), largest size."""
-    matched = members_df.select("accident_id", "cluster").join(assignment.select("accident_id", "street"), "accident_id")
+    matched = shuffled(members_df.select("accident_id", "cluster")).join(assignment.select("accident_id", "street"), "accident_id")
     sizes = summary.select("cluster", F.col("accidents").alias("size"))
-    return (matched.join(sizes, "cluster")
+    return (shuffled(matched).join(sizes, "cluster")
             .groupBy("street")
             .agg(F.count_distinct("cluster").alias("hotspots"), F.count(F.lit(1)).alias("hotspot_accidents"),
                  F.max("size").alias("largest")))

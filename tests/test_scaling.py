@@ -30,6 +30,7 @@ def accident_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     hotspots.dbscan,
     hotspots.hotspot_summary,
+    hotspots.hotspot_streets,
 ], ids=lambda job: job.__name__)
 def test_accidents_are_not_broadcast(spark, accident_dir, monkeypatch, job):
     plans = []
