@@ -91,7 +91,7 @@ def parameter_sweep(accidents: DataFrame, eps_values: Sequence[float] = tuple(SW
     setting = F.explode(F.array(*[F.struct(F.lit(e).alias("eps_m"), F.lit(m).alias("min_pts")) for e, m in settings]))
     keyed_locs = locs.select("*", setting.alias("s")).select("s.eps_m", "s.min_pts", "loc", "weight", "x", "y")
     per_loc = grid_dbscan(keyed_locs, F.col("eps_m"), F.col("min_pts"), ["eps_m", "min_pts"])
-    weighted = per_loc.join(keyed_locs.select("eps_m", "min_pts", "loc", "weight"), ["eps_m", "min_pts", "loc"])
+    weighted = shuffled(per_loc).join(keyed_locs.select("eps_m", "min_pts", "loc", "weight"), ["eps_m", "min_pts", "loc"])
     sizes = (weighted.where(F.col("cluster") > 0).groupBy("eps_m", "min_pts", "cluster")
              .agg(F.sum("weight").alias("size")))
     roles = weighted.groupBy("eps_m", "min_pts").agg(

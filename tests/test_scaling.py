@@ -31,6 +31,7 @@ def accident_dir(spark, tmp_path_factory):
     hotspots.dbscan,
     hotspots.hotspot_summary,
     hotspots.hotspot_streets,
+    hotspots.hotspot_parameter_sweep,
 ], ids=lambda job: job.__name__)
 def test_accidents_are_not_broadcast(spark, accident_dir, monkeypatch, job):
     plans = []
