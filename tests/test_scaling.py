@@ -33,6 +33,7 @@ def accident_dir(spark, tmp_path_factory):
     hotspots.hotspot_streets,
     hotspots.hotspot_parameter_sweep,
     hotspots.accident_hotspot_report,
+    hotspots.hotspot_markers,
 ], ids=lambda job: job.__name__)
 def test_accidents_are_not_broadcast(spark, accident_dir, monkeypatch, job):
     plans = []
