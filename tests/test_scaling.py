@@ -35,6 +35,7 @@ def accident_dir(spark, tmp_path_factory):
     hotspots.accident_hotspot_report,
     hotspots.hotspot_markers,
     hotspots.hotspot_year_counts,
+    hotspots.rank_hotspots,
 ], ids=lambda job: job.__name__)
 def test_accidents_are_not_broadcast(spark, accident_dir, monkeypatch, job):
     plans = []
