@@ -36,6 +36,7 @@ def accident_dir(spark, tmp_path_factory):
     hotspots.hotspot_markers,
     hotspots.hotspot_year_counts,
     hotspots.rank_hotspots,
+    hotspots.hotspots_by_group,
 ], ids=lambda job: job.__name__)
 def test_accidents_are_not_broadcast(spark, accident_dir, monkeypatch, job):
     plans = []
