@@ -1,10 +1,8 @@
 """Distance join of accident points to street lines: the accident-to-street assignment.
 
-Points and street vertices share one local metre projection. Each street segment is cut into
-pieces no longer than the grid cell, and every piece is copied to the cells its bounding box
-(padded by ``max_m``) touches, so a long diagonal segment covers a narrow band of cells rather
-than its whole bounding box. Points and pieces then meet in an equi-join on the cell, and the
-exact clamped point-to-segment distance decides. Accidents at identical coordinates are paired
+Points and street vertices share one local metre projection. Each street segment is copied to the
+grid cells within ``max_m`` of it, a narrow band even where it is long and diagonal. Points and
+segments then meet in an equi-join on the cell, and the exact clamped point-to-segment distance decides. Accidents at identical coordinates are paired
 once, as one location.
 """
 
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pedalytics.operators.accidents import METRES_PER_DEGREE, mean_latitude, with_coordinates
 from pedalytics.operators.clustering import locations, projected_points
+from pedalytics.operators.joining import shuffled
 
 
 def street_segments(geometry: DataFrame, lat0) -> DataFrame:
@@ -39,24 +38,22 @@ def street_segments(geometry: DataFrame, lat0) -> DataFrame:
 
 
 def segment_cells(segs: DataFrame, cell_m: float, max_m: float) -> DataFrame:
-    """(seg, cx, cy) for every cell within ``max_m`` of a piece of the segment."""
-    g = F.lit(float(cell_m))
-    pad = F.lit(float(max_m))
-    length = F.sqrt(F.pow(F.col("bx") - F.col("ax"), 2) + F.pow(F.col("by") - F.col("ay"), 2))
-    pieces = F.greatest(F.ceil(length / g), F.lit(1)).cast("int")
-    p = segs.select("seg", "ax", "ay", "bx", "by", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("i"), pieces.alias("k"))
-    t0 = F.col("i") / F.col("k")
-    t1 = (F.col("i") + 1) / F.col("k")
-    x0 = F.col("ax") + (F.col("bx") - F.col("ax")) * t0
-    x1 = F.col("ax") + (F.col("bx") - F.col("ax")) * t1
-    y0 = F.col("ay") + (F.col("by") - F.col("ay")) * t0
-    y1 = F.col("ay") + (F.col("by") - F.col("ay")) * t1
-    box = p.select("seg",
-                   F.floor((F.least(x0, x1) - pad) / g).alias("cx0"), F.floor((F.greatest(x0, x1) + pad) / g).alias("cx1"),
-                   F.floor((F.least(y0, y1) - pad) / g).alias("cy0"), F.floor((F.greatest(y0, y1) + pad) / g).alias("cy1"))
-    return (box.select("seg", F.explode(F.sequence("cx0", "cx1")).alias("cx"), "cy0", "cy1")
-            .select("seg", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
-            .distinct())
+    """Every segment once per cell (cx, cy) that lies within ``max_m`` of it, with its own columns.
+
+    In each column of cells, the segment is cut to the stretch that passes within ``max_m`` of the
+    column, so a long diagonal segment covers a narrow band of cells. No cell comes twice, hence none
+    have to be collected. A street file is small and read by one task, but its cells are many; the
+    segments are therefore dealt to all tasks first.
+    """
+    g, pad = F.lit(float(cell_m)), F.lit(max_m + 1e-6)
+    index = lambda metres: F.floor(metres / g)
+    tasks = int(segs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = (segs.repartition(tasks, "seg")
+               .withColumn("cx", F.explode(F.sequence(index(F.least("ax", "bx") - pad), index(F.greatest("ax", "bx") + pad)))))
+    part = lambda x: F.when(F.col("ax") == F.col("bx"), None).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), (x - F.col("ax")) / (F.col("bx") - F.col("ax")))))
+    at = lambda t, upright: F.col("ay") + (F.col("by") - F.col("ay")) * F.coalesce(t, F.lit(upright))
+    y0, y1 = at(part(F.col("cx") * g - pad), 0.0), at(part((F.col("cx") + 1) * g + pad), 1.0)
+    return columns.withColumn("cy", F.explode(F.sequence(index(F.least(y0, y1) - pad), index(F.greatest(y0, y1) + pad))))
 
 
 def point_segment_distance(px, py, ax, ay, bx, by):
@@ -82,26 +79,25 @@ def assign_streets(accidents: DataFrame, geometry: DataFrame, max_m: float = 10.
     """
     if mode not in ("nearest", "all"):
         raise ValueError("mode must be 'nearest' or 'all'")
-    cell = float(cell_m or max(max_m, 1.0))
+    # wider cells than max_m: fewer copies of a street, and still few streets per cell
+    cell = float(cell_m or 4 * max(max_m, 1.0))
     lat0 = mean_latitude(with_coordinates(accidents))
     if lat0 is None:
         return accidents.sparkSession.createDataFrame([], "accident_id bigint, street string, distance_m double")
     pts = projected_points(accidents, lat0=lat0)
     locs = locations(pts)
-    segs = street_segments(geometry, lat0)
-    seg_cells = segment_cells(segs, cell, max_m)
+    seg_cells = segment_cells(street_segments(geometry, lat0), cell, max_m)
     g = F.lit(cell)
     loc_cells = locs.select("loc", "lat", "lon", "x", "y", F.floor(F.col("x") / g).alias("cx"), F.floor(F.col("y") / g).alias("cy"))
-    cand = loc_cells.join(seg_cells, ["cx", "cy"]).select("loc", "x", "y", "seg").distinct()
     dist = point_segment_distance(F.col("x"), F.col("y"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-    near = (cand.join(segs, "seg").select("loc", "street", dist.alias("d"))
+    near = (shuffled(loc_cells).join(seg_cells, ["cx", "cy"]).select("loc", "street", dist.alias("d"))
             .where(F.col("d") <= F.lit(float(max_m)))
             .groupBy("loc", "street").agg(F.min("d").alias("distance_m")))
     if mode == "nearest":
         near = (near.groupBy("loc").agg(F.min(F.struct("distance_m", "street")).alias("best"))
                 .select("loc", "best.street", "best.distance_m"))
-    at = pts.join(locs.select("lat", "lon", "loc"), ["lat", "lon"]).select("loc", "accident_id")
-    return at.join(near, "loc").select("accident_id", "street", "distance_m")
+    at = shuffled(pts).join(locs.select("lat", "lon", "loc"), ["lat", "lon"]).select("loc", "accident_id")
+    return shuffled(at).join(near, "loc").select("accident_id", "street", "distance_m")
 
 
 def street_distances(entries: DataFrame, segments: DataFrame) -> DataFrame:

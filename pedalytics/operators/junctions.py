@@ -47,7 +47,7 @@ def street_crossings(segments: DataFrame, cell_m: float = 50.0) -> DataFrame:
     Segments meet in the grid cells that they pass; those that run along each other don't cross.
     """
     real = segments.where("ax != bx or ay != by")
-    placed = segment_cells(real, cell_m, 0.01).join(real, "seg").select("cx", "cy", "street", "seg", F.struct("ax", "ay", "bx", "by").alias("ends"))
+    placed = segment_cells(real, cell_m, 0.01).select("cx", "cy", "street", "seg", F.struct("ax", "ay", "bx", "by").alias("ends"))
     first = placed.select("cx", "cy", F.col("street").alias("street_a"), F.col("seg").alias("seg_a"), F.col("ends").alias("a"))
     second = placed.select("cx", "cy", F.col("street").alias("street_b"), F.col("seg").alias("seg_b"), F.col("ends").alias("b"))
     pairs = first.join(second, ["cx", "cy"]).where("street_a < street_b")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from pedalytics.operators import clustering
+from pedalytics.operators.assignment import segment_cells
 from pedalytics.plans import hotspots
 from pedalytics.schemas import TABLES
 
@@ -49,3 +50,17 @@ def test_accidents_are_not_broadcast(spark, accident_dir, monkeypatch, job):
     keys = [set(re.findall(r"(\w+)#", k)) for k in re.findall(r"BroadcastHashJoin \[(.*?)\]", "\n".join(plans))]
     assert [k for k in keys if not k or not k <= FEW_ROWS] == []
     assert "BroadcastNestedLoopJoin" not in "\n".join(plans)
+
+
+def test_street_cells_are_not_collected(spark):
+    ends = [(0.0, 0.0, 95.0, 40.0), (5.0, 5.0, 5.0, 5.0), (30.0, -20.0, 30.0, 60.0), (70.0, 10.0, -15.0, 10.0), (60.0, 50.0, 1.0, -33.0)]
+    segments = spark.createDataFrame([(i, *e) for i, e in enumerate(ends)], "seg int, ax double, ay double, bx double, by double")
+    cells = segment_cells(segments, 10.0, 4.0)
+    assert "Aggregate" not in cells._jdf.queryExecution().executedPlan().toString()
+    got = [(r["seg"], r["cx"], r["cy"]) for r in cells.collect()]
+    assert len(got) == len(set(got))
+    # every place within 4 m of a point of a segment lies in one of its cells
+    for i, (ax, ay, bx, by) in enumerate(ends):
+        for t in range(101):
+            x, y = ax + (bx - ax) * t / 100, ay + (by - ay) * t / 100
+            assert {(i, (x + dx) // 10, (y + dy) // 10) for dx, dy in ((0, 0), (4, 0), (-4, 0), (0, 4), (0, -4), (2.8, 2.8), (-2.8, 2.8))} <= set(got)
