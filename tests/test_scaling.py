@@ -8,7 +8,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from pedalytics.operators import clustering
 from pedalytics.operators.assignment import segment_cells
-from pedalytics.plans import hotspots
+from pedalytics.plans import hotspots, safety
 from pedalytics.schemas import TABLES
 
 # Tables with these keys have a row per partition, group of accidents or setting.
@@ -38,6 +38,7 @@ def accident_dir(spark, tmp_path_factory):
     hotspots.hotspot_year_counts,
     hotspots.rank_hotspots,
     hotspots.hotspots_by_group,
+    safety.street_assignment_audit,
 ], ids=lambda job: job.__name__)
 def test_accidents_are_not_broadcast(spark, accident_dir, monkeypatch, job):
     plans = []
