@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalytics.operators.joining import dealt
+
 # Counts that a faulty sensor reports in place of riders.
 FAULT_CODES = (-1.0, 65535.0)
 
@@ -14,7 +16,7 @@ def fact_copies(facts: DataFrame) -> DataFrame:
 
     A fact that was sent again later is a copy of the first, whenever it was loaded.
     """
-    return facts.where(F.col("riders").isNotNull()).groupBy("station_id", "ts", "riders").agg(F.count(F.lit(1)).alias("copies"))
+    return dealt(facts, "station_id", "ts").where(F.col("riders").isNotNull()).groupBy("station_id", "ts", "riders").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def counted_readings(facts: DataFrame, stations: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def counted_readings(facts: DataFrame, stations: DataFrame) -> DataFrame:
 
     Ids that share a name form one station.
     """
-    counted = fact_copies(facts.where(~F.col("riders").isin(*FAULT_CODES)))
+    counted = fact_copies(facts).where(~F.col("riders").isin(*FAULT_CODES))
     return counted.join(stations.select("station_id", "station"), "station_id").select("station", "ts", "riders")
 
 

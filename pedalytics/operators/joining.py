@@ -1,4 +1,4 @@
-"""Joins of tables that grow with the data."""
+"""Joins and groupings of tables that grow with the data."""
 
 from __future__ import annotations
 
@@ -13,3 +13,17 @@ def shuffled(df: DataFrame) -> DataFrame:
     the driver to every executor.
     """
     return df.hint("merge")
+
+
+# So many rows to a task when a grouping keeps nearly all of them.
+ROWS_PER_TASK = 2_000_000
+
+
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to as many tasks as its rows need, for a grouping that keeps nearly all rows.
+
+    Such a grouping holds its rows in memory, and the session's number of shuffle partitions does not
+    grow with them. Tables for which that number suffices stay as they are.
+    """
+    tasks = -(-df.count() // ROWS_PER_TASK)
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df

@@ -4,10 +4,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from pedalytics.operators import clustering
+from pedalytics.operators import clustering, joining
 from pedalytics.operators.assignment import segment_cells
+from pedalytics.operators.cleaning import hourly_riders
 from pedalytics.plans import hotspots, safety
 from pedalytics.schemas import TABLES
 
@@ -65,3 +67,14 @@ def test_street_cells_are_not_collected(spark):
         for t in range(101):
             x, y = ax + (bx - ax) * t / 100, ay + (by - ay) * t / 100
             assert {(i, (x + dx) // 10, (y + dy) // 10) for dx, dy in ((0, 0), (4, 0), (-4, 0), (0, 4), (0, -4), (2.8, 2.8), (-2.8, 2.8))} <= set(got)
+
+
+def test_facts_get_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(joining, "ROWS_PER_TASK", 50, raising=False)
+    stations = spark.createDataFrame([(1, "A", None, None)], TABLES["stations"])
+    # every hour is counted twice, by the same fact
+    facts = spark.range(2000).select((F.col("id") % 1 + 1).alias("station_id"), F.timestamp_add("HOUR", F.col("id") % 1000, F.lit("2024-01-01").cast("timestamp_ntz")).alias("ts"),
+                                     F.lit(3.0).alias("riders"))
+    hours = hourly_riders(facts, stations)
+    assert re.search(r"hashpartitioning\(station_id#\d+L?, ts#\d+, 40\)", hours._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(r) for r in hours.agg(F.count("riders"), F.sum("riders")).collect()] == [(1000, 3000.0)]
