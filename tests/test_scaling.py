@@ -1,5 +1,6 @@
 """What jobs send through one process must not grow with their tables."""
 
+import datetime as dt
 import random
 import re
 
@@ -10,7 +11,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from pedalytics.operators import clustering, joining
 from pedalytics.operators.assignment import segment_cells
 from pedalytics.operators.cleaning import hourly_riders
-from pedalytics.plans import hotspots, safety
+from pedalytics.plans import hotspots, patterns, safety
 from pedalytics.schemas import TABLES
 
 # Tables with these keys have a row per partition, group of accidents or setting.
@@ -78,3 +79,14 @@ def test_facts_get_more_tasks_as_they_grow(spark, monkeypatch):
     hours = hourly_riders(facts, stations)
     assert re.search(r"hashpartitioning\(station_id#\d+L?, ts#\d+, 40\)", hours._jdf.queryExecution().executedPlan().toString())
     assert [tuple(r) for r in hours.agg(F.count("riders"), F.sum("riders")).collect()] == [(1000, 3000.0)]
+
+
+def test_trend_index_gives_facts_more_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joining, "ROWS_PER_TASK", 50, raising=False)
+    # made-up hourly counts of one station
+    facts = [(1, dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), 3.0, None) for h in range(1000)]
+    for name, rows in {"count_facts": facts, "stations": [(1, "A", None, None)]}.items():
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    index = patterns.cycling_trend_index(spark, str(tmp_path))
+    assert re.search(r"hashpartitioning\(station_id#\d+L?, ts#\d+, 20\)", index._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(r) for r in index.collect()] == [(2024, 0, None, 100.0)]
