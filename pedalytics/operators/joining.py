@@ -16,14 +16,15 @@ def shuffled(df: DataFrame) -> DataFrame:
 
 
 # So many rows to a task when a grouping keeps nearly all of them.
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 def dealt(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` dealt by ``keys`` to as many tasks as its rows need, for a grouping that keeps nearly all rows.
 
-    Such a grouping holds its rows in memory, and the session's number of shuffle partitions does not
-    grow with them. Tables for which that number suffices stay as they are.
+    Such a grouping holds its rows in memory. Left alone, Spark would first group whole splits of the
+    files and then merge shuffle partitions by their compressed size, and either can be many millions
+    of rows. Tables that fit one task stay as they are.
     """
     tasks = -(-df.count() // ROWS_PER_TASK)
-    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+    return df.repartition(tasks, *keys) if tasks > 1 else df

@@ -90,3 +90,11 @@ def test_trend_index_gives_facts_more_tasks(spark, monkeypatch, tmp_path):
     index = patterns.cycling_trend_index(spark, str(tmp_path))
     assert re.search(r"hashpartitioning\(station_id#\d+L?, ts#\d+, 20\)", index._jdf.queryExecution().executedPlan().toString())
     assert [tuple(r) for r in index.collect()] == [(2024, 0, None, 100.0)]
+
+
+def test_facts_are_dealt_by_their_number_alone(spark, monkeypatch):
+    # four tasks are fewer than the session's shuffle partitions, which Spark could merge into one
+    monkeypatch.setattr(joining, "ROWS_PER_TASK", 500)
+    facts = spark.range(2000).select((F.col("id") % 2).alias("station_id"), F.timestamp_add("HOUR", F.col("id"), F.lit("2024-01-01").cast("timestamp_ntz")).alias("ts"))
+    held = joining.dealt(facts, "station_id", "ts").groupBy("station_id", "ts").count().groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) == 4 and sum(r["count"] for r in held) == 2000
